@@ -26,34 +26,49 @@ def _typed(arr: Column) -> Column:
     return F.transform(arr, lambda x: F.struct(x.alias("v"), V.vtype(x).alias("t")))
 
 
-def _competency(item: Column, index: Column) -> Column:
-    """Everything later operators read from one competency item."""
-    name_v = V.field(item, "$.name")
-    skills_v = V.field(item, "$.skills")
-    skills = _typed(F.coalesce(V.as_array(skills_v), F.array().cast("array<variant>")))
+def _skills_of(item: Column) -> Column:
+    """The skills value of a competency item as typed items (empty if not a list)."""
+    return _typed(F.coalesce(V.as_array(V.field(item, "$.skills")), F.array().cast("array<variant>")))
+
+
+def _keys_of(item: Column) -> Column:
+    """Normalised string skills of one competency item, distinct, in order."""
     strings = F.transform(
-        F.filter(skills, lambda s: s["t"] == "STRING"),
+        F.filter(_skills_of(item), lambda s: s["t"] == "STRING"),
         lambda s: F.try_variant_get(s["v"], "$", "string"),
     )
+    return F.array_distinct(F.filter(F.transform(strings, text.skill_key), lambda k: F.length(k) > 0))
+
+
+def _has_name(item: Column) -> Column:
+    return F.coalesce(F.length(V.as_string(V.field(item, "$.name"))), F.lit(0)) > 0
+
+
+def _bad_skills(item: Column) -> Column:
+    """A named competency whose skills is null, a number or a boolean."""
+    skills_v = V.field(item, "$.skills")
+    return V.is_json_null(skills_v) | V.is_number(skills_v) | V.is_boolean(skills_v)
+
+
+def _competency(item: Column, index: Column) -> Column:
+    """Everything later operators read from one competency item."""
     # Display form: strings as written and the name of object items.
     listed = F.filter(
         F.transform(
-            skills,
+            _skills_of(item),
             lambda s: F.when(s["t"] == "STRING", F.try_variant_get(s["v"], "$", "string")).when(
                 s["t"].startswith("OBJECT<"), V.as_string(V.field(s["v"], "$.name"))
             ),
         ),
         lambda s: s.isNotNull(),
     )
-    keys = F.filter(F.transform(strings, text.skill_key), lambda k: F.length(k) > 0)
     level_v = V.field(item, "$.sfia_level")
     return F.struct(
         index.alias("comp_pos"),
         V.is_object(item).alias("is_object"),
-        V.as_string(name_v).alias("name"),
-        keys.alias("skill_keys"),
+        V.as_string(V.field(item, "$.name")).alias("name"),
+        _keys_of(item).alias("skill_keys"),
         listed.alias("skills"),
-        (V.is_json_null(skills_v) | V.is_number(skills_v) | V.is_boolean(skills_v)).alias("bad_skills"),
         V.as_text(level_v).alias("sfia_level"),
         V.is_truthy(level_v).alias("level_truthy"),
         V.as_text(V.field(item, "$.summary")).alias("summary"),
@@ -65,7 +80,10 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
     """Derive id, status, skills and competencies from a parsed posting value.
 
     ``value`` holds the posting as VARIANT and ``is_obj`` says whether it is a
-    JSON object. Other input columns pass through.
+    JSON object. Other input columns pass through. Skill keys and the status
+    read the raw competency list directly, so a job that needs only them never
+    builds the per-competency structs (Catalyst cannot prune fields built
+    inside a lambda).
     """
     v = F.col(value)
     attrs0 = V.field(v, "$.attributes")
@@ -75,7 +93,10 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
     )
     attrs = F.col("_attrs")
     id_v = F.col("_id")
-    comps = F.coalesce(V.as_array(V.field(attrs, "$.competencies")), F.array().cast("array<variant>"))
+    staged = staged.withColumn(
+        "_comps", F.coalesce(V.as_array(V.field(attrs, "$.competencies")), F.array().cast("array<variant>"))
+    ).withColumn("_objs", F.filter(F.col("_comps"), V.is_object))
+    comps = F.col("_comps")
     staged = staged.withColumn(
         "competencies",
         F.filter(F.transform(comps, _competency), lambda c: c["is_object"]),
@@ -98,11 +119,8 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
         .when(idt.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(id_v, "$", "bigint"))
         .when(digits, id_str.try_cast("bigint"))
     )
-    skill_keys = F.array_distinct(F.flatten(F.transform(F.col("competencies"), lambda c: c["skill_keys"])))
-    bad_comp = F.exists(
-        F.col("competencies"),
-        lambda c: (F.coalesce(F.length(c["name"]), F.lit(0)) > 0) & c["bad_skills"],
-    )
+    skill_keys = F.array_distinct(F.flatten(F.transform(F.col("_objs"), _keys_of)))
+    bad_comp = F.exists(F.col("_objs"), lambda c: _has_name(c) & _bad_skills(c))
     staged = staged.withColumn("job_id", job_id).withColumn("skill_keys", skill_keys)
     status = (
         F.when(~F.col(is_obj), "not_object")
@@ -113,15 +131,17 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
     )
     return staged.withColumn("status", status).withColumn(
         "posted_at", V.as_string(V.field(attrs, "$.posted_at"))
-    ).drop("_attrs", "_id", "_idt")
+    ).drop("_attrs", "_id", "_idt", "_comps", "_objs")
 
 
 def shred_postings(lines: DataFrame) -> DataFrame:
-    """One typed row per distinct (file, pos) of raw posting lines.
+    """Typed rows of raw posting lines: one narrow projection, no shuffle.
 
     Input: ``file, pos, received_at, doc``. Output adds ``job_id, status,
     skill_keys, competencies, posted_at, doc_hash`` and drops the document.
-    Repeated reads of a line are identical, so any copy may stand for it.
+    A line read twice appears twice; copies of a line are identical, so the
+    operators below either pick one copy by posting order or reduce with
+    ``distinct`` where they report per line.
     """
     parsed = lines.select(
         "file",
@@ -131,27 +151,36 @@ def shred_postings(lines: DataFrame) -> DataFrame:
         F.sha2(F.col("doc"), 256).alias("doc_hash"),
         F.col("doc").rlike(_OBJECT_TEXT).alias("_looks_object"),
     ).withColumn("is_obj", F.col("_looks_object") & F.col("v").isNotNull())
-    shredded = shred_values(parsed).drop("v", "_looks_object", "is_obj")
-    return shredded.dropDuplicates(["file", "pos"])
+    return shred_values(parsed).drop("v", "_looks_object", "is_obj")
 
 
 def validate_postings(shredded: DataFrame) -> DataFrame:
-    """``file, pos, job_id, status`` for every distinct posting."""
-    return shredded.select("file", "pos", "job_id", "status")
+    """``file, pos, job_id, status`` once per distinct posting line."""
+    return shredded.select("file", "pos", "job_id", "status").distinct()
 
 
 def posting_skills(shredded: DataFrame) -> DataFrame:
     """Distinct normalised string skills of every posting that is a JSON object."""
-    return shredded.where(F.col("status") != "not_object").select(
-        "file", "pos", "job_id", F.explode("skill_keys").alias("skill_key")
+    return (
+        shredded.where(F.col("status") != "not_object")
+        .select("file", "pos", "job_id", F.explode("skill_keys").alias("skill_key"))
+        .distinct()
     )
 
 
 def posting_competencies(shredded: DataFrame) -> DataFrame:
     """One row per competency item that is an object, with its index and name."""
-    return shredded.select(
-        "file", "pos", "job_id", F.explode("competencies").alias("c")
-    ).select("file", "pos", "job_id", F.col("c.comp_pos").cast("int").alias("comp_pos"), F.col("c.name").alias("competency"))
+    return (
+        shredded.select("file", "pos", "job_id", F.explode("competencies").alias("c"))
+        .select(
+            "file",
+            "pos",
+            "job_id",
+            F.col("c.comp_pos").cast("int").alias("comp_pos"),
+            F.col("c.name").alias("competency"),
+        )
+        .distinct()
+    )
 
 
 def named_competencies(comps: Column) -> Column:
@@ -164,7 +193,7 @@ def named_competencies(comps: Column) -> Column:
 
 
 def competency_details(shredded: DataFrame) -> DataFrame:
-    """Per ok posting, each named competency's skills, level, summary and relevance."""
+    """Per ok posting line, each named competency's skills, level, summary and relevance."""
     return (
         shredded.where(F.col("status") == "ok")
         .select("file", "pos", "received_at", "job_id", F.explode(named_competencies(F.col("competencies"))).alias("c"))
@@ -181,45 +210,48 @@ def competency_details(shredded: DataFrame) -> DataFrame:
             F.col("c.summary").alias("summary"),
             F.col("c.relevance").alias("relevance"),
         )
+        .distinct()
     )
 
 
+ORDER_COLUMNS = ["received_at", "file", "pos"]
+
+
 def posting_order() -> Column:
     """The order in which postings count: arrival time, then file and line."""
-    return F.struct("received_at", "file", "pos")
+    return F.struct(*ORDER_COLUMNS)
 
 
-def first_ok_postings(shredded: DataFrame) -> DataFrame:
+def first_ok_postings(shredded: DataFrame, *columns: str) -> DataFrame:
     """The posting that counts for each job id: its first ok posting in posting order.
 
-    A partial min-aggregate picks the winner per job (safe when one id repeats
-    many times), and an equi-join on the unique (file, pos) brings back its
-    columns without grouping a hot id into one task.
+    Returns ``job_id, received_at, file, pos`` and the requested columns of
+    that posting. One min-aggregate over a struct led by the order columns
+    picks the winner and carries its payload, so there is no join back; its
+    map-side partial aggregate keeps a job id that repeats very often from
+    loading one task. Copies of a line are identical, so either may win.
     """
     ok = shredded.where(F.col("status") == "ok")
-    winners = ok.groupBy("job_id").agg(F.min(posting_order()).alias("w")).select(
-        F.col("w.file").alias("file"), F.col("w.pos").alias("pos")
+    cols = [c for c in columns if c not in ORDER_COLUMNS and c != "job_id"]
+    return ok.groupBy("job_id").agg(F.min(F.struct(*ORDER_COLUMNS, *cols)).alias("w")).select(
+        "job_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_COLUMNS + cols]
     )
-    return ok.join(winners, ["file", "pos"], "left_semi")
 
 
 def skill_mentions(shredded: DataFrame) -> DataFrame:
     """The mention fact table: ``job_id, skill_key`` from each job's counting posting."""
-    return first_ok_postings(shredded).select("job_id", F.explode("skill_keys").alias("skill_key"))
+    return first_ok_postings(shredded, "skill_keys").select("job_id", F.explode("skill_keys").alias("skill_key"))
 
 
 def sfia_levels(shredded: DataFrame) -> DataFrame:
     """``job_id, sfia_levels``: ``<competency>_sfia_level`` to level, truthy levels only."""
-    winners = first_ok_postings(shredded)
-    named = named_competencies(F.col("competencies"))
-    entries = F.filter(named, lambda c: c["level_truthy"])
-    return winners.select(
-        "job_id",
-        F.map_from_entries(
-            F.transform(
-                entries, lambda c: F.struct(F.concat(c["name"], F.lit("_sfia_level")), c["sfia_level"])
-            )
-        )
-        .cast("map<string,string>")
-        .alias("sfia_levels"),
-    )
+    winners = first_ok_postings(shredded, "competencies")
+    return winners.select("job_id", level_map(F.col("competencies")).alias("sfia_levels"))
+
+
+def level_map(comps: Column) -> Column:
+    """Map of ``<name>_sfia_level`` to level text over named competencies with a truthy level."""
+    entries = F.filter(named_competencies(comps), lambda c: c["level_truthy"])
+    return F.map_from_entries(
+        F.transform(entries, lambda c: F.struct(F.concat(c["name"], F.lit("_sfia_level")), c["sfia_level"]))
+    ).cast("map<string,string>")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilldemand.operators.extract import first_ok_postings, named_competencies, posting_order
+from skilldemand.operators.extract import first_ok_postings, level_map, named_competencies, posting_order
 from skilldemand.sources.taxonomy import first_edges
 
 SKILLS_SCHEMA = (
@@ -130,9 +130,13 @@ def tag_skill_provenance(skills: DataFrame, batch_keys: DataFrame, node_keys: Da
 # ---------------------------------------------------------------- jobs and groups
 
 
-def job_rows(shredded: DataFrame) -> DataFrame:
-    """One jobs-table row per job id from its first ok posting."""
-    winners = first_ok_postings(shredded)
+def winning_postings(shredded: DataFrame) -> DataFrame:
+    """Each job's counting posting with what the jobs, groups and mentions need."""
+    return first_ok_postings(shredded, "skill_keys", "competencies", "posted_at")
+
+
+def job_rows(winners: DataFrame) -> DataFrame:
+    """One jobs-table row per job id from its counting posting (see :func:`winning_postings`)."""
     named = named_competencies(F.col("competencies"))
     details = F.transform(
         named,
@@ -163,13 +167,7 @@ def upsert_jobs(existing: DataFrame, batch_jobs: DataFrame) -> DataFrame:
 
 def build_skill_groups(winners: DataFrame) -> DataFrame:
     """One portfolio skill group per job from its counting posting."""
-    named = named_competencies(F.col("competencies"))
-    levels = F.map_from_entries(
-        F.transform(
-            F.filter(named, lambda c: c["level_truthy"]),
-            lambda c: F.struct(F.concat(c["name"], F.lit("_sfia_level")), c["sfia_level"]),
-        )
-    ).cast("map<string,string>")
+    levels = level_map(F.col("competencies"))
     thresholds = F.create_map(*[x for k, v in LEVEL_THRESHOLDS.items() for x in (F.lit(k), F.lit(v))])
     keys = F.sort_array(F.col("skill_keys"))
     return winners.select(

@@ -31,6 +31,9 @@ def fresh_skills(shredded: DataFrame, edges: DataFrame) -> DataFrame:
     return T.tag_skill_provenance(with_nodes, batch, TX.node_keys(edges))
 
 
+CORE_COLUMNS = ["file", "pos", "received_at", "job_id", "status", "skill_keys", "posted_at", "doc_hash"]
+
+
 class Analysis:
     """Derived DataFrames over the input tables in ``root``."""
 
@@ -41,12 +44,17 @@ class Analysis:
 
     @cached_property
     def shredded(self) -> DataFrame:
+        """Every posting line shredded into typed columns (lazy)."""
         return X.shred_postings(self.inputs.postings())
 
     @cached_property
-    def stable_shredded(self) -> DataFrame:
-        """Shredded postings written to the checkpoint folder, for multi-step jobs."""
-        return self.shredded.checkpoint(eager=True)
+    def core(self) -> DataFrame:
+        """The narrow part of the shredded lines that most jobs read, checkpointed.
+
+        Jobs that combine mentions, the vocabulary and validation read this once
+        written copy instead of parsing the JSON again for each branch.
+        """
+        return self.shredded.select(*CORE_COLUMNS).checkpoint(eager=True)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -58,12 +66,18 @@ class Analysis:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return X.skill_mentions(self.shredded)
+        return X.skill_mentions(self.core)
 
     @cached_property
     def paths(self) -> DataFrame:
+        """Upward paths from every taxonomy node; the walk reads the graph only,
+        and the roll-up joins it to whichever skills are mentioned."""
+        return G.ancestor_paths(self.keys, None, self.max_paths)
+
+    def mentioned_paths(self) -> DataFrame:
+        """Upward paths of mentioned skills only."""
         seeds = self.mentions.select("skill_key").distinct()
-        return G.ancestor_paths(self.keys, seeds, self.max_paths)
+        return self.paths.join(seeds, "skill_key", "left_semi")
 
     @cached_property
     def frequencies(self) -> DataFrame:
@@ -71,7 +85,7 @@ class Analysis:
 
     @cached_property
     def skills(self) -> DataFrame:
-        return fresh_skills(self.shredded, self.edges)
+        return fresh_skills(self.core, self.edges)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -17,7 +17,7 @@ def direct_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def ancestor_paths(spark: SparkSession, root: str) -> DataFrame:
     """Every taxonomy ancestor of each mentioned skill with its number of simple upward paths."""
-    return Analysis(spark, root).paths
+    return Analysis(spark, root).mentioned_paths()
 
 
 def rollup_frequency(spark: SparkSession, root: str) -> DataFrame:

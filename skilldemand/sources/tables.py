@@ -22,13 +22,26 @@ class InputTables:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def postings(self) -> DataFrame:
-        return self.table("postings")
+        return spread(self.table("postings"))
 
     def posting_files(self) -> DataFrame:
-        return self.table("posting_files")
+        return spread(self.table("posting_files"))
 
     def taxonomy(self) -> DataFrame:
         return self.table("taxonomy")
 
     def searches(self) -> DataFrame:
         return self.table("skill_searches")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    Large inputs already arrive in many file splits and pass through
+    unchanged; a small input stored as one or two row groups would otherwise
+    be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
