@@ -76,9 +76,18 @@ def new_job_skill_rows(batch_skills: DataFrame) -> DataFrame:
 
 
 def upsert_skills(existing: DataFrame, batch_skills: DataFrame) -> DataFrame:
-    """Add unseen job skills; a key already present keeps its row."""
-    fresh = new_job_skill_rows(batch_skills.join(existing.select("skill_key"), "skill_key", "left_anti"))
-    return existing.unionByName(fresh)
+    """Add unseen job skills; a job skill already present keeps its row.
+
+    A key stored only from the taxonomy becomes a job skill when postings
+    name it, as it would have been had those postings been loaded first; so
+    loading in several ordered batches gives the same table as one load.
+    """
+    kept_jobs = existing.where(F.col("origin") == "job")
+    fresh = new_job_skill_rows(batch_skills.join(kept_jobs.select("skill_key"), "skill_key", "left_anti"))
+    others = existing.where(F.coalesce(F.col("origin"), F.lit("")) != "job").join(
+        fresh.select("skill_key"), "skill_key", "left_anti"
+    )
+    return kept_jobs.unionByName(others).unionByName(fresh)
 
 
 def taxonomy_nodes(edges: DataFrame) -> DataFrame:

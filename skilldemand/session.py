@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,24 @@ RECOMMENDED_CONF = {
 
 
 def ensure_conf(spark: SparkSession) -> SparkSession:
-    """Apply the settings the operators depend on to an existing session."""
+    """Apply the settings the operators depend on to an existing session.
+
+    Jobs checkpoint to the folder named by ``spark.checkpoint.dir``. A session
+    running on a local master without one gets a fresh temporary folder; on a
+    cluster the setting is required, since executors must share the folder.
+    """
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="skilldemand-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return spark
 
 
@@ -50,11 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor or a restarted driver finds them again. It must be set by whoever
     builds the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    ensure_conf(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
