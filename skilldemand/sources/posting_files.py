@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from skilldemand.functions import variant as V
 from skilldemand.operators.extract import shred_values
 
-_EMPTY = F.array().cast("array<variant>")
+def _empty() -> F.Column:
+    return F.array().cast("array<variant>")
 
 
 def _first_page_jobs(body: F.Column) -> F.Column:
     items = V.as_array(body)
     first = F.get(items, 0)
     return (
-        F.when(body.isNull(), _EMPTY)
+        F.when(body.isNull(), _empty())
         .when(items.isNotNull() & (F.size(items) > 0) & V.as_array(first).isNotNull(), V.as_array(first))
         .when(
             items.isNotNull() & (F.size(items) > 0) & V.is_object(first) & V.field(first, "$.data").isNotNull(),
-            F.coalesce(V.as_array(V.field(first, "$.data")), _EMPTY),
+            F.coalesce(V.as_array(V.field(first, "$.data")), _empty()),
         )
         .when(items.isNotNull(), items)
         .otherwise(F.array(body))
@@ -44,18 +45,18 @@ def _all_pages_jobs(body: F.Column) -> F.Column:
     items = V.as_array(body)
     first = F.get(items, 0)
     return (
-        F.when(body.isNull(), _EMPTY)
+        F.when(body.isNull(), _empty())
         .when(
             items.isNotNull() & (F.size(items) > 0) & V.as_array(first).isNotNull(),
-            F.flatten(F.transform(items, lambda p: F.coalesce(V.as_array(p), _EMPTY))),
+            F.flatten(F.transform(items, lambda p: F.coalesce(V.as_array(p), _empty()))),
         )
         .when(
             items.isNotNull() & (F.size(items) > 0) & _has_data(first),
             F.flatten(
                 F.transform(
                     items,
-                    lambda p: F.when(_has_data(p), F.coalesce(V.as_array(V.field(p, "$.data")), _EMPTY)).otherwise(
-                        _EMPTY
+                    lambda p: F.when(_has_data(p), F.coalesce(V.as_array(V.field(p, "$.data")), _empty())).otherwise(
+                        _empty()
                     ),
                 )
             ),
