@@ -129,3 +129,62 @@ def top_skills(freq: DataFrame, names: DataFrame, limit: int | None = 20, by: st
     )
     out = ranked(named, [F.col(key).desc(), F.col("name"), F.col("skill_key")], limit)
     return out.select("rank", "skill_key", "name", "direct_frequency", "total_frequency", "job_count")
+
+
+PARTS_SCHEMA = (
+    "skill_key string, direct_frequency bigint, r_total bigint, r_jobs bigint, s_jobs bigint, rolled boolean"
+)
+
+
+def frequency_parts(mentions: DataFrame, paths: DataFrame) -> DataFrame:
+    """Additive parts of the frequency table over a set of jobs.
+
+    For disjoint sets of jobs the parts add up column by column (``rolled``
+    by OR), so a stream that counts each job once can keep frequencies
+    current by adding each batch's parts to the stored ones.
+    """
+    direct = direct_frequency(mentions).select("skill_key", "direct_frequency")
+    weight = F.col("n_paths")
+    totals = direct.join(paths, "skill_key").groupBy("ancestor_key").agg(
+        F.sum(F.col("direct_frequency") * weight).cast("bigint").alias("r_total")
+    )
+    r_jobs = _rollup_jobs(mentions, descendant_pairs(paths)).withColumnRenamed("job_count", "r_jobs")
+    s_jobs = _rollup_jobs(mentions, descendant_pairs(paths, include_self=True)).withColumnRenamed("job_count", "s_jobs")
+    roll = totals.join(r_jobs, "ancestor_key").withColumnRenamed("ancestor_key", "skill_key")
+    return (
+        direct.join(roll, "skill_key", "full_outer")
+        .join(s_jobs.withColumnRenamed("ancestor_key", "skill_key"), "skill_key", "left")
+        .select(
+            "skill_key",
+            F.coalesce("direct_frequency", F.lit(0)).cast("bigint").alias("direct_frequency"),
+            F.coalesce("r_total", F.lit(0)).cast("bigint").alias("r_total"),
+            F.coalesce("r_jobs", F.lit(0)).cast("bigint").alias("r_jobs"),
+            F.coalesce("s_jobs", F.col("direct_frequency"), F.lit(0)).cast("bigint").alias("s_jobs"),
+            F.col("r_total").isNotNull().alias("rolled"),
+        )
+    )
+
+
+def add_parts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sum two sets of frequency parts over disjoint jobs."""
+    cols = ["direct_frequency", "r_total", "r_jobs", "s_jobs"]
+    left = a.select("skill_key", *[F.col(c).alias(f"a_{c}") for c in cols], F.col("rolled").alias("a_rolled"))
+    right = b.select("skill_key", *[F.col(c).alias(f"b_{c}") for c in cols], F.col("rolled").alias("b_rolled"))
+    both = left.join(right, "skill_key", "full_outer")
+    return both.select(
+        "skill_key",
+        *[(F.coalesce(f"a_{c}", F.lit(0)) + F.coalesce(f"b_{c}", F.lit(0))).cast("bigint").alias(c) for c in cols],
+        (F.coalesce("a_rolled", F.lit(False)) | F.coalesce("b_rolled", F.lit(False))).alias("rolled"),
+    )
+
+
+def frequencies_from_parts(parts: DataFrame, include_self: bool = False) -> DataFrame:
+    """The frequency table from its additive parts."""
+    d = F.col("direct_frequency")
+    if include_self:
+        total = F.when(F.col("rolled"), F.col("r_total") + d).otherwise(d)
+        jobs = F.when(F.col("rolled"), F.col("s_jobs")).otherwise(d)
+    else:
+        total = F.when(F.col("rolled"), F.col("r_total")).otherwise(d)
+        jobs = F.when(F.col("rolled"), F.col("r_jobs")).otherwise(d)
+    return parts.select("skill_key", d, total.cast("bigint").alias("total_frequency"), jobs.cast("bigint").alias("job_count"))

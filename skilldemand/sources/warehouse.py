@@ -35,6 +35,11 @@ TABLE_SCHEMAS = {
     "edges": T.EDGES_SCHEMA,
     "mentions": T.MENTIONS_SCHEMA,
     "frequencies": T.FREQUENCIES_SCHEMA,
+    "counted_jobs": "job_id bigint",
+    "frequency_parts": (
+        "skill_key string, direct_frequency bigint, r_total bigint, r_jobs bigint, s_jobs bigint, rolled boolean"
+    ),
+    "daily_demand": "day date, skill_key string, job_count bigint",
 }
 
 _COMMIT_SCHEMA = "snapshot bigint, committed_at string, batch string, batches array<string>, tables string"
