@@ -97,10 +97,25 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
         "_comps", F.coalesce(V.as_array(V.field(attrs, "$.competencies")), F.array().cast("array<variant>"))
     ).withColumn("_objs", F.filter(F.col("_comps"), V.is_object))
     comps = F.col("_comps")
-    staged = staged.withColumn(
-        "competencies",
-        F.filter(F.transform(comps, _competency), lambda c: c["is_object"]),
-    ).withColumn("_idt", V.vtype(id_v))
+    staged = (
+        staged.withColumn(
+            "competencies",
+            F.filter(F.transform(comps, _competency), lambda c: c["is_object"]),
+        )
+        .withColumn(
+            "competency_names",
+            F.filter(
+                F.transform(
+                    comps,
+                    lambda c, i: F.struct(
+                        i.alias("comp_pos"), V.is_object(c).alias("is_object"), V.as_string(V.field(c, "$.name")).alias("name")
+                    ),
+                ),
+                lambda c: c["is_object"],
+            ),
+        )
+        .withColumn("_idt", V.vtype(id_v))
+    )
 
     idt = F.col("_idt")
     id_str = F.when(idt == "STRING", F.try_variant_get(id_v, "$", "string"))
@@ -138,7 +153,9 @@ def shred_postings(lines: DataFrame) -> DataFrame:
     """Typed rows of raw posting lines: one narrow projection, no shuffle.
 
     Input: ``file, pos, received_at, doc``. Output adds ``job_id, status,
-    skill_keys, competencies, posted_at, doc_hash`` and drops the document.
+    skill_keys, competencies, competency_names, posted_at, doc_hash`` and
+    drops the document. ``competency_names`` holds only position and name of
+    each competency, for jobs that need no more.
     A line read twice appears twice; copies of a line are identical, so the
     operators below either pick one copy by posting order or reduce with
     ``distinct`` where they report per line.
@@ -159,13 +176,25 @@ def validate_postings(shredded: DataFrame) -> DataFrame:
     return shredded.select("file", "pos", "job_id", "status").distinct()
 
 
+def only_when(condition: Column, arr: Column) -> Column:
+    """The array when ``condition`` holds, else NULL (which explodes to no rows).
+
+    Operators select rows of shredded postings this way rather than with a
+    ``where`` on the status: a filter on a column derived from the parsed
+    document would be pushed below the parse and re-evaluate it per use.
+    """
+    return F.when(condition, arr)
+
+
+def is_ok() -> Column:
+    return F.col("status") == "ok"
+
+
 def posting_skills(shredded: DataFrame) -> DataFrame:
     """Distinct normalised string skills of every posting that is a JSON object."""
-    return (
-        shredded.where(F.col("status") != "not_object")
-        .select("file", "pos", "job_id", F.explode("skill_keys").alias("skill_key"))
-        .distinct()
-    )
+    return shredded.select(
+        "file", "pos", "job_id", F.explode(only_when(F.col("status") != "not_object", F.col("skill_keys"))).alias("skill_key")
+    ).distinct()
 
 
 def posting_competencies(shredded: DataFrame) -> DataFrame:
@@ -195,8 +224,10 @@ def named_competencies(comps: Column) -> Column:
 def competency_details(shredded: DataFrame) -> DataFrame:
     """Per ok posting line, each named competency's skills, level, summary and relevance."""
     return (
-        shredded.where(F.col("status") == "ok")
-        .select("file", "pos", "received_at", "job_id", F.explode(named_competencies(F.col("competencies"))).alias("c"))
+        shredded.select(
+            "file", "pos", "received_at", "job_id",
+            F.explode(only_when(is_ok(), named_competencies(F.col("competencies")))).alias("c"),
+        )
         .select(
             "file",
             "pos",
@@ -231,10 +262,13 @@ def first_ok_postings(shredded: DataFrame, *columns: str) -> DataFrame:
     map-side partial aggregate keeps a job id that repeats very often from
     loading one task. Copies of a line are identical, so either may win.
     """
-    ok = shredded.where(F.col("status") == "ok")
     cols = [c for c in columns if c not in ORDER_COLUMNS and c != "job_id"]
-    return ok.groupBy("job_id").agg(F.min(F.struct(*ORDER_COLUMNS, *cols)).alias("w")).select(
-        "job_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_COLUMNS + cols]
+    candidate = F.when(is_ok(), F.struct(*ORDER_COLUMNS, *cols))
+    return (
+        shredded.groupBy("job_id")
+        .agg(F.min(candidate).alias("w"))
+        .where(F.col("w").isNotNull())
+        .select("job_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_COLUMNS + cols])
     )
 
 

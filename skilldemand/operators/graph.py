@@ -68,7 +68,8 @@ def descendant_pairs(paths: DataFrame, include_self: bool = False) -> DataFrame:
     """``skill_key, ancestor_key`` pairs from ancestor paths, optionally with each seed itself."""
     pairs = paths.select("skill_key", "ancestor_key")
     if include_self:
-        pairs = pairs.union(paths.select("skill_key", F.col("skill_key").alias("ancestor_key"))).distinct()
+        nodes = paths.select("skill_key").union(paths.select(F.col("ancestor_key").alias("skill_key")))
+        pairs = pairs.union(nodes.select("skill_key", F.col("skill_key").alias("ancestor_key"))).distinct()
     return pairs
 
 

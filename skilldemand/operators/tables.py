@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilldemand.operators.extract import first_ok_postings, level_map, named_competencies, posting_order
+from skilldemand.operators.extract import (
+    first_ok_postings,
+    is_ok,
+    level_map,
+    named_competencies,
+    only_when,
+    posting_order,
+)
 from skilldemand.sources.taxonomy import first_edges
 
 SKILLS_SCHEMA = (
@@ -42,10 +49,6 @@ FREQUENCIES_SCHEMA = (
 LEVEL_THRESHOLDS = {"level_1": 20, "level_2": 40, "level_3": 60, "level_4": 80, "level_5": 100}
 
 
-def _ok(shredded: DataFrame) -> DataFrame:
-    return shredded.where(F.col("status") == "ok")
-
-
 # ---------------------------------------------------------------- skills
 
 
@@ -53,8 +56,10 @@ def job_skills(shredded: DataFrame) -> DataFrame:
     """Skill keys of ok postings (repeated ids included), each credited to the
     first ok posting naming it: ``skill_key, first_job_id, first_seen``."""
     return (
-        _ok(shredded)
-        .select(F.explode("skill_keys").alias("skill_key"), F.struct(posting_order(), F.col("job_id")).alias("o"))
+        shredded.select(
+            F.explode(only_when(is_ok(), F.col("skill_keys"))).alias("skill_key"),
+            F.struct(posting_order(), F.col("job_id")).alias("o"),
+        )
         .groupBy("skill_key")
         .agg(F.min("o").alias("o"))
         .select("skill_key", F.col("o.job_id").alias("first_job_id"))
@@ -203,8 +208,10 @@ def mentions_of(winners: DataFrame) -> DataFrame:
 def competency_links(shredded: DataFrame) -> DataFrame:
     """Distinct ``competency, group_id`` links over every ok posting (repeated ids included)."""
     return (
-        _ok(shredded)
-        .select(F.col("job_id").alias("group_id"), F.explode(named_competencies(F.col("competencies"))).alias("c"))
+        shredded.select(
+            F.col("job_id").alias("group_id"),
+            F.explode(only_when(is_ok(), named_competencies(F.col("competency_names")))).alias("c"),
+        )
         .select(F.col("c.name").alias("competency"), "group_id")
         .distinct()
     )
