@@ -26,15 +26,30 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ancestor_paths(keys: DataFrame, seeds: DataFrame | None = None, max_paths: int = MAX_PATHS) -> DataFrame:
+def _hold(df: DataFrame) -> DataFrame:
+    """Keep a round of a walk in memory for the next round.
+
+    Rounds are small (bounded by the taxonomy) and their lineage is a few
+    broadcast joins, so a lost block is recomputed cheaply; the finished
+    result is checkpointed.
+    """
+    return df.persist()
+
+
+def ancestor_paths(
+    keys: DataFrame, seeds: DataFrame | None = None, max_paths: int = MAX_PATHS, levels_per_round: int = 4
+) -> DataFrame:
     """Every simple upward path from each seed: ``skill_key, ancestor_key, n_paths``.
 
     ``keys`` holds distinct ``parent_key, child_key`` edges. A path never
     repeats a node and a skill is never its own ancestor, so cycles and
     self-edges add nothing beyond their simple paths. Seeds absent from the
     graph give no rows. Raises :class:`PathLimitExceeded` past ``max_paths``.
+
+    Each round extends the frontier by ``levels_per_round`` edges in one plan,
+    so a deep taxonomy costs few jobs; the finished paths are checkpointed.
     """
-    edges, _ = bounded_broadcast(_materialise(keys.select("parent_key", "child_key").distinct()))
+    edges, _ = bounded_broadcast(_hold(keys.select("parent_key", "child_key").distinct()))
     starts = keys.select(F.col("child_key").alias("skill_key")).distinct()
     if seeds is not None:
         starts = starts.join(seeds.select("skill_key").distinct(), "skill_key", "left_semi")
@@ -42,20 +57,35 @@ def ancestor_paths(keys: DataFrame, seeds: DataFrame | None = None, max_paths: i
     found: list[DataFrame] = []
     total = 0
     while True:
-        step = (
-            frontier.join(edges, frontier["node"] == edges["child_key"])
-            .where(~F.array_contains("path", F.col("parent_key")))
-            .select("skill_key", F.col("parent_key").alias("node"), F.array_append("path", F.col("parent_key")).alias("path"))
-        )
-        step = _materialise(step)
-        n = step.count()
-        if n == 0:
-            break
+        level = frontier
+        steps = []
+        for depth in range(1, levels_per_round + 1):
+            level = (
+                level.join(edges, level["node"] == edges["child_key"])
+                .where(~F.array_contains("path", F.col("parent_key")))
+                .select(
+                    "skill_key",
+                    F.col("parent_key").alias("node"),
+                    F.array_append("path", F.col("parent_key")).alias("path"),
+                    F.lit(depth).alias("depth"),
+                )
+            )
+            steps.append(level)
+            level = level.drop("depth")
+        round_rows = steps[0]
+        for more in steps[1:]:
+            round_rows = round_rows.unionByName(more)
+        round_rows = _hold(round_rows)
+        counts = {r["depth"]: r["n"] for r in round_rows.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n = sum(counts.values())
         total += n
         if total > max_paths:
             raise PathLimitExceeded(f"more than {max_paths} upward paths in the taxonomy")
-        found.append(step.select("skill_key", F.col("node").alias("ancestor_key")))
-        frontier = step
+        if n:
+            found.append(round_rows.select("skill_key", F.col("node").alias("ancestor_key")))
+        if counts.get(levels_per_round, 0) == 0:
+            break
+        frontier = round_rows.where(F.col("depth") == levels_per_round).drop("depth")
     if not found:
         return keys.sparkSession.createDataFrame([], "skill_key string, ancestor_key string, n_paths bigint")
     paths = found[0]
