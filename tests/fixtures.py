@@ -56,7 +56,8 @@ def taxonomy_rows(lists: list, source: str = "core_framework") -> list[dict]:
 
 
 def write_tables(spark, root: str, postings: list[dict], taxonomy: list[dict], searches=None, files=None) -> str:
-    spark.createDataFrame(pd.DataFrame(postings), "file string, pos bigint, received_at timestamp, doc string").write.parquet(
+    schema = "file string, pos bigint, received_at timestamp, doc string"
+    spark.createDataFrame(pd.DataFrame(postings) if postings else [], schema).write.parquet(
         f"{root}/postings.parquet"
     )
     spark.createDataFrame(
