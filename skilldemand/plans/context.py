@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +50,14 @@ class Analysis:
 
     @cached_property
     def core(self) -> DataFrame:
-        """The narrow part of the shredded lines that most jobs read, checkpointed.
+        """The narrow part of the shredded lines that most jobs read, kept once.
 
-        Jobs that combine mentions, the vocabulary and validation read this once
-        written copy instead of parsing the JSON again for each branch.
+        Jobs that combine mentions, the vocabulary and validation read this
+        persisted copy instead of parsing the JSON again for each branch. Its
+        lineage is just the scan and the parse, so a block lost with an
+        executor is recomputed from the input file.
         """
-        return self.shredded.select(*CORE_COLUMNS).checkpoint(eager=True)
+        return self.shredded.select(*CORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -266,6 +266,12 @@ def resume_after_stop(spark: SparkSession, root: str, stop_after: int = 2) -> Da
     return table_counts_of(restarted)
 
 
+def competency_table(links: DataFrame) -> DataFrame:
+    """One row per competency: its sorted groups and the weight each link carries."""
+    groups = T.competency_groups(links)
+    return groups.select("competency", "group_ids", T.link_weight(F.size("group_ids")).alias("group_weight"))
+
+
 def export_tables(wh: Warehouse, path: str, as_of: dt.datetime) -> DataFrame:
     """Write every table as JSON (null fields kept) under ``path``; returns what was written."""
     rows = []
@@ -279,7 +285,7 @@ def export_tables(wh: Warehouse, path: str, as_of: dt.datetime) -> DataFrame:
     ]:
         df = wh.read(stored)
         if stored == "competency_links":
-            df = T.competency_weights(df)
+            df = competency_table(df)
         df = df.withColumn("exported_at", F.lit(as_of).cast("timestamp"))
         df.write.option("ignoreNullFields", "false").json(f"{path}/{name}")
         rows.append((name, wh.spark.read.json(f"{path}/{name}").count(), as_of))
