@@ -7,12 +7,16 @@ huge array.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilldemand.operators import frequency as Q
 from skilldemand.operators import tables as T
 from skilldemand.plans.context import Analysis
+from skilldemand.session import scratch_dir
+from skilldemand.sources.warehouse import Warehouse
 
 # Postings received before this instant form the first batch of the two-batch merge jobs.
 BATCH_SPLIT = "2026-04-01 00:00:00"
@@ -24,6 +28,22 @@ def _batches(a: Analysis, split_at: str = BATCH_SPLIT) -> tuple[DataFrame, DataF
     return s.where(F.col("received_at") < cut), s.where(F.col("received_at") >= cut)
 
 
+def merge_into_store(
+    spark: SparkSession, table: str, existing: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store ``existing`` as ``table``, merge a batch onto the stored rows and publish the result.
+
+    The existing rows are committed as one snapshot; ``merge`` receives the
+    rows read back from it and its result is committed as the next snapshot,
+    so the merge never overwrites the folder it reads. Returns the stored
+    merged rows.
+    """
+    wh = Warehouse(spark, scratch_dir(spark, f"merge-{table}"))
+    wh.commit({table: existing}, batch="existing")
+    wh.commit({table: merge(wh.read(table))}, batch="merged")
+    return wh.read(table)
+
+
 def competency_groups(spark: SparkSession, root: str) -> DataFrame:
     """The sorted skill groups each competency name appears in."""
     return T.competency_groups(Analysis(spark, root).links)
@@ -38,7 +58,10 @@ def upsert_competencies(spark: SparkSession, root: str, mode: str = "union") ->
     """Competency links of the first batch merged with the second; weights over the result."""
     a = Analysis(spark, root)
     first, second = _batches(a)
-    merged = T.upsert_competencies(T.competency_links(first), T.competency_links(second), mode)
+    batch = T.competency_links(second)
+    merged = merge_into_store(
+        spark, "competency_links", T.competency_links(first), lambda cur: T.upsert_competencies(cur, batch, mode)
+    )
     return T.competency_weights(merged)
 
 
@@ -70,8 +93,10 @@ def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Jobs of the first batch merged with the second; the first valid posting of an id wins."""
     a = Analysis(spark, root)
     first, second = _batches(a)
-    existing = T.job_rows(T.winning_postings(first))
-    merged = T.upsert_jobs(existing, T.job_rows(T.winning_postings(second)))
+    batch = T.job_rows(T.winning_postings(second))
+    merged = merge_into_store(
+        spark, "jobs", T.job_rows(T.winning_postings(first)), lambda cur: T.upsert_jobs(cur, batch)
+    )
     return merged.select("job_id", "group_id", "file", "pos", "n_competencies")
 
 
@@ -80,6 +105,8 @@ def upsert_skills(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
     first, second = _batches(a)
     empty = spark.createDataFrame([], T.SKILLS_SCHEMA)
-    existing = T.upsert_skills(empty, T.job_skills(first))
-    merged = T.upsert_skills(existing, T.job_skills(second))
+    batch = T.job_skills(second)
+    merged = merge_into_store(
+        spark, "skills", T.upsert_skills(empty, T.job_skills(first)), lambda cur: T.upsert_skills(cur, batch)
+    )
     return merged.select("skill_key", "name", "first_job_id", "description")

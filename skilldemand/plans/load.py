@@ -102,6 +102,34 @@ def load_batch(
     return metrics
 
 
+def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | None = None) -> dict[str, int] | None:
+    """Merge a taxonomy import alone into the stored edges and skills.
+
+    Absent key pairs are added with their first weight, stored pairs keep
+    theirs, and nodes no skill matches become taxonomy skills. The merge is
+    published as a new snapshot with its counts in the audit log; returns the
+    counts, or None when ``batch`` was already applied.
+    """
+    if batch is not None and batch in wh.finished_batches():
+        return None
+    cur = wh.tables()
+    edges = T.upsert_edges(cur["edges"], taxonomy_edges)
+    nodes = T.upsert_taxonomy_skills(cur["skills"], taxonomy_edges)
+    added = T.first_edges(taxonomy_edges).join(
+        cur["edges"].select("parent_key", "child_key"), ["parent_key", "child_key"], "left_anti"
+    ).count()
+    metrics = {
+        "edges_added": added,
+        "edges_skipped": taxonomy_edges.count() - added,
+        "taxonomy_skills_created": nodes.count(),
+    }
+    audit = wh.spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
+        "batch", F.lit(batch)
+    )
+    wh.commit({"edges": edges, "skills": cur["skills"].unionByName(nodes)}, batch=batch, audit=audit)
+    return metrics
+
+
 def refresh_frequencies_in(wh: Warehouse, as_of: dt.datetime, max_paths: int = G.MAX_PATHS) -> DataFrame:
     """Recompute the frequencies table from stored mentions and edges; replace it whole."""
     mentions = wh.read("mentions")
