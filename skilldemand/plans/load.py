@@ -36,12 +36,16 @@ def load_batch(
     taxonomy_edges: DataFrame | None,
     batch: str | None = None,
     competency_mode: str = "union",
+    failed_files: DataFrame | None = None,
 ) -> dict[str, int] | None:
     """Merge one batch of shredded postings (and a taxonomy) into the stored tables.
 
     Returns the batch's audit metrics, or None when ``batch`` was already
     applied. ``taxonomy_edges`` are rows of
     :func:`skilldemand.sources.taxonomy.taxonomy_edges`, or None.
+    ``failed_files`` (``file, received_at, reason``) lists uploaded files that
+    did not parse; they are quarantined with a NULL ``pos`` and counted in
+    the audit.
     """
     if batch is not None and batch in wh.finished_batches():
         return None
@@ -83,6 +87,16 @@ def load_batch(
         "job_skills_tagged": batch_skills.count(),
     }
     metrics["edges_skipped"] = tax.count() - metrics["edges_added"]
+    quarantine = line_status.where(F.col("status") != "ok")
+    if failed_files is not None:
+        failed = failed_files.select(
+            "file",
+            F.lit(None).cast("bigint").alias("pos"),
+            F.lit(None).cast("bigint").alias("job_id"),
+            F.concat(F.col("reason"), F.lit("_file")).alias("status"),
+        )
+        metrics["files_failed"] = failed.count()
+        quarantine = quarantine.unionByName(failed)
     audit = spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
         "batch", F.lit(batch)
     )
@@ -96,7 +110,7 @@ def load_batch(
             "competency_links": links,
         },
         batch=batch,
-        quarantine=line_status.where(F.col("status") != "ok"),
+        quarantine=quarantine,
         audit=audit,
     )
     return metrics
@@ -193,10 +207,16 @@ def load_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_posting_files(spark: SparkSession, root: str) -> DataFrame:
-    """Whole load from uploaded posting files (first page of each); returns the skill vocabulary."""
+    """Whole load from uploaded posting files (first page of each); returns the skill vocabulary.
+
+    Files that do not parse are quarantined and counted in the load's audit.
+    """
     inputs = InputTables(spark, root)
     wh = new_warehouse(spark, "load-files")
-    load_batch(wh, PF.read_posting_files(inputs.posting_files()), TX.taxonomy_edges(inputs.taxonomy()))
+    files = inputs.posting_files()
+    load_batch(
+        wh, PF.read_posting_files(files), TX.taxonomy_edges(inputs.taxonomy()), failed_files=PF.failed_files(files)
+    )
     return vocabulary(wh)
 
 

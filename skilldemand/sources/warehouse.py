@@ -133,8 +133,10 @@ class Warehouse:
         return self.commit(empty)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine")
+        """Rejected postings of every commit; each row carries its snapshot number."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/quarantine")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/audit")
+        """Load metrics of every commit; each row carries its snapshot number."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/audit")
 

@@ -92,3 +92,31 @@ def test_upsert_edges_and_load_taxonomy(spark, tables):
         seen.add(k)
     got = {r.edge_pos: (r.parent_key, r.child_key, r.outcome) for r in taxonomy.upsert_edges(spark, root).collect()}
     assert got == outcomes
+
+
+def test_file_load_quarantines_unparsable_files(spark, tables, tmp_root):
+    from skilldemand.plans import load
+    from skilldemand.sources import posting_files as PF
+    from skilldemand.sources import taxonomy as TX
+    from skilldemand.sources.tables import InputTables
+    from skilldemand.sources.warehouse import Warehouse
+
+    root, _, _ = tables
+    bodies = pq.read_table(f"{root}/posting_files.parquet").to_pylist()
+    bad = {r["file"] for r in bodies if B.envelope_jobs(r["body"]) is None}
+    inputs = InputTables(spark, root)
+    files = inputs.posting_files()
+    wh = Warehouse(spark, f"{tmp_root}/store")
+    metrics = load.load_batch(
+        wh, PF.read_posting_files(files), TX.taxonomy_edges(inputs.taxonomy()), failed_files=PF.failed_files(files)
+    )
+    assert metrics["files_failed"] == len(bad)
+    quarantined = {r.file for r in wh.quarantine().where("pos IS NULL").collect()}
+    assert quarantined == bad
+    assert {r.file for r in postings_failed(spark, root)} == bad
+
+
+def postings_failed(spark, root):
+    from skilldemand.plans import postings
+
+    return postings.failed_posting_files(spark, root).collect()
