@@ -258,7 +258,18 @@ def upsert_competencies(existing: DataFrame, batch: DataFrame, mode: str = "unio
 # ---------------------------------------------------------------- edges
 
 
+def new_edges(existing: DataFrame, batch_edges: DataFrame) -> DataFrame:
+    """First edges of the batch whose key pair is absent from the stored edges."""
+    return first_edges(batch_edges).join(
+        existing.select("parent_key", "child_key"), ["parent_key", "child_key"], "left_anti"
+    )
+
+
 def upsert_edges(existing: DataFrame, batch_edges: DataFrame) -> DataFrame:
     """Add key pairs absent from the stored edges; a stored pair keeps its first weight."""
-    fresh = first_edges(batch_edges).join(existing.select("parent_key", "child_key"), ["parent_key", "child_key"], "left_anti")
-    return existing.unionByName(fresh)
+    return existing.unionByName(new_edges(existing, batch_edges))
+
+
+def new_links(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Distinct batch links not stored yet; appended to the stored links they give a union merge."""
+    return batch.distinct().join(existing, ["competency", "group_id"], "left_anti")

@@ -53,22 +53,31 @@ def load_batch(
     lines = shredded.checkpoint(eager=True)
     cur = wh.tables()
 
+    # Jobs, groups, mentions and edges only gain rows, and union-merged links
+    # only gain links: those are appended, so a batch writes just its new rows.
     winners = T.winning_postings(lines).join(cur["jobs"].select("job_id"), "job_id", "left_anti")
-    jobs = T.upsert_jobs(cur["jobs"], T.job_rows(winners))
-    groups = cur["skill_groups"].unionByName(T.build_skill_groups(winners))
-    mentions = cur["mentions"].unionByName(T.mentions_of(winners))
+    appended = {
+        "jobs": T.job_rows(winners),
+        "skill_groups": T.build_skill_groups(winners),
+        "mentions": T.mentions_of(winners),
+    }
 
     batch_skills = T.job_skills(lines)
     skills = T.upsert_skills(cur["skills"], batch_skills)
-    edges = cur["edges"]
     tax = taxonomy_edges if taxonomy_edges is not None else spark.createDataFrame([], "edge_pos bigint, source string, parent string, child string, weight double")
-    edges = T.upsert_edges(edges, tax)
+    fresh_edges = T.new_edges(cur["edges"], tax)
+    appended["edges"] = fresh_edges
+    edges = cur["edges"].unionByName(fresh_edges)
     nodes = T.upsert_taxonomy_skills(skills, tax)
     skills = skills.unionByName(nodes)
     node_keys = edges.select(F.col("parent_key").alias("skill_key")).union(edges.select(F.col("child_key").alias("skill_key")))
     skills = T.tag_skill_provenance(skills, batch_skills, node_keys)
+    changed = {"skills": skills}
     batch_links = T.competency_links(lines)
-    links = T.upsert_competencies(cur["competency_links"], batch_links, competency_mode)
+    if competency_mode == "union":
+        appended["competency_links"] = T.new_links(cur["competency_links"], batch_links)
+    else:
+        changed["competency_links"] = T.upsert_competencies(cur["competency_links"], batch_links, competency_mode)
 
     line_status = lines.select("file", "pos", "job_id", "status").distinct()
     counts = line_status.agg(
@@ -76,14 +85,13 @@ def load_batch(
         F.count_if(F.col("status") == "ok").alias("postings_succeeded"),
         F.count_if(F.col("status").isin(FAILED)).alias("postings_failed"),
     ).first()
-    edges_before = cur["edges"].count()
     metrics = {
         "postings_total": counts["postings_total"],
         "postings_succeeded": counts["postings_succeeded"],
         "postings_failed": counts["postings_failed"],
         "competencies_written": batch_links.select("competency").distinct().count(),
         "taxonomy_skills_created": nodes.count(),
-        "edges_added": T.upsert_edges(cur["edges"], tax).count() - edges_before,
+        "edges_added": fresh_edges.count(),
         "job_skills_tagged": batch_skills.count(),
     }
     metrics["edges_skipped"] = tax.count() - metrics["edges_added"]
@@ -100,19 +108,7 @@ def load_batch(
     audit = spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
         "batch", F.lit(batch)
     )
-    wh.commit(
-        {
-            "jobs": jobs,
-            "skill_groups": groups,
-            "mentions": mentions,
-            "skills": skills,
-            "edges": edges,
-            "competency_links": links,
-        },
-        batch=batch,
-        quarantine=quarantine,
-        audit=audit,
-    )
+    wh.commit(changed, batch=batch, quarantine=quarantine, audit=audit, appended=appended)
     return metrics
 
 
@@ -127,11 +123,9 @@ def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | No
     if batch is not None and batch in wh.finished_batches():
         return None
     cur = wh.tables()
-    edges = T.upsert_edges(cur["edges"], taxonomy_edges)
+    fresh = T.new_edges(cur["edges"], taxonomy_edges)
     nodes = T.upsert_taxonomy_skills(cur["skills"], taxonomy_edges)
-    added = T.first_edges(taxonomy_edges).join(
-        cur["edges"].select("parent_key", "child_key"), ["parent_key", "child_key"], "left_anti"
-    ).count()
+    added = fresh.count()
     metrics = {
         "edges_added": added,
         "edges_skipped": taxonomy_edges.count() - added,
@@ -140,7 +134,7 @@ def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | No
     audit = wh.spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
         "batch", F.lit(batch)
     )
-    wh.commit({"edges": edges, "skills": cur["skills"].unionByName(nodes)}, batch=batch, audit=audit)
+    wh.commit({"skills": cur["skills"].unionByName(nodes)}, batch=batch, audit=audit, appended={"edges": fresh})
     return metrics
 
 

@@ -1,15 +1,20 @@
 """Snapshot storage for the engine's tables.
 
 Each commit writes the changed tables into a new folder and then appends one
-record to a commit log naming the folder of every table. Readers take the
+record to a commit log naming the folders of every table. Readers take the
 latest record, so a table is never overwritten while it is read and a load
 that stops half way leaves the previous snapshot intact. The log also lists
 the input batches already applied, so a restarted load can skip them.
 
+A table that only gains rows (jobs, mentions, counted job ids) can be
+appended: the commit writes just the new rows into its own folder and adds
+that folder to the table's list, so a long stream of small batches writes
+each row once instead of rewriting the whole table per batch.
+
 Layout under ``root``::
 
     _commits/           JSON commit records, one file per commit
-    snap-<n>/<table>/   Parquet data of the tables that commit changed
+    snap-<n>/<table>/   Parquet data the commit wrote for a table (all rows, or appended rows)
     quarantine/         rejected postings, one folder per commit
     audit/              load metrics, one folder per commit
 
@@ -65,10 +70,11 @@ class Warehouse:
                 row = []
             if row:
                 r = row[0]
+                tables = json.loads(r["tables"])
                 self._head = {
                     "snapshot": r["snapshot"],
                     "batches": list(r["batches"] or []),
-                    "tables": json.loads(r["tables"]),
+                    "tables": {k: [v] if isinstance(v, str) else list(v) for k, v in tables.items()},
                 }
             else:
                 self._head = {"snapshot": 0, "batches": [], "tables": {}}
@@ -79,10 +85,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; an empty table before it is first written."""
-        path = self.head()["tables"].get(name)
-        if path is None:
+        paths = self.head()["tables"].get(name)
+        if not paths:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in TABLE_SCHEMAS}
@@ -95,24 +101,31 @@ class Warehouse:
         batch: str | None = None,
         quarantine: DataFrame | None = None,
         audit: DataFrame | None = None,
+        appended: dict[str, DataFrame] | None = None,
     ) -> int:
-        """Write ``changed`` tables as a new snapshot and publish it.
+        """Write ``changed`` tables whole and ``appended`` rows as a new snapshot, and publish it.
 
-        Tables not in ``changed`` keep their current folder. The commit record
-        is appended last; until then readers keep seeing the old snapshot.
+        Tables in neither keep their current folders. The commit record is
+        appended last; until then readers keep seeing the old snapshot. Folders
+        of a commit that never published are unreferenced, so a rerun of the
+        same commit overwrites them.
         """
         head = self.head()
         snap = head["snapshot"] + 1
-        paths = dict(head["tables"])
-        for name, df in changed.items():
+        paths = {k: list(v) for k, v in head["tables"].items()}
+        for name, df in {**changed, **(appended or {})}.items():
             path = f"{self.root}/snap-{snap:06d}/{name}"
             columns = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).columns
-            df.select(*columns).write.parquet(path)
-            paths[name] = path
+            df.select(*columns).write.mode("overwrite").parquet(path)
+            paths[name] = paths.get(name, []) + [path] if name in (appended or {}) else [path]
         if quarantine is not None:
-            quarantine.withColumn("snapshot", F.lit(snap)).write.parquet(f"{self.root}/quarantine/snap-{snap:06d}")
+            quarantine.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
+                f"{self.root}/quarantine/snap-{snap:06d}"
+            )
         if audit is not None:
-            audit.withColumn("snapshot", F.lit(snap)).write.parquet(f"{self.root}/audit/snap-{snap:06d}")
+            audit.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
+                f"{self.root}/audit/snap-{snap:06d}"
+            )
         batches = head["batches"] + ([batch] if batch is not None and batch not in head["batches"] else [])
         record = {
             "snapshot": snap,
@@ -127,6 +140,10 @@ class Warehouse:
         self._head = {"snapshot": snap, "batches": batches, "tables": paths}
         return snap
 
+    def compact(self, name: str) -> int:
+        """Rewrite an appended table into one folder as a new snapshot."""
+        return self.commit({name: self.read(name)})
+
     def clear(self) -> int:
         """Replace every table with an empty snapshot."""
         empty = {name: self.spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}

@@ -8,8 +8,9 @@ a batch replayed after a failure is skipped and a restart neither loses nor
 doubles a row.
 
 State that must outlive a batch lives in stored tables: the job ids already
-counted (each job counts once, through its first ok posting) and the additive
-parts of the frequency table.
+counted (each job counts once, through its first ok posting), appended one
+folder per batch so a batch writes only its new ids, and the additive parts
+of the frequency table, whose size is bounded by the skill vocabulary.
 """
 
 from __future__ import annotations
@@ -91,8 +92,7 @@ def stream_skill_frequencies(
         winners = _new_jobs(wh, X.shred_postings(batch)).checkpoint(eager=True)
         mentions = T.mentions_of(winners)
         parts = Q.add_parts(wh.read("frequency_parts"), Q.frequency_parts(mentions, paths))
-        counted = wh.read("counted_jobs").unionByName(winners.select("job_id"))
-        wh.commit({"frequency_parts": parts, "counted_jobs": counted}, batch=name)
+        wh.commit({"frequency_parts": parts}, batch=name, appended={"counted_jobs": winners.select("job_id")})
 
     _run(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
     return Q.frequencies_from_parts(Warehouse(spark, wh.root).read("frequency_parts"))
@@ -122,8 +122,7 @@ def stream_daily_skill_demand(
             .groupBy("day", "skill_key")
             .agg(F.sum("job_count").cast("bigint").alias("job_count"))
         )
-        counted = wh.read("counted_jobs").unionByName(winners.select("job_id"))
-        wh.commit({"daily_demand": merged, "counted_jobs": counted}, batch=name)
+        wh.commit({"daily_demand": merged}, batch=name, appended={"counted_jobs": winners.select("job_id")})
 
     _run(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
     return Warehouse(spark, wh.root).read("daily_demand")

@@ -1,5 +1,6 @@
 """Two-batch merge jobs: stored snapshots, and results equal to one merge of all rows."""
 
+import collections
 import datetime as dt
 import json
 import os
@@ -120,3 +121,62 @@ def postings_failed(spark, root):
     from skilldemand.plans import postings
 
     return postings.failed_posting_files(spark, root).collect()
+
+
+def test_warehouse_append_compact_and_rerun(spark, tmp_root):
+    from skilldemand.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    ids = lambda xs: spark.createDataFrame([(x,) for x in xs], "job_id bigint")
+    wh.commit({}, batch="a", appended={"counted_jobs": ids([1, 2])})
+    wh.commit({}, batch="b", appended={"counted_jobs": ids([3])})
+    assert sorted(r.job_id for r in wh.read("counted_jobs").collect()) == [1, 2, 3]
+    assert len(wh.head()["tables"]["counted_jobs"]) == 2
+    # A commit whose data was written but whose record never landed leaves an
+    # unreferenced folder; running the commit again overwrites it.
+    ids([99]).write.parquet(f"{tmp_root}/wh/snap-000003/counted_jobs")
+    reopened = Warehouse(spark, wh.root)
+    assert sorted(r.job_id for r in reopened.read("counted_jobs").collect()) == [1, 2, 3]
+    reopened.commit({}, batch="c", appended={"counted_jobs": ids([4])})
+    assert sorted(r.job_id for r in reopened.read("counted_jobs").collect()) == [1, 2, 3, 4]
+    reopened.compact("counted_jobs")
+    assert len(reopened.head()["tables"]["counted_jobs"]) == 1
+    assert sorted(r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()) == [1, 2, 3, 4]
+    assert Warehouse(spark, wh.root).finished_batches() == {"a", "b", "c"}
+
+
+def test_two_batch_load_equals_one_load(spark, tables, tmp_root):
+    from pyspark.sql import functions as F
+
+    from skilldemand.operators import extract as X
+    from skilldemand.plans import load
+    from skilldemand.sources import taxonomy as TX
+    from skilldemand.sources.tables import InputTables
+    from skilldemand.sources.warehouse import Warehouse
+
+    root, _, _ = tables
+    inputs = InputTables(spark, root)
+    lines = X.shred_postings(inputs.postings())
+    tax = TX.taxonomy_edges(inputs.taxonomy())
+    one = Warehouse(spark, f"{tmp_root}/one")
+    load.load_batch(one, lines, tax)
+    two = Warehouse(spark, f"{tmp_root}/two")
+    cut = F.lit(SPLIT).cast("timestamp")
+    load.load_batch(two, lines.where(F.col("received_at") < cut), tax, batch="early")
+    load.load_batch(two, lines.where(F.col("received_at") >= cut), tax, batch="late")
+    assert len(two.head()["tables"]["jobs"]) == 2
+    for table, cols in [
+        ("jobs", ["job_id", "file", "pos", "n_competencies"]),
+        ("skill_groups", ["group_id", "skill_keys"]),
+        ("mentions", ["job_id", "skill_key"]),
+        ("competency_links", ["competency", "group_id"]),
+        ("edges", ["parent_key", "child_key", "weight", "edge_pos"]),
+        ("skills", ["skill_key", "name", "origin", "first_job_id", "in_job_data", "found_in_hierarchy"]),
+    ]:
+        a = collections.Counter(tuple(_hashable(v) for v in r) for r in one.read(table).select(*cols).collect())
+        b = collections.Counter(tuple(_hashable(v) for v in r) for r in two.read(table).select(*cols).collect())
+        assert a == b, table
+
+
+def _hashable(v):
+    return tuple(v) if isinstance(v, list) else v
