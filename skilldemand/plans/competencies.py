@@ -22,7 +22,8 @@ from skilldemand.sources.warehouse import Warehouse
 BATCH_SPLIT = "2026-04-01 00:00:00"
 
 
-def _batches(a: Analysis, split_at: str = BATCH_SPLIT) -> tuple[DataFrame, DataFrame]:
+def split_batches(a: Analysis, split_at: str = BATCH_SPLIT) -> tuple[DataFrame, DataFrame]:
+    """Shredded postings received before ``split_at`` and from then on; the filter reaches the scan."""
     cut = F.lit(split_at).cast("timestamp")
     s = a.shredded
     return s.where(F.col("received_at") < cut), s.where(F.col("received_at") >= cut)
@@ -57,7 +58,7 @@ def competency_weights(spark: SparkSession, root: str) -> DataFrame:
 def upsert_competencies(spark: SparkSession, root: str, mode: str = "union") -> DataFrame:
     """Competency links of the first batch merged with the second; weights over the result."""
     a = Analysis(spark, root)
-    first, second = _batches(a)
+    first, second = split_batches(a)
     batch = T.competency_links(second)
     merged = merge_into_store(
         spark, "competency_links", T.competency_links(first), lambda cur: T.upsert_competencies(cur, batch, mode)
@@ -92,7 +93,7 @@ def competency_ranking(spark: SparkSession, root: str, min_groups: int = 2, limi
 def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Jobs of the first batch merged with the second; the first valid posting of an id wins."""
     a = Analysis(spark, root)
-    first, second = _batches(a)
+    first, second = split_batches(a)
     batch = T.job_rows(T.winning_postings(second))
     merged = merge_into_store(
         spark, "jobs", T.job_rows(T.winning_postings(first)), lambda cur: T.upsert_jobs(cur, batch)
@@ -103,7 +104,7 @@ def upsert_jobs(spark: SparkSession, root: str) -> DataFrame:
 def upsert_skills(spark: SparkSession, root: str) -> DataFrame:
     """Job skills of the first batch merged with the second, each credited to its first posting."""
     a = Analysis(spark, root)
-    first, second = _batches(a)
+    first, second = split_batches(a)
     empty = spark.createDataFrame([], T.SKILLS_SCHEMA)
     batch = T.job_skills(second)
     merged = merge_into_store(

@@ -32,6 +32,6 @@ def test_parse_happens_once(spark, data_dir):
 
 def test_batch_split_reaches_the_scan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    plan = _plan(competencies.upsert_jobs(spark, root))
-    assert "LessThan(received_at" in plan
-    assert "GreaterThanOrEqual(received_at" in plan
+    first, second = competencies.split_batches(Analysis(spark, root))
+    assert "LessThan(received_at" in _plan(first)
+    assert "GreaterThanOrEqual(received_at" in _plan(second)
