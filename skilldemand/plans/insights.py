@@ -151,29 +151,60 @@ def train_level_model(train: DataFrame, alpha: float = 1.0) -> tuple[DataFrame,
 
 
 def predict_levels(examples: DataFrame, priors: DataFrame, weights: DataFrame) -> DataFrame:
-    """Most probable level per example under the model (ties to the lower level)."""
-    tokens = examples.select("job_id", "competency", F.explode("tokens").alias("token"))
-    n_tokens = examples.select("job_id", "competency", F.size("tokens").alias("n_tokens"))
-    # Seven levels: every example is scored against each one.
-    scored_tokens = tokens.crossJoin(F.broadcast(priors.select("level", "log_unseen"))).join(
-        weights, ["level", "token"], "left"
+    """Most probable level per example under the model (ties to the lower level).
+
+    A level's score is its log prior, plus the example's token count times the
+    level's unseen-token weight, plus for each token seen with that level the
+    difference between its weight and the unseen one. The fitted priors are at
+    most seven rows of model parameters; they become literal candidates on
+    every example, and only tokens join the weights, through a size-checked
+    dimension join so a very common token does not overload one task.
+    """
+    fitted = priors.orderBy("level").collect()
+    candidates = F.array(
+        *[
+            F.struct(
+                F.lit(r["level"]).cast("int").alias("level"),
+                F.lit(r["log_prior"]).alias("log_prior"),
+                F.lit(r["log_unseen"]).alias("log_unseen"),
+            )
+            for r in fitted
+        ]
     )
-    sums = scored_tokens.groupBy("job_id", "competency", "level").agg(
-        F.sum(F.coalesce("log_p", "log_unseen")).alias("ll")
+    base = examples.select(
+        "job_id", "competency", F.size("tokens").alias("n_tokens"), F.explode(candidates).alias("p")
+    ).select(
+        "job_id",
+        "competency",
+        F.col("p.level").alias("level"),
+        (F.col("p.log_prior") + F.col("n_tokens") * F.col("p.log_unseen")).alias("base"),
     )
-    scores = sums.join(F.broadcast(priors.select("level", "log_prior")), "level").select(
-        "job_id", "competency", "level", (F.col("ll") + F.col("log_prior")).alias("score")
+    unseen = {r["level"]: r["log_unseen"] for r in fitted}
+    offset = F.lit(None).cast("double")
+    for level, value in unseen.items():
+        offset = F.when(F.col("level") == level, F.lit(value)).otherwise(offset)
+    corrections = weights.select("token", F.col("level").cast("int").alias("level"), (F.col("log_p") - offset).alias("delta"))
+    tokens = examples.select("job_id", "competency", F.explode("tokens").alias("token"))
+    seen = (
+        join_dimension(tokens, corrections, ["token"])
+        .groupBy("job_id", "competency", "level")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    scores = base.join(seen, ["job_id", "competency", "level"], "left").select(
+        "job_id", "competency", "level", (F.col("base") + F.coalesce("delta", F.lit(0.0))).alias("score")
     )
     best = scores.groupBy("job_id", "competency").agg(
         F.max(F.struct(F.col("score"), (-F.col("level")).alias("neg_level"))).alias("b")
     )
-    return best.select("job_id", "competency", (-F.col("b.neg_level")).cast("int").alias("predicted_level")).join(
-        n_tokens, ["job_id", "competency"]
-    ).drop("n_tokens")
+    return best.select("job_id", "competency", (-F.col("b.neg_level")).cast("int").alias("predicted_level"))
 
 
 def sfia_level_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
-    """Learn a competency's level from its name and skills; predict levels of held-out jobs."""
+    """Learn a competency's level from its name and skills; predict levels of held-out jobs.
+
+    Jobs whose id is divisible by ``holdout_mod`` are held out: the model is
+    trained on every other example and predicts every held-out one.
+    """
     a = Analysis(spark, root)
     examples = level_examples(a.shredded).checkpoint(eager=True)
     held = F.pmod(F.col("job_id"), F.lit(holdout_mod)) == 0
