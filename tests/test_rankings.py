@@ -104,3 +104,55 @@ def test_job_skill_preview(spark, tables):
     exp = [(j, len(keys[j]), sorted(keys[j])[:5]) for j in first]
     got = sorted((r.job_id, r.skills_count, list(r.first_skills)) for r in postings.job_skill_preview(spark, root).collect())
     assert got == exp
+
+
+def _named_edges(rows, tax):
+    voc = B.vocabulary(rows, tax)
+    return [
+        (p, c, voc[p][0], voc[c][0], e["weight"], e["source"]) for (p, c), e in B.first_edges(tax).items()
+    ]
+
+
+def test_named_and_top_edges(spark, tables):
+    root, rows, tax = tables
+    named = _named_edges(rows, tax)
+    assert {tuple(r) for r in vocabulary.named_edges(spark, root).collect()} == set(named)
+    top = sorted(named, key=lambda e: (-e[4], e[2], e[3], e[0], e[1]))[:50]
+    exp = [(i, e[2], e[3], e[4], e[5]) for i, e in enumerate(top, start=1)]
+    assert sorted(tuple(r) for r in vocabulary.top_edges(spark, root).collect()) == exp
+
+
+def test_source_counts_and_coverage_samples(spark, tables):
+    root, rows, tax = tables
+    voc = B.vocabulary(rows, tax)
+    labels = {"job": "Job-extracted", "hierarchy": "Hierarchy"}
+    exp = collections.Counter(labels.get(v[1], "Other") for v in voc.values())
+    assert {r.source: r["count"] for r in vocabulary.skill_source_counts(spark, root).collect()} == dict(exp)
+    classes = collections.defaultdict(list)
+    for k, v in voc.items():
+        cls = "both" if v[4] and v[5] else "job_only" if v[4] else "hierarchy_only"
+        classes[cls].append((v[0], k))
+    exp = {
+        (cls, rank, k, name)
+        for cls, members in classes.items()
+        for rank, (name, k) in enumerate(sorted(members)[:10], start=1)
+    }
+    assert {tuple(r) for r in vocabulary.coverage_samples(spark, root).collect()} == exp
+
+
+def test_children_and_parents_of(spark, tables):
+    from skilldemand.plans import search
+
+    root, rows, tax = tables
+    searches = pq.read_table(f"{root}/skill_searches.parquet").to_pylist()
+    named = _named_edges(rows, tax)
+    for kind, fn, side in [("children", search.children_of, 2), ("parents", search.parents_of, 3)]:
+        exp = collections.Counter(
+            (s["search_id"], e[0], e[1], e[2], e[3], e[4])
+            for s in searches
+            if s["kind"] == kind
+            for e in named
+            if B.like_match(s["term"], e[side])
+        )
+        got = collections.Counter(tuple(r) for r in fn(spark, root).collect())
+        assert got == exp, kind
