@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skilldemand.operators import frequency as Q
@@ -97,12 +97,11 @@ def frequent_skills(spark: SparkSession, root: str, cap: int = 100, shown: int =
     requests = a.inputs.searches().where((F.col("kind") == "frequent") & F.col("threshold").isNotNull())
     # The candidate list is bounded by ``cap`` rows, so it is broadcast.
     hits = requests.join(F.broadcast(top), F.col("total_frequency") >= F.col("threshold"))
-    return Q_rank_within(hits, shown)
+    return first_hits_per_request(hits, shown)
 
 
-def Q_rank_within(hits: DataFrame, shown: int) -> DataFrame:
-    from pyspark.sql import Window
-
+def first_hits_per_request(hits: DataFrame, shown: int) -> DataFrame:
+    """The ``shown`` best-ranked hits of each request; planned as a per-group top-k."""
     w = Window.partitionBy("search_id").orderBy("rank")
     return (
         hits.withColumn("_n", F.row_number().over(w))

@@ -156,3 +156,30 @@ def test_children_and_parents_of(spark, tables):
         )
         got = collections.Counter(tuple(r) for r in fn(spark, root).collect())
         assert got == exp, kind
+
+
+def _ranked_frequencies(rows, tax, by):
+    voc = B.vocabulary(rows, tax)
+    ment = B.mentions(rows)
+    freq = B.skill_frequencies(ment, B.edge_keys(tax))
+    named = [(k, voc[k][0] if k in voc else k, *counts) for k, counts in freq.items()]
+    col = 3 if by == "total" else 2
+    return [(i, *r) for i, r in enumerate(sorted(named, key=lambda r: (-r[col], r[1], r[0])), start=1)]
+
+
+def test_breakdown_ratio_and_frequent_skills(spark, tables):
+    root, rows, tax = tables
+    voc = B.vocabulary(rows, tax)
+    by_total = _ranked_frequencies(rows, tax, "total")
+    exp = [(*r, "Job-extracted" if voc[r[1]][1] == "job" else "Hierarchy") for r in by_total[:20]]
+    assert sorted(tuple(r) for r in demand.skill_breakdown(spark, root).collect()) == exp
+    by_direct = _ranked_frequencies(rows, tax, "direct")[:10]
+    exp = [(i, k, n, d, j, d / j if j else 0.0) for i, k, n, d, _, j in by_direct]
+    assert sorted(tuple(r) for r in demand.mention_ratio(spark, root).collect()) == exp
+    searches = pq.read_table(f"{root}/skill_searches.parquet").to_pylist()
+    exp = set()
+    for s in searches:
+        if s["kind"] == "frequent" and s["threshold"] is not None:
+            hits = [r for r in by_total[:100] if r[4] >= s["threshold"]][:20]
+            exp |= {(s["search_id"], *r) for r in hits}
+    assert {tuple(r) for r in demand.frequent_skills(spark, root).collect()} == exp
