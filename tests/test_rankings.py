@@ -183,3 +183,29 @@ def test_breakdown_ratio_and_frequent_skills(spark, tables):
             hits = [r for r in by_total[:100] if r[4] >= s["threshold"]][:20]
             exp |= {(s["search_id"], *r) for r in hits}
     assert {tuple(r) for r in demand.frequent_skills(spark, root).collect()} == exp
+
+
+def test_subtree_and_jobs_with_skill(spark, tables):
+    from skilldemand.plans import search
+
+    root, rows, tax = tables
+    searches = pq.read_table(f"{root}/skill_searches.parquet").to_pylist()
+    voc = B.vocabulary(rows, tax)
+    ment = B.mentions(rows)
+    freq = B.skill_frequencies(ment, B.edge_keys(tax))
+    exp = collections.Counter()
+    for s in searches:
+        key = B.strip(s["term"]).lower()
+        if s["kind"] != "subtree" or not key or key not in voc:
+            continue
+        for level, k in B.walks(B.edge_keys(tax), key):
+            exp[(s["search_id"], level, k, voc[k][0] if k in voc else k, *freq.get(k, (0, 0, 0)))] += 1
+    assert collections.Counter(tuple(r) for r in search.subtree(spark, root).collect()) == exp
+
+    exp = set()
+    for s in searches:
+        if s["kind"] != "jobs":
+            continue
+        jobs = sorted({j for j, k in ment if B.like_match(s["term"], k)})
+        exp |= {(s["search_id"], j, len(jobs)) for j in jobs[:10]}
+    assert {tuple(r) for r in search.jobs_with_skill(spark, root).collect()} == exp
