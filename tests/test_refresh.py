@@ -93,3 +93,21 @@ def test_coverage_and_relationships_reports(spark, odd_tables):
     exp = {("top", i, *e[:4]) for i, e in enumerate(ordered[:100], start=1)}
     exp |= {("all", i, *e[:4]) for i, e in enumerate(ordered, start=1)}
     assert {tuple(r) for r in reports.relationships_report(spark, root).collect()} == exp
+
+
+def test_hierarchy_report(spark, odd_tables):
+    import collections
+
+    from skilldemand.plans import reports
+
+    root, rows, tax = odd_tables
+    voc = B.vocabulary(rows, tax)
+    edges = B.edge_keys(tax)
+    freq = B.skill_frequencies(B.mentions(rows), edges)
+    roots = {p for p, _ in edges} - {c for _, c in edges}
+    exp = collections.Counter(
+        (r, level, k, voc[k][0] if k in voc else k, *freq.get(k, (0, 0, 0)))
+        for r in roots
+        for level, k in B.walks(edges, r)
+    )
+    assert collections.Counter(tuple(x) for x in reports.hierarchy_report(spark, root).collect()) == exp
