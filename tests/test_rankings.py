@@ -209,3 +209,84 @@ def test_subtree_and_jobs_with_skill(spark, tables):
         jobs = sorted({j for j, k in ment if B.like_match(s["term"], k)})
         exp |= {(s["search_id"], j, len(jobs)) for j in jobs[:10]}
     assert {tuple(r) for r in search.jobs_with_skill(spark, root).collect()} == exp
+
+
+def _ok_keys(rows):
+    keys = set()
+    for r in B.distinct_lines(rows):
+        status, _ = B.validate(r["doc"])
+        if status == "ok":
+            keys |= set(B.skill_keys(json.loads(r["doc"])))
+    return keys
+
+
+def test_skill_groups(spark, tables):
+    root, rows, _ = tables
+    keys = collections.defaultdict(set)
+    for j, k in B.mentions(rows):
+        keys[j].add(k)
+    levels = B.sfia_levels(rows)
+    thresholds = {"level_1": 20, "level_2": 40, "level_3": 60, "level_4": 80, "level_5": 100}
+    exp = {
+        j: (
+            "portfolio",
+            f"job_{j}_skillgroup",
+            f"Skill group for job {j} containing {len(ks)} skills",
+            sorted(ks),
+            levels[j],
+            thresholds,
+            "percentage",
+        )
+        for j, ks in keys.items()
+    }
+    got = {r.group_id: tuple(r)[1:] for r in postings.build_skill_groups(spark, root).collect()}
+    assert {j: (*v[:3], list(v[3]), dict(v[4]), dict(v[5]), v[6]) for j, v in got.items()} == exp
+
+
+def test_taxonomy_nodes_provenance_and_audit(spark, tables):
+    from skilldemand.plans import load
+
+    root, rows, tax = tables
+    keys = _ok_keys(rows)
+    edges = B.taxonomy_edges(tax)
+    nodes = {}
+    for e in edges:
+        for side, name in ((0, e["parent"]), (1, e["child"])):
+            nodes.setdefault(name.lower(), (name, side == 0))
+    exp = {(k, n, p, f"Skill from hierarchy: {n}") for k, (n, p) in nodes.items() if k not in keys}
+    assert {tuple(r) for r in vocabulary.upsert_taxonomy_skills(spark, root).collect()} == exp
+    exp = {(k, True, k in nodes) for k in keys}
+    assert {tuple(r) for r in vocabulary.tag_skill_provenance(spark, root).collect()} == exp
+
+    statuses = [B.validate(r["doc"])[0] for r in B.distinct_lines(rows)]
+    first = len(B.first_edges(tax))
+    exp = {
+        "postings_total": len(statuses),
+        "postings_succeeded": statuses.count("ok"),
+        "postings_failed": sum(s in ("no_id", "no_skills", "malformed") for s in statuses),
+        "competencies_written": len({c for c, _ in B.competency_links(rows)}),
+        "taxonomy_skills_created": sum(k not in keys for k in nodes),
+        "edges_added": first,
+        "edges_skipped": len(edges) - first,
+        "job_skills_tagged": len(keys),
+    }
+    assert {r.metric: r.value for r in load.load_audit(spark, root).collect()} == exp
+
+
+def test_top_edges_per_band(spark, tables):
+    root, rows, tax = tables
+    named = _named_edges(rows, tax)
+    top = sorted(named, key=lambda e: (-e[4], e[2], e[3], e[0], e[1]))[:50]
+
+    def band(w):
+        return "critical" if w >= 0.8 else "important" if w >= 0.7 else "moderate" if w >= 0.6 else "low"
+
+    per = collections.defaultdict(list)
+    for e in top:
+        per[band(e[4])].append(e)
+    exp = {
+        (b, i, e[2], e[3], e[4], len(es) - min(len(es), 10))
+        for b, es in per.items()
+        for i, e in enumerate(es[:10], start=1)
+    }
+    assert {tuple(r) for r in vocabulary.top_edges_per_band(spark, root).collect()} == exp
