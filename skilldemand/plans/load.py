@@ -47,7 +47,7 @@ def load_batch(
     did not parse; they are quarantined with a NULL ``pos`` and counted in
     the audit.
     """
-    if batch is not None and batch in wh.finished_batches():
+    if batch is not None and wh.is_finished(batch):
         return None
     spark = wh.spark
     lines = shredded.checkpoint(eager=True)
@@ -120,7 +120,7 @@ def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | No
     published as a new snapshot with its counts in the audit log; returns the
     counts, or None when ``batch`` was already applied.
     """
-    if batch is not None and batch in wh.finished_batches():
+    if batch is not None and wh.is_finished(batch):
         return None
     cur = wh.tables()
     fresh = T.new_edges(cur["edges"], taxonomy_edges)

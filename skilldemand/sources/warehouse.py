@@ -3,8 +3,9 @@
 Each commit writes the changed tables into a new folder and then appends one
 record to a commit log naming the folders of every table. Readers take the
 latest record, so a table is never overwritten while it is read and a load
-that stops half way leaves the previous snapshot intact. The log also lists
-the input batches already applied, so a restarted load can skip them.
+that stops half way leaves the previous snapshot intact. Each record also
+names the input batch it applied, so a restarted load can skip batches
+already applied.
 
 A table that only gains rows (jobs, mentions, counted job ids) can be
 appended: the commit writes just the new rows into its own folder and adds
@@ -47,7 +48,9 @@ TABLE_SCHEMAS = {
     "daily_demand": "day date, skill_key string, job_count bigint",
 }
 
-_COMMIT_SCHEMA = "snapshot bigint, committed_at string, batch string, batches array<string>, tables string"
+# One record per commit: the batch it applied (if any), the snapshot of the
+# last clear (batches recorded before it no longer count) and table folders.
+_COMMIT_SCHEMA = "snapshot bigint, committed_at string, batch string, since bigint, tables string"
 
 
 class Warehouse:
@@ -60,28 +63,49 @@ class Warehouse:
 
     # ------------------------------------------------------------ reading
 
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
     def head(self) -> dict:
         """The latest commit record (an empty one before the first commit)."""
         if self._head is None:
-            try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-                row = log.orderBy(F.col("snapshot").desc()).limit(1).collect()
-            except AnalysisException:
-                row = []
+            log = self._log()
+            row = log.orderBy(F.col("snapshot").desc()).limit(1).collect() if log is not None else []
             if row:
                 r = row[0]
                 tables = json.loads(r["tables"])
                 self._head = {
                     "snapshot": r["snapshot"],
-                    "batches": list(r["batches"] or []),
+                    "since": r["since"] or 0,
                     "tables": {k: [v] if isinstance(v, str) else list(v) for k, v in tables.items()},
                 }
             else:
-                self._head = {"snapshot": 0, "batches": [], "tables": {}}
+                self._head = {"snapshot": 0, "since": 0, "tables": {}}
         return self._head
 
+    def _applied(self) -> DataFrame | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log.where((F.col("snapshot") > F.lit(self.head()["since"])) & F.col("batch").isNotNull())
+
+    def is_finished(self, batch: str) -> bool:
+        """Whether ``batch`` was applied since the tables were last cleared.
+
+        A lookup in the commit log; records hold only their own batch, so the
+        log grows by one small record per commit however many batches a
+        stream applies.
+        """
+        applied = self._applied()
+        return applied is not None and applied.where(F.col("batch") == batch).limit(1).count() > 0
+
     def finished_batches(self) -> set[str]:
-        return set(self.head()["batches"])
+        """Every batch applied since the last clear (for inspection; one name per batch)."""
+        applied = self._applied()
+        return set() if applied is None else {r["batch"] for r in applied.select("batch").distinct().collect()}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; an empty table before it is first written."""
@@ -102,13 +126,15 @@ class Warehouse:
         quarantine: DataFrame | None = None,
         audit: DataFrame | None = None,
         appended: dict[str, DataFrame] | None = None,
+        reset: bool = False,
     ) -> int:
         """Write ``changed`` tables whole and ``appended`` rows as a new snapshot, and publish it.
 
         Tables in neither keep their current folders. The commit record is
         appended last; until then readers keep seeing the old snapshot. Folders
         of a commit that never published are unreferenced, so a rerun of the
-        same commit overwrites them.
+        same commit overwrites them. ``reset`` marks a clear: batches applied
+        before it no longer count as finished.
         """
         head = self.head()
         snap = head["snapshot"] + 1
@@ -126,18 +152,17 @@ class Warehouse:
             audit.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
                 f"{self.root}/audit/snap-{snap:06d}"
             )
-        batches = head["batches"] + ([batch] if batch is not None and batch not in head["batches"] else [])
         record = {
             "snapshot": snap,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "batch": batch,
-            "batches": batches,
+            "since": snap if reset else head["since"],
             "tables": json.dumps(paths, sort_keys=True),
         }
         self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.root}/_commits"
         )
-        self._head = {"snapshot": snap, "batches": batches, "tables": paths}
+        self._head = {"snapshot": snap, "since": record["since"], "tables": paths}
         return snap
 
     def compact(self, name: str) -> int:
@@ -147,7 +172,7 @@ class Warehouse:
     def clear(self) -> int:
         """Replace every table with an empty snapshot."""
         empty = {name: self.spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
-        return self.commit(empty)
+        return self.commit(empty, reset=True)
 
     def quarantine(self) -> DataFrame:
         """Rejected postings of every commit; each row carries its snapshot number."""

@@ -87,7 +87,7 @@ def stream_skill_frequencies(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
-        if name in wh.finished_batches():
+        if wh.is_finished(name):
             return
         winners = _new_jobs(wh, X.shred_postings(batch)).checkpoint(eager=True)
         mentions = T.mentions_of(winners)
@@ -106,7 +106,7 @@ def stream_daily_skill_demand(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
-        if name in wh.finished_batches():
+        if wh.is_finished(name):
             return
         winners = _new_jobs(wh, X.shred_postings(batch)).checkpoint(eager=True)
         day = F.to_date(F.try_to_timestamp(F.col("posted_at")))

@@ -143,6 +143,15 @@ def test_warehouse_append_compact_and_rerun(spark, tmp_root):
     assert len(reopened.head()["tables"]["counted_jobs"]) == 1
     assert sorted(r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()) == [1, 2, 3, 4]
     assert Warehouse(spark, wh.root).finished_batches() == {"a", "b", "c"}
+    assert Warehouse(spark, wh.root).is_finished("b")
+    # Clearing the tables forgets the applied batches, so a reload applies them again.
+    cleared = Warehouse(spark, wh.root)
+    cleared.clear()
+    assert not Warehouse(spark, wh.root).is_finished("b")
+    assert Warehouse(spark, wh.root).finished_batches() == set()
+    cleared.commit({}, batch="a", appended={"counted_jobs": ids([5])})
+    assert Warehouse(spark, wh.root).finished_batches() == {"a"}
+    assert [r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()] == [5]
 
 
 def test_two_batch_load_equals_one_load(spark, tables, tmp_root):
