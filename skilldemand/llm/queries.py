@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilldemand.llm import substring_dedup
+from skilldemand.llm import line_dedup, substring_dedup
 from skilldemand.sources.tables import InputTables
 
 
@@ -17,3 +17,10 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """What stays of each document once passages of an earlier one are cut: word counts and a digest."""
     kept = substring_dedup.remove_repeats(InputTables(spark, root).table("documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document once lines that many documents share are dropped: line counts and a digest."""
+    kept = line_dedup.drop_shared_lines(InputTables(spark, root).table("documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
