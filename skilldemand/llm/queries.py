@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilldemand.llm import line_dedup, substring_dedup
+from skilldemand.llm import line_dedup, near_dedup, substring_dedup
 from skilldemand.sources.tables import InputTables
 
 
@@ -24,3 +24,8 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     kept = line_dedup.drop_shared_lines(InputTables(spark, root).table("documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with the smallest document that it is a near copy of, directly or through others."""
+    return near_dedup.near_copies(InputTables(spark, root).table("documents"))
