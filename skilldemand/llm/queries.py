@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilldemand.llm import line_dedup, near_dedup, substring_dedup
+from skilldemand.llm import line_dedup, near_dedup, packing, substring_dedup
 from skilldemand.sources.tables import InputTables
 
 
@@ -29,3 +29,8 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Each document with the smallest document that it is a near copy of, directly or through others."""
     return near_dedup.near_copies(InputTables(spark, root).table("documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as tokens in sequences of at most 1024, one row per piece."""
+    return packing.pack(InputTables(spark, root).table("documents"))
