@@ -6,10 +6,10 @@ Each query takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilldemand.llm import line_dedup, near_dedup, packing, substring_dedup
+from skilldemand.llm import language_id, line_dedup, near_dedup, packing, quality_model, substring_dedup
 from skilldemand.sources.tables import InputTables
 
 
@@ -34,3 +34,24 @@ def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as tokens in sequences of at most 1024, one row per piece."""
     return packing.pack(InputTables(spark, root).table("documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of them; the others are held out."""
+    docs = InputTables(spark, root).table("documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _remainder(5) == 0)
+    model = language_id.learn(docs.where("NOT held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from three quarters of the labels; the others are held out."""
+    tables = InputTables(spark, root)
+    docs = tables.table("documents").select("doc_id", "text")
+    model = quality_model.learn(docs, tables.table("labels").where(_remainder(4) != 2))
+    scored = quality_model.score(docs.withColumn("held_out", _remainder(4) == 2), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")

@@ -35,8 +35,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = np.where(_IS_INK, mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER), np.uint64(0))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 14
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``rows`` rows and ``limit`` bytes of text, or one row."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -46,6 +48,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         while start < len(ends):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
 
