@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from skilldemand.llm.stages import widened
 from skilldemand.llm.texts import mix, slices, utf8
 
 UNKNOWN = "und"
@@ -125,5 +125,5 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             unsure = pa.array(score < AMBIGUOUS_BELOW)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(score), unsure], names=names)
 
-    schema = StructType([*docs.schema]).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    schema = widened(docs, {"lang_pred": "string", "score": "double", "ambiguous": "boolean"})
     return docs.mapInArrow(predicted, schema)

@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skilldemand.llm.stages import split_likely, stored
+from skilldemand.llm.stages import split_likely, stored, widened
 from skilldemand.llm.texts import Words, mix, runs, slices
 
 BUCKETS = 1 << 13
@@ -170,4 +169,4 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
             keep = pa.array((value >= KEEP_FROM).astype(np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value), keep], names=names)
 
-    return docs.mapInArrow(scored, StructType([*docs.schema]).add("score", "double").add("predicted", "integer"))
+    return docs.mapInArrow(scored, widened(docs, {"score": "double", "predicted": "integer"}))

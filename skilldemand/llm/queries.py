@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilldemand.llm import language_id, line_dedup, near_dedup, packing, quality_model, substring_dedup
+from skilldemand.llm import (
+    decontaminate,
+    html_text,
+    language_id,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    substring_dedup,
+)
 from skilldemand.sources.tables import InputTables
 
 
@@ -55,3 +65,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.learn(docs, tables.table("labels").where(_remainder(4) != 2))
     scored = quality_model.score(docs.withColumn("held_out", _remainder(4) == 2), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts behind the quality rules for each document, and whether the rules keep it."""
+    judged = quality_rules.judge(InputTables(spark, root).table("documents").select("doc_id", "text"))
+    return judged.select("doc_id", "quality.*")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each web page."""
+    found = html_text.extract(InputTables(spark, root).table("pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    tables = InputTables(spark, root)
+    return decontaminate.leaks(tables.table("documents"), tables.table("benchmark"))

@@ -47,6 +47,14 @@ def split_likely(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> tuple
     return met.where(marked).select(docs.columns), met.where(~marked).select(docs.columns)
 
 
+def widened(df: DataFrame, added: dict[str, str]) -> StructType:
+    """The schema of ``df`` with further columns (name to type) behind its own."""
+    schema = StructType([StructField(f.name, f.dataType, True) for f in df.schema])
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    return schema
+
+
 def rewrite(
     docs: DataFrame,
     notes: DataFrame,
@@ -67,9 +75,7 @@ def rewrite(
     few, rest = split_likely(docs, notes)
     joined = few.join(notes.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, note)
     both = joined.unionByName(rest.withColumn(note, F.lit(None).cast(notes.schema[note].dataType)))
-    schema = StructType([StructField(f.name, f.dataType, True) for f in docs.schema])
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
+    schema = widened(docs, added)
 
     def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
