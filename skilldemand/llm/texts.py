@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = 0xD6E8FEB86659FD93
