@@ -15,6 +15,7 @@ of the frequency table, whose size is bounded by the skill vocabulary.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,9 +155,12 @@ def stream_validation_counts(
 
 
 def _list_batches(spark: SparkSession, out: str) -> list:
+    """The batches published under ``out``; none if nothing has been published there yet."""
     try:
         df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out).select("path")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     names = df.select(F.regexp_extract("path", r"/(batch-\d+)/", 1).alias("name")).distinct().collect()
     return [r for r in names if r["name"]]
@@ -165,35 +169,36 @@ def _list_batches(spark: SparkSession, out: str) -> list:
 # ------------------------------------------------------------------ jobs over the input folder
 
 
-# The input folder holds several tables; the stream picks the postings file.
-POSTINGS_FILE = "postings.parquet"
+# A file source takes a single file only through a pattern; this one matches
+# the postings table alone, stored as one file or as a folder of part files.
+POSTINGS_PATTERN = "postings.parque[t]"
 
 
 def _setup(spark: SparkSession, root: str, purpose: str) -> tuple[InputTables, str, Warehouse, str]:
     inputs = InputTables(spark, root)
     base = scratch_dir(spark, purpose)
-    return inputs, root.rstrip("/"), Warehouse(spark, f"{base}/tables"), f"{base}/stream"
+    return inputs, f"{inputs.root}/{POSTINGS_PATTERN}", Warehouse(spark, f"{base}/tables"), f"{base}/stream"
 
 
 def stream_postings_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the posting lines as a stream into stored tables; returns the skill vocabulary."""
     inputs, source, wh, ckpt = _setup(spark, root, "stream-load")
-    return stream_postings_load(spark, source, inputs.taxonomy(), wh, ckpt, POSTINGS_FILE)
+    return stream_postings_load(spark, source, inputs.taxonomy(), wh, ckpt)
 
 
 def stream_skill_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
     """Keep skill frequencies current while the posting lines stream in."""
     inputs, source, wh, ckpt = _setup(spark, root, "stream-freq")
-    return stream_skill_frequencies(spark, source, inputs.taxonomy(), wh, ckpt, POSTINGS_FILE)
+    return stream_skill_frequencies(spark, source, inputs.taxonomy(), wh, ckpt)
 
 
 def stream_daily_skill_demand_job(spark: SparkSession, root: str) -> DataFrame:
     """Jobs per posting day and skill as the posting lines stream in."""
     _, source, wh, ckpt = _setup(spark, root, "stream-daily")
-    return stream_daily_skill_demand(spark, source, wh, ckpt, POSTINGS_FILE)
+    return stream_daily_skill_demand(spark, source, wh, ckpt)
 
 
 def stream_validation_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Posting lines per landing file and validation status as they stream in."""
     _, source, wh, ckpt = _setup(spark, root, "stream-status")
-    return stream_validation_counts(spark, source, f"{wh.root}/validation_counts", ckpt, POSTINGS_FILE)
+    return stream_validation_counts(spark, source, f"{wh.root}/validation_counts", ckpt)
