@@ -13,8 +13,20 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; NULL for anything that is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text; NULL for anything that is not exactly one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows it. The
+    text is therefore parsed as the first item of a list whose second item is
+    the text's length: trailing characters either break the list or change it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+
+    def only(items: Column) -> Column:
+        whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "int") == F.length(text))
+        return F.when(whole, F.get(items, 0))
+
+    return F.get(F.transform(F.array(items), only), 0)
 
 
 def vtype(value: Column) -> Column:

@@ -119,7 +119,7 @@ def shred_values(df: DataFrame, value: str = "v", is_obj: str = "is_obj") -> Dat
 
     idt = F.col("_idt")
     id_str = F.when(idt == "STRING", F.try_variant_get(id_v, "$", "string"))
-    digits = id_str.rlike("^[0-9]+$")
+    digits = id_str.rlike(r"^[0-9]+\z")
     id_num = F.try_variant_get(id_v, "$", "double")
     no_id = (
         id_v.isNull()
