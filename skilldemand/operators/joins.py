@@ -35,12 +35,12 @@ def join_dimension(
 
     Small dimensions are broadcast, so a hot key never meets a shuffle. A
     dimension beyond the bound is joined with the fact keys salted: each fact
-    row takes one of ``salt_buckets`` salts at random and the dimension is
-    replicated once per salt, which spreads a hot key over that many tasks.
+    row takes one of ``salt_buckets`` salts, by a hash of the whole row so that a
+    repeated task salts alike, and the dimension is replicated once per salt, which spreads a hot key over that many tasks.
     """
     small, is_broadcast = bounded_broadcast(dim, max_rows)
     if is_broadcast:
         return facts.join(small, on, how)
-    salted_facts = facts.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)).cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_facts.join(salted_dim, on + ["_salt"], how).drop("_salt")

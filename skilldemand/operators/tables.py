@@ -21,6 +21,7 @@ from skilldemand.operators.extract import (
     only_when,
     posting_order,
 )
+from skilldemand.operators.joins import join_dimension
 from skilldemand.sources.taxonomy import first_edges
 
 SKILLS_SCHEMA = (
@@ -241,15 +242,15 @@ def link_weight(n: F.Column) -> F.Column:
 
 def competency_weights(links: DataFrame) -> DataFrame:
     """``competency, group_id, weight`` with weight ``round(1/n, 3)`` over n groups."""
-    counts = links.groupBy("competency").agg(F.count(F.lit(1)).alias("n"))
-    return links.join(counts, "competency").select("competency", "group_id", link_weight(F.col("n")).alias("weight"))
+    counts = links.groupBy("competency").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return join_dimension(links, counts, ["competency"]).select("competency", "group_id", link_weight(F.col("n")).alias("weight"))
 
 
 def upsert_competencies(existing: DataFrame, batch: DataFrame, mode: str = "union") -> DataFrame:
     """Merge competency links. ``union`` keeps earlier groups; ``replace`` lets a
     competency named in the batch keep only the batch's groups."""
     if mode == "replace":
-        existing = existing.join(batch.select("competency").distinct(), "competency", "left_anti")
+        existing = join_dimension(existing, batch.select("competency").distinct(), ["competency"], "left_anti")
     elif mode != "union":
         raise ValueError(f"unknown mode {mode!r}")
     return existing.unionByName(batch).distinct()

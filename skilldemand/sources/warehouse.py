@@ -66,7 +66,9 @@ class Warehouse:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def head(self) -> dict:
