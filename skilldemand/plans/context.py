@@ -23,13 +23,29 @@ from skilldemand.sources.tables import InputTables
 
 
 def fresh_skills(shredded: DataFrame, edges: DataFrame) -> DataFrame:
-    """The skill table a load into empty tables produces: job skills first, then
-    taxonomy nodes no job skill matches, each tagged with its provenance."""
-    spark = shredded.sparkSession
-    batch = T.job_skills(shredded)
-    with_jobs = T.upsert_skills(spark.createDataFrame([], T.SKILLS_SCHEMA), batch)
-    with_nodes = with_jobs.unionByName(T.upsert_taxonomy_skills(with_jobs, edges))
-    return T.tag_skill_provenance(with_nodes, batch, TX.node_keys(edges))
+    """The skill table a load into empty tables produces, one row per key that a
+    posting or the taxonomy names; a key named by both is a job skill.
+
+    The postings are aggregated once and joined once with the taxonomy's nodes.
+    The result is no larger than the vocabulary and is kept, since most jobs
+    join it more than once.
+    """
+    nodes = T.taxonomy_nodes(edges).select("skill_key", F.col("name").alias("node_name"), F.col("is_parent_skill").alias("parent"))
+    both = T.job_skills(shredded).join(nodes, "skill_key", "full")
+    from_job = F.col("first_job_id").isNotNull()
+    skills = both.select(
+        "skill_key",
+        F.when(from_job, F.col("skill_key")).otherwise(F.col("node_name")).alias("name"),
+        F.when(from_job, F.concat(F.lit("Skill extracted from job "), F.col("first_job_id").cast("string")))
+        .otherwise(F.concat(F.lit("Skill from hierarchy: "), F.col("node_name")))
+        .alias("description"),
+        F.when(from_job, "job").otherwise("hierarchy").alias("origin"),
+        "first_job_id",
+        (~from_job & F.col("parent")).alias("is_parent_skill"),
+        from_job.alias("in_job_data"),
+        F.col("node_name").isNotNull().alias("found_in_hierarchy"),
+    )
+    return skills.checkpoint(eager=True)
 
 
 CORE_COLUMNS = ["file", "pos", "received_at", "job_id", "status", "skill_keys", "posted_at", "doc_hash"]
