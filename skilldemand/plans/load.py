@@ -223,9 +223,20 @@ def _full_load(spark: SparkSession, root: str, wh: Warehouse) -> Warehouse:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Fresh tables, a whole load and a frequency refresh; returns the frequency summary."""
+    """Fresh tables, a whole load and a frequency refresh; returns the frequency summary.
+
+    The ten skills with the largest totals are written to ``reports/top_skills``
+    beside the tables.
+    """
     wh = _full_load(spark, root, new_warehouse(spark, "refresh"))
-    return Q.frequency_summary(wh.read("frequencies"))
+    frequencies = wh.read("frequencies")
+    top_skills_of(frequencies).write.json(f"{wh.root}/reports/top_skills")
+    return Q.frequency_summary(frequencies)
+
+
+def top_skills_of(frequencies: DataFrame, count: int = 10) -> DataFrame:
+    """The skills with the largest totals, ranked."""
+    return Q.ranked(frequencies, [F.col("total_frequency").desc(), "name", "skill_key"], count)
 
 
 def refresh_frequencies(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -21,12 +21,23 @@ from skilldemand.plans.vocabulary import coverage, named_edges_of
 from skilldemand.sources.warehouse import Warehouse
 
 
+_DEMAND = "skill_key string, name string, direct_frequency bigint, total_frequency bigint, job_count bigint"
+FREQUENCY_SCHEMA = f"section string, rank int, {_DEMAND}, source string"
+HIERARCHY_SCHEMA = f"root string, level int, {_DEMAND}"
+RELATIONSHIPS_SCHEMA = "section string, rank int, parent_skill string, child_skill string, weight double, source string"
+
+
 def _write(df: DataFrame, path: str, generated_at: dt.datetime) -> None:
     df.withColumn("generated_at", F.lit(generated_at).cast("timestamp")).write.option(
         "ignoreNullFields", "false"
     ).json(path)
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a written report; the schema also holds for a report without rows."""
+    return spark.read.schema(schema).json(path)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -59,35 +70,32 @@ def frequency_report(spark: SparkSession, root: str) -> DataFrame:
     rows = frequency_report_of(wh)
     _write(rows, f"{wh.root}/reports/frequency/sections", at)
     _write(Q.frequency_summary(wh.read("frequencies")), f"{wh.root}/reports/frequency/summary", at)
-    return wh.spark.read.json(f"{wh.root}/reports/frequency/sections").select(
-        "section",
-        F.col("rank").cast("int"),
-        "skill_key",
-        "name",
-        *[F.col(c).cast("bigint") for c in ["direct_frequency", "total_frequency", "job_count"]],
-        "source",
-    )
+    return _read(spark, f"{wh.root}/reports/frequency/sections", FREQUENCY_SCHEMA)
 
 
-def hierarchy_report(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
-    """Write demand for every taxonomy root down to three levels, one row per walk."""
+def hierarchy_report(
+    spark: SparkSession, root: str, max_depth: int = 3, roots_wanted: list[str] | None = None
+) -> DataFrame:
+    """Write demand for taxonomy roots down to three levels, one row per walk.
+
+    All skills without a parent are reported, or the skills in ``roots_wanted``,
+    by name in any case; names that the taxonomy lacks are left out.
+    """
     wh = _full_load(spark, root, new_warehouse(spark, "tree-report"))
     keys = wh.read("edges").select("parent_key", "child_key")
     roots = keys.select(F.col("parent_key").alias("skill_key")).distinct().join(
         keys.select(F.col("child_key").alias("skill_key")), "skill_key", "left_anti"
     )
+    if roots_wanted is not None:
+        wanted = spark.createDataFrame([(name,) for name in roots_wanted], "name string").select(F.lower(F.trim("name")).alias("skill_key"))
+        nodes = keys.select(F.explode(F.array("parent_key", "child_key")).alias("skill_key"))
+        roots = wanted.distinct().join(nodes, "skill_key", "left_semi")
     rows = subtree_rows(
         keys, wh.read("skills"), roots.select(F.col("skill_key").alias("root_id"), "skill_key"), wh.read("frequencies"), max_depth
     )
     out = rows.select(F.col("root_id").alias("root"), "level", "skill_key", "name", "direct_frequency", "total_frequency", "job_count")
     _write(out, f"{wh.root}/reports/hierarchy", _now())
-    return spark.read.json(f"{wh.root}/reports/hierarchy").select(
-        "root",
-        F.col("level").cast("int"),
-        "skill_key",
-        "name",
-        *[F.col(c).cast("bigint") for c in ["direct_frequency", "total_frequency", "job_count"]],
-    )
+    return _read(spark, f"{wh.root}/reports/hierarchy", HIERARCHY_SCHEMA)
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
@@ -97,11 +105,10 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     sizes = c.groupBy("coverage").agg(F.count(F.lit(1)).alias("class_size"))
     rows = c.join(sizes, "coverage").select("skill_key", "name", "coverage", "class_size")
     at = _now()
-    _write(rows.sortWithinPartitions("coverage", "name"), f"{wh.root}/reports/coverage/skills", at)
+    _write(rows.orderBy("coverage", "name", "skill_key"), f"{wh.root}/reports/coverage/skills", at)
     _write(c.agg(F.count(F.lit(1)).alias("total_skills")), f"{wh.root}/reports/coverage/total", at)
-    return spark.read.json(f"{wh.root}/reports/coverage/skills").select(
-        "skill_key", "name", "coverage", F.col("class_size").cast("bigint")
-    )
+    written = _read(spark, f"{wh.root}/reports/coverage/skills", "skill_key string, name string, coverage string, class_size bigint")
+    return written.orderBy("coverage", "name", "skill_key")
 
 
 def relationships_report(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
@@ -115,6 +122,4 @@ def relationships_report(spark: SparkSession, root: str, top: int = 100) -> Data
         Q.ranked(named, order, None).select(F.lit("all").alias("section"), *cols)
     )
     _write(rows, f"{wh.root}/reports/relationships", _now())
-    return spark.read.json(f"{wh.root}/reports/relationships").select(
-        "section", F.col("rank").cast("int"), "parent_skill", "child_skill", F.col("weight").cast("double"), "source"
-    )
+    return _read(spark, f"{wh.root}/reports/relationships", RELATIONSHIPS_SCHEMA)
