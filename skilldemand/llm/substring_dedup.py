@@ -89,11 +89,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.max("doc_id").alias("last_doc"),
         (F.min("path") != F.max("path")).alias("branches"),
     )
-    anchors = anchors.where("first_doc < last_doc").drop("last_doc")
+    # Written first, so that Spark can split the other side of the join where an anchor is very common.
+    anchors = stored(anchors.where("first_doc < last_doc").drop("last_doc"), "anchors")
     shared = stored(rows.join(anchors, "anchor"), "shared-paths")
 
     branching = shared.where("branches").drop("first_doc", "branches")
-    origins = branching.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_doc"))
+    origins = stored(branching.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_doc")), "path-origins")
     branching = branching.join(origins, ["anchor", "path"])
     decided = shared.where("NOT branches").select("doc_id", "start", "count", "first_doc")
     decided = decided.unionByName(branching.select("doc_id", "start", "count", "first_doc"))
@@ -118,7 +119,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     needed = needed.join(unsure.hint("shuffle_hash"), "doc_id")
     windows = stored(needed.mapInArrow(verified, "doc_id long, start int, words long"), "windows")
     common = windows.groupBy("words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    common = common.where("first_doc < last_doc").drop("last_doc")
+    common = stored(common.where("first_doc < last_doc").drop("last_doc"), "shared-windows")
     found = windows.join(common, "words").select("doc_id", "start", F.lit(1).alias("count"), "first_doc")
     return decided.unionByName(found).where("first_doc < doc_id").drop("first_doc")
 
