@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Batches of long texts are copied several times in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 # Settings that help at scale; applied by build_session, never forced on a
