@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilldemand.operators.joins import join_dimension
+from skilldemand.session import staged
+
 
 def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """``key, approx`` estimating the distinct ``value`` count per ``key``.
@@ -12,12 +15,13 @@ def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01, exac
     A HyperLogLog++ sketch per key (relative standard deviation ``rsd``)
     gives the estimate without shuffling the (key, value) pairs. Keys whose
     estimate falls below ``exact_below`` are recounted exactly; at that size
-    the exact count is cheap, and small counts come out exact.
+    the exact count is cheap, and small counts come out exact. ``df`` is
+    read twice and may repeat its pairs.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx"))
+    est = staged(df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx")), "estimates")
     small = est.where(F.col("approx") < exact_below).select(key)
     exact = (
-        df.join(F.broadcast(small), key, "left_semi")
+        join_dimension(df, small, [key], "left_semi")
         .select(key, value)
         .distinct()
         .groupBy(key)

@@ -94,6 +94,23 @@ def ancestor_paths(
     return _materialise(paths.groupBy("skill_key", "ancestor_key").agg(F.count(F.lit(1)).alias("n_paths")))
 
 
+def reached_from(keys: DataFrame, starts: DataFrame) -> DataFrame:
+    """``start, skill_key`` for each start and every node below it, itself included.
+
+    ``keys`` holds ``parent_key, child_key`` edges and ``starts`` a ``skill_key``.
+    Each round steps down one edge from the nodes met last; a node already met
+    from a start is not followed again, so cycles end and path counts don't matter.
+    """
+    edges, _ = bounded_broadcast(_materialise(keys.select("parent_key", "child_key").distinct()))
+    last = _materialise(starts.select(F.col("skill_key").alias("start"), "skill_key").distinct())
+    met = last
+    while not last.isEmpty():
+        below = last.join(edges, F.col("skill_key") == F.col("parent_key")).select("start", F.col("child_key").alias("skill_key"))
+        last = _materialise(below.distinct().join(met, ["start", "skill_key"], "left_anti"))
+        met = met.union(last)
+    return _materialise(met)
+
+
 def descendant_pairs(paths: DataFrame, include_self: bool = False) -> DataFrame:
     """``skill_key, ancestor_key`` pairs from ancestor paths, optionally with each seed itself."""
     pairs = paths.select("skill_key", "ancestor_key")

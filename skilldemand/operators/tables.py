@@ -24,9 +24,10 @@ from skilldemand.operators.extract import (
 from skilldemand.operators.joins import join_dimension
 from skilldemand.sources.taxonomy import first_edges
 
+ORDER_TYPE = "struct<received_at:timestamp,file:string,pos:bigint>"
 SKILLS_SCHEMA = (
     "skill_key string, name string, description string, origin string, first_job_id bigint, "
-    "is_parent_skill boolean, in_job_data boolean, found_in_hierarchy boolean"
+    f"is_parent_skill boolean, in_job_data boolean, found_in_hierarchy boolean, first_seen {ORDER_TYPE}"
 )
 JOBS_SCHEMA = (
     "job_id bigint, group_id bigint, file string, pos bigint, received_at timestamp, posted_at string, "
@@ -55,45 +56,48 @@ LEVEL_THRESHOLDS = {"level_1": 20, "level_2": 40, "level_3": 60, "level_4": 80,
 
 def job_skills(shredded: DataFrame) -> DataFrame:
     """Skill keys of ok postings (repeated ids included), each credited to the
-    first ok posting naming it: ``skill_key, first_job_id, first_seen``."""
+    first ok posting naming it: ``skill_key, first_job_id, first_seen`` (that posting's order)."""
     return (
         shredded.select(
             F.explode(only_when(is_ok(), F.col("skill_keys"))).alias("skill_key"),
-            F.struct(posting_order(), F.col("job_id")).alias("o"),
+            F.struct(posting_order().alias("seen"), F.col("job_id")).alias("o"),
         )
         .groupBy("skill_key")
         .agg(F.min("o").alias("o"))
-        .select("skill_key", F.col("o.job_id").alias("first_job_id"))
+        .select("skill_key", F.col("o.job_id").alias("first_job_id"), F.col("o.seen").alias("first_seen"))
     )
 
 
-def new_job_skill_rows(batch_skills: DataFrame) -> DataFrame:
-    """Skill-table rows for job-extracted keys."""
-    return batch_skills.select(
+def upsert_skills(existing: DataFrame, batch_skills: DataFrame) -> DataFrame:
+    """Merge the batch's job skills; the earliest posting naming a skill is credited, whichever batch holds it.
+
+    A key stored only from the taxonomy becomes a job skill when postings
+    name it, as it would have been had those postings been loaded first; so
+    loading in several batches, in any order, gives the same table as one load.
+    """
+    stored = existing.where(F.col("origin") == "job").select(
+        "skill_key", "first_seen", "first_job_id", "found_in_hierarchy"
+    )
+    batch = batch_skills.select("skill_key", "first_seen", "first_job_id", F.lit(False).alias("found_in_hierarchy"))
+    named = stored.unionByName(batch).groupBy("skill_key").agg(
+        F.min(F.struct("first_seen", "first_job_id")).alias("o"), F.bool_or("found_in_hierarchy").alias("known")
+    )
+    job_id = F.col("o.first_job_id")
+    jobs = named.select(
         "skill_key",
         F.col("skill_key").alias("name"),
-        F.concat(F.lit("Skill extracted from job "), F.col("first_job_id").cast("string")).alias("description"),
+        F.concat(F.lit("Skill extracted from job "), job_id.cast("string")).alias("description"),
         F.lit("job").alias("origin"),
-        "first_job_id",
+        job_id.alias("first_job_id"),
         F.lit(False).alias("is_parent_skill"),
         F.lit(True).alias("in_job_data"),
-        F.lit(False).alias("found_in_hierarchy"),
+        F.col("known").alias("found_in_hierarchy"),
+        F.col("o.first_seen").alias("first_seen"),
     )
-
-
-def upsert_skills(existing: DataFrame, batch_skills: DataFrame) -> DataFrame:
-    """Add unseen job skills; a job skill already present keeps its row.
-
-    A key stored only from the taxonomy becomes a job skill when postings
-    name it, as it would have been had those postings been loaded first; so
-    loading in several ordered batches gives the same table as one load.
-    """
-    kept_jobs = existing.where(F.col("origin") == "job")
-    fresh = new_job_skill_rows(batch_skills.join(kept_jobs.select("skill_key"), "skill_key", "left_anti"))
     others = existing.where(F.coalesce(F.col("origin"), F.lit("")) != "job").join(
-        fresh.select("skill_key"), "skill_key", "left_anti"
+        batch.select("skill_key"), "skill_key", "left_anti"
     )
-    return kept_jobs.unionByName(others).unionByName(fresh)
+    return jobs.unionByName(others)
 
 
 def taxonomy_nodes(edges: DataFrame) -> DataFrame:
@@ -125,6 +129,7 @@ def upsert_taxonomy_skills(existing: DataFrame, edges: DataFrame) -> DataFrame:
         "is_parent_skill",
         F.lit(False).alias("in_job_data"),
         F.lit(True).alias("found_in_hierarchy"),
+        F.lit(None).cast(ORDER_TYPE).alias("first_seen"),
     )
 
 
@@ -175,6 +180,20 @@ def job_rows(winners: DataFrame) -> DataFrame:
     )
 
 
+def earlier_postings(winners: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The batch's counting postings that come before the stored ones of their jobs, or are their jobs' first.
+
+    ``is_stored`` tells whether the job has a stored row, which the posting then replaces.
+    """
+    stored = jobs.select("job_id", posting_order().alias("stored"))
+    return (
+        winners.join(stored, "job_id", "left")
+        .where(F.col("stored").isNull() | (posting_order() < F.col("stored")))
+        .withColumn("is_stored", F.col("stored").isNotNull())
+        .drop("stored")
+    )
+
+
 def upsert_jobs(existing: DataFrame, batch_jobs: DataFrame) -> DataFrame:
     """New job ids are inserted; a known id keeps its row (first valid posting wins)."""
     return existing.unionByName(batch_jobs.join(existing.select("job_id"), "job_id", "left_anti"))
@@ -206,16 +225,17 @@ def mentions_of(winners: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- competencies
 
 
+def stated_links(shredded: DataFrame) -> DataFrame:
+    """``competency, group_id`` as often as ok postings state it."""
+    return shredded.select(
+        F.col("job_id").alias("group_id"),
+        F.explode(only_when(is_ok(), named_competencies(F.col("competency_names")))).alias("c"),
+    ).select(F.col("c.name").alias("competency"), "group_id")
+
+
 def competency_links(shredded: DataFrame) -> DataFrame:
     """Distinct ``competency, group_id`` links over every ok posting (repeated ids included)."""
-    return (
-        shredded.select(
-            F.col("job_id").alias("group_id"),
-            F.explode(only_when(is_ok(), named_competencies(F.col("competency_names")))).alias("c"),
-        )
-        .select(F.col("c.name").alias("competency"), "group_id")
-        .distinct()
-    )
+    return stated_links(shredded).distinct()
 
 
 def competency_groups(links: DataFrame) -> DataFrame:

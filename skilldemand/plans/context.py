@@ -44,6 +44,7 @@ def fresh_skills(shredded: DataFrame, edges: DataFrame) -> DataFrame:
         (~from_job & F.col("parent")).alias("is_parent_skill"),
         from_job.alias("in_job_data"),
         F.col("node_name").isNotNull().alias("found_in_hierarchy"),
+        "first_seen",
     )
     return skills.checkpoint(eager=True)
 

@@ -12,6 +12,7 @@ from skilldemand.operators.approx import approx_distinct
 from skilldemand.operators.joins import join_dimension
 from skilldemand.plans.context import Analysis
 from skilldemand.plans.vocabulary import coverage
+from skilldemand.session import staged
 
 
 def _posting_month(col: str = "posted_at") -> F.Column:
@@ -41,6 +42,62 @@ def monthly_skill_demand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def taxonomy_gaps_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs naming each skill the taxonomy lacks, per posting month, and the change from the month before.
+
+    The change is null in the earliest month of all, which has none before it.
+    """
+    a = Analysis(spark, root)
+    gaps = coverage(a.skills).where(F.col("coverage") == "job_only").select("skill_key")
+    mentions = X.first_ok_postings(a.core, "skill_keys", "posted_at").select(
+        _posting_month().alias("month"), F.explode("skill_keys").alias("skill_key")
+    )
+    counts = mentions.where(F.col("month").isNotNull()).groupBy("month", "skill_key").agg(F.count(F.lit(1)).alias("job_count"))
+    counts = staged(counts.join(gaps, "skill_key", "left_semi"), "gap-months")
+    earliest = counts.agg(F.min("month")).first()[0]
+    by_skill = Window.partitionBy("skill_key").orderBy("month")
+    follows = F.lag("month").over(by_skill) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("job_count").over(by_skill)).otherwise(0)
+    return counts.select(
+        "month",
+        "skill_key",
+        "job_count",
+        F.when(F.col("month") > F.lit(earliest).cast("date"), F.col("job_count") - before).alias("change"),
+    )
+
+
+def job_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The top-level taxonomy fields each job's skills belong to, with the number of its skills in each."""
+    a = Analysis(spark, root)
+    keys = a.keys
+    tops = keys.select(F.col("parent_key").alias("skill_key")).join(
+        keys.select(F.col("child_key").alias("skill_key")), "skill_key", "left_anti"
+    )
+    members = G.reached_from(keys, tops).withColumnRenamed("start", "field")
+    return join_dimension(a.mentions, members, ["skill_key"]).groupBy("job_id", "field").agg(F.count(F.lit(1)).alias("skills"))
+
+
+def skill_level_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs asking for each skill at each proficiency level from 1 to 7.
+
+    A job's levels are those of the named competencies that list the skill in
+    its counting posting; repeats within the job are removed before any shuffle.
+    """
+    winners = X.first_ok_postings(Analysis(spark, root).shredded, "competencies")
+    levelled = F.filter(X.named_competencies(F.col("competencies")), lambda c: c["sfia_level"].rlike(r"^[1-7]\z"))
+    asked = F.flatten(
+        F.transform(
+            levelled,
+            lambda c: F.transform(c["skill_keys"], lambda k: F.struct(k.alias("skill_key"), c["sfia_level"].cast("int").alias("level"))),
+        )
+    )
+    return (
+        winners.select(F.explode(F.array_distinct(asked)).alias("s"))
+        .groupBy("s.skill_key", "s.level")
+        .agg(F.count(F.lit(1)).alias("jobs"))
+    )
+
+
 def skill_pairs(skill_keys: F.Column) -> F.Column:
     """Every unordered pair of a job's distinct skills, smaller key first."""
     s = F.array_sort(F.array_distinct(skill_keys))
@@ -77,13 +134,14 @@ def skill_cooccurrence(spark: SparkSession, root: str, min_jobs: int = 2) -> Dat
 def approx_rollup_job_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct jobs demanding each skill or any of its descendants."""
     a = Analysis(spark, root)
-    keys = a.mentions.select("skill_key").distinct()
+    mentions = staged(a.mentions, "mentions")
+    keys = mentions.select("skill_key").distinct()
     pairs = (
         G.descendant_pairs(a.paths, include_self=True)
         .union(keys.select("skill_key", F.col("skill_key").alias("ancestor_key")))
         .distinct()
     )
-    reached = join_dimension(a.mentions, pairs, ["skill_key"]).select("ancestor_key", "job_id")
+    reached = join_dimension(mentions, pairs, ["skill_key"]).select("ancestor_key", "job_id")
     return approx_distinct(reached, "ancestor_key", "job_id").select(
         F.col("ancestor_key").alias("skill_key"), F.col("approx").alias("approx_job_count")
     )
@@ -91,7 +149,7 @@ def approx_rollup_job_count(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_competency_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct jobs per competency name."""
-    links = Analysis(spark, root).links
+    links = staged(T.stated_links(Analysis(spark, root).shredded), "links")
     return approx_distinct(links, "competency", "group_id").select("competency", F.col("approx").alias("approx_jobs"))
 
 
@@ -219,31 +277,42 @@ def sfia_level_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> Da
 # ------------------------------------------------------------------ parent suggestions
 
 
-def skill_parent_suggestion(spark: SparkSession, root: str, per_skill: int = 3) -> DataFrame:
+def skill_parent_suggestion(spark: SparkSession, root: str, per_skill: int = 3, min_support: int = 2) -> DataFrame:
     """Suggest taxonomy parents for demanded skills the taxonomy lacks.
 
     A gap skill g gains support for parent p from every job that names g
     together with a skill s whose taxonomy parent is p: skills that appear
     alongside p's children probably belong under p. Support counts distinct
-    jobs; confidence divides it by g's jobs. The best few parents are kept.
+    jobs; confidence divides it by g's jobs. Popular parents meet every skill
+    often, so parents are ranked by how far support exceeds what chance would
+    give, in standard deviations (``strength``). The best few are kept, of
+    those with at least ``min_support`` jobs.
     """
     a = Analysis(spark, root)
     gaps = coverage(a.skills).where(F.col("coverage") == "job_only").select(F.col("skill_key").alias("gap"))
     known_parent = a.keys.select(F.col("child_key").alias("skill_key"), F.col("parent_key").alias("parent"))
-    mentions = a.mentions
-    gap_mentions = mentions.join(gaps, mentions["skill_key"] == gaps["gap"], "left_semi").select(
+    mentions = staged(a.mentions, "mentions")
+    all_jobs = mentions.select("job_id").distinct().count()
+    gap_mentions = join_dimension(mentions, gaps.withColumnRenamed("gap", "skill_key"), ["skill_key"], "left_semi").select(
         "job_id", F.col("skill_key").alias("gap")
     )
-    parent_mentions = join_dimension(mentions, known_parent, ["skill_key"]).select("job_id", "parent").distinct()
+    parent_mentions = staged(
+        join_dimension(mentions, known_parent, ["skill_key"]).select("job_id", "parent").distinct(), "parent-mentions"
+    )
     support = (
         gap_mentions.join(parent_mentions, "job_id")
         .groupBy("gap", "parent")
         .agg(F.count(F.lit(1)).alias("support_jobs"))
+        .where(F.col("support_jobs") >= min_support)
     )
+    parent_jobs = parent_mentions.groupBy("parent").agg(F.count(F.lit(1)).alias("parent_jobs"))
+    by_chance = F.col("gap_jobs") * F.col("parent_jobs") / F.lit(all_jobs)
     gap_jobs = gap_mentions.groupBy("gap").agg(F.count(F.lit(1)).alias("gap_jobs"))
-    w = Window.partitionBy("gap").orderBy(F.col("support_jobs").desc(), "parent")
+    w = Window.partitionBy("gap").orderBy(F.col("strength").desc(), "parent")
     return (
         support.join(gap_jobs, "gap")
+        .join(parent_jobs, "parent")
+        .withColumn("strength", (F.col("support_jobs") - by_chance) / F.sqrt(by_chance))
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= per_skill)
         .select(
@@ -252,5 +321,6 @@ def skill_parent_suggestion(spark: SparkSession, root: str, per_skill: int = 3)
             F.col("parent").alias("suggested_parent"),
             "support_jobs",
             (F.col("support_jobs") / F.col("gap_jobs")).alias("confidence"),
+            "strength",
         )
     )

@@ -4,9 +4,9 @@ A load reads a batch of postings, validates it, merges every stored table
 with joins (never in place) and publishes the result as one new snapshot of
 the :class:`~skilldemand.sources.warehouse.Warehouse`. Rejected postings go to
 quarantine and the load's metrics to the audit log of the same snapshot.
-Batches applied in posting order give the same tables as one load of all
-rows, and a batch already recorded in the commit log is skipped, so a load
-that stopped part way is resumed by running it again.
+Batches give the same tables as one load of all rows, whatever order they
+arrive in, and a batch already recorded in the commit log is skipped, so a
+load that stopped part way is resumed by running it again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from skilldemand.operators import extract as X
 from skilldemand.operators import frequency as Q
 from skilldemand.operators import graph as G
 from skilldemand.operators import tables as T
-from skilldemand.session import scratch_dir
+from skilldemand.operators.joins import join_dimension
+from skilldemand.plans.context import fresh_skills
+from skilldemand.session import scratch_dir, staged
 from skilldemand.sources import posting_files as PF
 from skilldemand.sources import taxonomy as TX
 from skilldemand.sources.tables import InputTables
@@ -50,17 +52,19 @@ def load_batch(
     if batch is not None and wh.is_finished(batch):
         return None
     spark = wh.spark
-    lines = shredded.checkpoint(eager=True)
+    lines = staged(shredded, "lines")
     cur = wh.tables()
 
-    # Jobs, groups, mentions and edges only gain rows, and union-merged links
-    # only gain links: those are appended, so a batch writes just its new rows.
-    winners = T.winning_postings(lines).join(cur["jobs"].select("job_id"), "job_id", "left_anti")
-    appended = {
-        "jobs": T.job_rows(winners),
-        "skill_groups": T.build_skill_groups(winners),
-        "mentions": T.mentions_of(winners),
-    }
+    # Edges and union-merged links only gain rows, and so do jobs, groups and
+    # mentions while batches arrive in posting order: those are appended, so a
+    # batch writes just its new rows. A late batch that holds an earlier posting
+    # of a stored job rewrites the three tables without that job's old rows.
+    winners = staged(T.earlier_postings(T.winning_postings(lines), cur["jobs"]), "winners")
+    appended = job_tables(winners)
+    changed = {}
+    replaced = winners.where("is_stored").select("job_id")
+    if not replaced.isEmpty():
+        changed = {name: without_jobs(cur[name], replaced).unionByName(appended.pop(name)) for name in list(appended)}
 
     batch_skills = T.job_skills(lines)
     skills = T.upsert_skills(cur["skills"], batch_skills)
@@ -70,9 +74,8 @@ def load_batch(
     edges = cur["edges"].unionByName(fresh_edges)
     nodes = T.upsert_taxonomy_skills(skills, tax)
     skills = skills.unionByName(nodes)
-    node_keys = edges.select(F.col("parent_key").alias("skill_key")).union(edges.select(F.col("child_key").alias("skill_key")))
-    skills = T.tag_skill_provenance(skills, batch_skills, node_keys)
-    changed = {"skills": skills}
+    skills = T.tag_skill_provenance(skills, batch_skills, TX.end_keys(edges))
+    changed["skills"] = skills
     batch_links = T.competency_links(lines)
     if competency_mode == "union":
         appended["competency_links"] = T.new_links(cur["competency_links"], batch_links)
@@ -112,11 +115,27 @@ def load_batch(
     return metrics
 
 
+def job_tables(winners: DataFrame) -> dict[str, DataFrame]:
+    """The rows that jobs' counting postings give to each table kept per job."""
+    return {
+        "jobs": T.job_rows(winners),
+        "skill_groups": T.build_skill_groups(winners),
+        "mentions": T.mentions_of(winners),
+    }
+
+
+def without_jobs(table: DataFrame, job_ids: DataFrame) -> DataFrame:
+    """``table`` without the rows of ``job_ids``; a job's group has the job's id."""
+    key = "job_id" if "job_id" in table.columns else "group_id"
+    return join_dimension(table, job_ids.select(F.col("job_id").alias(key)), [key], "left_anti")
+
+
 def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | None = None) -> dict[str, int] | None:
     """Merge a taxonomy import alone into the stored edges and skills.
 
     Absent key pairs are added with their first weight, stored pairs keep
-    theirs, and nodes no skill matches become taxonomy skills. The merge is
+    theirs, nodes no skill matches become taxonomy skills, and job skills that
+    the import names are marked as known to the taxonomy. The merge is
     published as a new snapshot with its counts in the audit log; returns the
     counts, or None when ``batch`` was already applied.
     """
@@ -134,17 +153,26 @@ def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | No
     audit = wh.spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
         "batch", F.lit(batch)
     )
-    wh.commit({"skills": cur["skills"].unionByName(nodes)}, batch=batch, audit=audit, appended={"edges": fresh})
+    known = TX.end_keys(cur["edges"].unionByName(fresh))
+    skills = cur["skills"].unionByName(nodes)
+    skills = T.tag_skill_provenance(skills, skills.where("in_job_data"), known)
+    wh.commit({"skills": skills}, batch=batch, audit=audit, appended={"edges": fresh})
     return metrics
 
 
 def refresh_frequencies_in(wh: Warehouse, as_of: dt.datetime, max_paths: int = G.MAX_PATHS) -> DataFrame:
     """Recompute the frequencies table from stored mentions and edges; replace it whole."""
-    mentions = wh.read("mentions")
-    keys = wh.read("edges").select("parent_key", "child_key")
-    paths = G.ancestor_paths(keys, None, max_paths)
-    freq = Q.skill_frequencies(mentions, paths)
-    named = freq.join(wh.read("skills").select("skill_key", "name"), "skill_key", "left").select(
+    rows = frequency_rows(wh.read("mentions"), wh.read("edges"), wh.read("skills"), as_of, max_paths)
+    wh.commit({"frequencies": rows})
+    return wh.read("frequencies")
+
+
+def frequency_rows(
+    mentions: DataFrame, edges: DataFrame, skills: DataFrame, as_of: dt.datetime, max_paths: int = G.MAX_PATHS
+) -> DataFrame:
+    """The frequencies table over mentions and edges, named from the skills and stamped with ``as_of``."""
+    paths = G.ancestor_paths(edges.select("parent_key", "child_key"), None, max_paths)
+    return Q.skill_frequencies(mentions, paths).join(skills.select("skill_key", "name"), "skill_key", "left").select(
         "skill_key",
         F.coalesce("name", "skill_key").alias("name"),
         "direct_frequency",
@@ -152,8 +180,28 @@ def refresh_frequencies_in(wh: Warehouse, as_of: dt.datetime, max_paths: int = G
         "job_count",
         F.lit(as_of).cast("timestamp").alias("last_updated"),
     )
-    wh.commit({"frequencies": named})
-    return wh.read("frequencies")
+
+
+def withdraw_lines(
+    wh: Warehouse, withdrawn: DataFrame, remaining: DataFrame, taxonomy_edges: DataFrame, as_of: dt.datetime
+) -> None:
+    """Take shredded postings back out of the stored tables, as if only ``remaining`` had been loaded.
+
+    Only jobs that a withdrawn posting names are rebuilt, from their remaining
+    postings; other jobs keep their rows. All tables, frequencies included,
+    are published as one snapshot.
+    """
+    touched = staged(withdrawn.where(X.is_ok()).select("job_id").distinct(), "touched-jobs")
+    lines = staged(remaining, "remaining-lines")
+    cur = wh.tables()
+    rebuilt = staged(join_dimension(lines, touched, ["job_id"], "left_semi"), "rebuilt-lines")
+    winners = staged(T.winning_postings(rebuilt), "winners")
+    fresh = {**job_tables(winners), "competency_links": T.competency_links(rebuilt)}
+    changed = {name: without_jobs(cur[name], touched).unionByName(rows.select(*cur[name].columns)) for name, rows in fresh.items()}
+    changed["mentions"] = staged(changed["mentions"], "mentions")
+    changed["skills"] = fresh_skills(lines, taxonomy_edges)
+    changed["frequencies"] = frequency_rows(changed["mentions"], cur["edges"], changed["skills"], as_of)
+    wh.commit(changed)
 
 
 def reset_frequencies_in(wh: Warehouse) -> DataFrame:
@@ -319,14 +367,60 @@ def resume_after_stop(spark: SparkSession, root: str, stop_after: int = 2) -> Da
     return table_counts_of(restarted)
 
 
+def withdraw_board(spark: SparkSession, root: str, board: str = "board07") -> DataFrame:
+    """Load everything, then take back what one job board delivered; returns the skills left with their demand.
+
+    A board's postings are those whose file lies under ``landing/<board>/``.
+    """
+    inputs = InputTables(spark, root)
+    wh = _full_load(spark, root, new_warehouse(spark, "withdraw"))
+    postings = inputs.postings()
+    of_board = F.coalesce(F.col("file").startswith(f"landing/{board}/"), F.lit(False))
+    withdrawn, remaining = X.shred_postings(postings.where(of_board)), X.shred_postings(postings.where(~of_board))
+    withdraw_lines(wh, withdrawn, remaining, TX.taxonomy_edges(inputs.taxonomy()), _now())
+    counts = ["direct_frequency", "total_frequency", "job_count"]
+    return wh.read("skills").join(wh.read("frequencies").select("skill_key", *counts), "skill_key", "left").select(
+        "skill_key", "name", "origin", "first_job_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+def changed_demand(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Skills whose total or job count differs between two frequency tables; a missing row counts 0."""
+    def counts(freq: DataFrame, when: str) -> DataFrame:
+        return freq.select("skill_key", F.col("total_frequency").alias(f"total_{when}"), F.col("job_count").alias(f"jobs_{when}"))
+
+    columns = ["total_before", "total_after", "jobs_before", "jobs_after"]
+    both = counts(before, "before").join(counts(after, "after"), "skill_key", "full").select(
+        "skill_key", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns]
+    )
+    return both.where("total_before != total_after OR jobs_before != jobs_after")
+
+
+def apply_taxonomy_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Merge later taxonomy imports into loaded tables and refresh; returns the skills whose demand changed."""
+    inputs = InputTables(spark, root)
+    wh = _full_load(spark, root, new_warehouse(spark, "taxonomy-updates"))
+    before = wh.read("frequencies")
+    loaded = TX.taxonomy_edges(inputs.taxonomy()).count()
+    updates = TX.taxonomy_edges(inputs.taxonomy_updates()).withColumn("edge_pos", F.col("edge_pos") + F.lit(loaded))
+    load_taxonomy_into(wh, updates)
+    return changed_demand(before, refresh_frequencies_in(wh, _now()))
+
+
 def competency_table(links: DataFrame) -> DataFrame:
-    """One row per competency: its sorted groups and the weight each link carries."""
-    groups = T.competency_groups(links)
-    return groups.select("competency", "group_ids", T.link_weight(F.size("group_ids")).alias("group_weight"))
+    """One row per competency: how many groups it is linked to and the weight each link carries."""
+    counts = links.groupBy("competency").agg(F.count(F.lit(1)).alias("groups"))
+    return counts.withColumn("group_weight", T.link_weight(F.col("groups")))
 
 
 def export_tables(wh: Warehouse, path: str, as_of: dt.datetime) -> DataFrame:
-    """Write every table as JSON (null fields kept) under ``path``; returns what was written."""
+    """Write every table as JSON (null fields kept) under ``path``; returns what was written.
+
+    ``competencies`` has one row per competency; its links to groups are
+    exported as stored, one per row, under ``competency_links``.
+    """
+    links = wh.read("competency_links").withColumn("exported_at", F.lit(as_of).cast("timestamp"))
+    links.write.option("ignoreNullFields", "false").json(f"{path}/competency_links")
     rows = []
     for name, stored in [
         ("jobs", "jobs"),

@@ -11,6 +11,7 @@ from skilldemand.operators.joins import join_dimension
 from skilldemand.operators.search import match_terms
 from skilldemand.plans.context import Analysis
 from skilldemand.plans.vocabulary import named_edges_of
+from skilldemand.session import staged
 
 
 def _requests(a: Analysis, kind: str) -> DataFrame:
@@ -41,13 +42,29 @@ def search_skills(spark: SparkSession, root: str, shown: int = 10) -> DataFrame:
 
 
 def jobs_with_skill(spark: SparkSession, root: str, shown: int = 10) -> DataFrame:
-    """For each job search, the smallest ids of jobs mentioning a matching skill, and their number."""
+    """For each job search, the smallest ids of jobs mentioning a matching skill, and their number.
+
+    Searches that match the same skills share one count: jobs are counted per
+    set of skills, known by two hashes over its keys, and joined back.
+    """
     a = Analysis(spark, root)
-    keys = a.mentions.select(F.col("skill_key").alias("key")).distinct().withColumn("name", F.col("key"))
-    hits = match_terms(_requests(a, "jobs"), keys).withColumnRenamed("key", "skill_key")
-    jobs = join_dimension(a.mentions, hits, ["skill_key"]).select("search_id", "job_id").distinct()
+    mentions = staged(a.mentions, "mentions")
+    keys = mentions.select(F.col("skill_key").alias("key")).distinct().withColumn("name", F.col("key"))
+    hits = staged(match_terms(_requests(a, "jobs"), keys).distinct().withColumnRenamed("key", "skill_key"), "matches")
+    key = F.col("skill_key")
+    sets = hits.groupBy("search_id").agg(
+        F.struct(
+            F.count(key).alias("size"), F.bit_xor(F.xxhash64(key)).alias("a"), F.bit_xor(F.xxhash64(key, F.lit(1))).alias("b")
+        ).alias("skills")
+    )
+    sets = staged(sets, "skill-sets")
+    firsts = sets.groupBy("skills").agg(F.min("search_id").alias("first_search"))
+    sets = join_dimension(sets, firsts, ["skills"]).select("search_id", "first_search")
+    counted = hits.join(sets.where("search_id = first_search"), "search_id", "left_semi")
+    jobs = join_dimension(mentions, counted, ["skill_key"]).select("search_id", "job_id").distinct()
     counts = jobs.groupBy("search_id").agg(F.count(F.lit(1)).alias("n_jobs"))
-    return _first_per_search(jobs, ["job_id"], shown).join(counts, "search_id").select("search_id", "job_id", "n_jobs")
+    first = _first_per_search(jobs, ["job_id"], shown).join(counts, "search_id").withColumnRenamed("search_id", "first_search")
+    return first.join(sets, "first_search").select("search_id", "job_id", "n_jobs")
 
 
 def _edges_matching(spark: SparkSession, root: str, kind: str, side: str) -> DataFrame:

@@ -129,10 +129,3 @@ def top_edges_per_band(spark: SparkSession, root: str, limit: int = 50, per_band
             (F.col("band_size") - F.least(F.col("band_size"), F.lit(per_band))).cast("bigint").alias("n_more"),
         )
     )
-
-
-def load_postings_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """The skill vocabulary a load into empty tables produces (computed, not stored)."""
-    return Analysis(spark, root).skills.select(
-        "skill_key", "name", "origin", "first_job_id", "is_parent_skill", "in_job_data", "found_in_hierarchy"
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this package expects. Postings may repeat a JSON key;
 # the last value wins, as in most JSON readers.
@@ -79,6 +79,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint root and read back.
+
+    As a checkpoint does, this cuts the lineage and survives lost executors;
+    later steps also read only the columns they use.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/skilldemand/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -30,6 +30,9 @@ class InputTables:
     def taxonomy(self) -> DataFrame:
         return self.table("taxonomy")
 
+    def taxonomy_updates(self) -> DataFrame:
+        return self.table("taxonomy_updates")
+
     def searches(self) -> DataFrame:
         return self.table("skill_searches")
 

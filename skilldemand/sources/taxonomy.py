@@ -50,12 +50,14 @@ def edge_keys(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def end_keys(keys: DataFrame) -> DataFrame:
+    """Every ``parent_key`` and ``child_key`` once, as ``skill_key``."""
+    return keys.select(F.explode(F.array("parent_key", "child_key")).alias("skill_key")).distinct()
+
+
 def node_keys(edges: DataFrame) -> DataFrame:
     """Every taxonomy node key, parent or child."""
-    keys = edge_keys(edges)
-    return keys.select(F.col("parent_key").alias("skill_key")).union(
-        keys.select(F.col("child_key").alias("skill_key"))
-    ).distinct()
+    return end_keys(edge_keys(edges))
 
 
 def first_edges(edges: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_summary(spark, golden):
 
 
 def test_vocabulary_and_coverage(spark, golden):
-    skills = {r.skill_key: r for r in vocabulary.load_postings_vocabulary(spark, golden).collect()}
+    skills = {r.skill_key: r for r in load.load_postings(spark, golden).collect()}
     assert len(skills) == 11
     assert skills["rust"].origin == "job" and skills["rust"].first_job_id == 1
     assert skills["tech"].name == "Tech" and skills["tech"].is_parent_skill

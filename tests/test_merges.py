@@ -7,9 +7,16 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as B
-from skilldemand.plans import competencies, taxonomy
+from skilldemand.operators import extract as X
+from skilldemand.plans import competencies, load, taxonomy
+from skilldemand.sources import taxonomy as TX
+from skilldemand.sources.tables import InputTables
+from skilldemand.sources.warehouse import Warehouse
+
+TABLES = ["jobs", "skill_groups", "mentions", "competency_links", "edges", "skills", "frequencies"]
 
 SPLIT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -96,11 +103,7 @@ def test_upsert_edges_and_load_taxonomy(spark, tables):
 
 
 def test_file_load_quarantines_unparsable_files(spark, tables, tmp_root):
-    from skilldemand.plans import load
     from skilldemand.sources import posting_files as PF
-    from skilldemand.sources import taxonomy as TX
-    from skilldemand.sources.tables import InputTables
-    from skilldemand.sources.warehouse import Warehouse
 
     root, _, _ = tables
     bodies = pq.read_table(f"{root}/posting_files.parquet").to_pylist()
@@ -124,8 +127,6 @@ def postings_failed(spark, root):
 
 
 def test_warehouse_append_compact_and_rerun(spark, tmp_root):
-    from skilldemand.sources.warehouse import Warehouse
-
     wh = Warehouse(spark, f"{tmp_root}/wh")
     ids = lambda xs: spark.createDataFrame([(x,) for x in xs], "job_id bigint")
     wh.commit({}, batch="a", appended={"counted_jobs": ids([1, 2])})
@@ -154,15 +155,76 @@ def test_warehouse_append_compact_and_rerun(spark, tmp_root):
     assert [r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()] == [5]
 
 
-def test_two_batch_load_equals_one_load(spark, tables, tmp_root):
-    from pyspark.sql import functions as F
+def _same_tables(one, two, but=()):
+    for table in set(TABLES) - set(but):
+        rows = [
+            collections.Counter(json.dumps(r.asDict(True), default=str, sort_keys=True) for r in wh.read(table).drop("last_updated").collect())
+            for wh in (one, two)
+        ]
+        assert rows[0] == rows[1], table
+
+
+def test_batches_in_any_order_equal_one_load(spark, tables, tmp_root):
+    root, _, _ = tables
+    inputs = InputTables(spark, root)
+    lines, tax = X.shred_postings(inputs.postings()), TX.taxonomy_edges(inputs.taxonomy())
+    one = Warehouse(spark, f"{tmp_root}/one")
+    load.load_batch(one, lines, tax)
+    batches = load.month_batches(lines)[::-1]
+    stopped = Warehouse(spark, f"{tmp_root}/many")
+    for name, batch in batches[:2]:
+        load.load_batch(stopped, batch, tax, batch=name)
+    resumed = Warehouse(spark, stopped.root)
+    for name, batch in batches:
+        load.load_batch(resumed, batch, tax, batch=name)
+    _same_tables(one, resumed)
 
-    from skilldemand.operators import extract as X
-    from skilldemand.plans import load
-    from skilldemand.sources import taxonomy as TX
-    from skilldemand.sources.tables import InputTables
-    from skilldemand.sources.warehouse import Warehouse
 
+def test_withdrawn_board_leaves_a_load_of_the_rest(spark, tables, tmp_root):
+    root, rows, _ = tables
+    board = collections.Counter(r["file"].split("/")[1] for r in rows).most_common(1)[0][0]
+    inputs = InputTables(spark, root)
+    postings, tax = inputs.postings(), TX.taxonomy_edges(inputs.taxonomy())
+    of_board = F.col("file").startswith(f"landing/{board}/")
+    rest = X.shred_postings(postings.where(~of_board))
+    one, whole = Warehouse(spark, f"{tmp_root}/rest"), Warehouse(spark, f"{tmp_root}/whole")
+    load.load_batch(one, rest, tax)
+    load.load_batch(whole, X.shred_postings(postings), tax)
+    for wh in (one, whole):
+        load.refresh_frequencies_in(wh, SPLIT)
+    before = whole.head()["snapshot"]
+    load.withdraw_lines(whole, X.shred_postings(postings.where(of_board)), rest, tax, SPLIT)
+    assert whole.head()["snapshot"] == before + 1
+    _same_tables(one, whole)
+
+
+def test_later_taxonomy_imports(spark, tables, tmp_root):
+    root, rows, tax = tables
+    later = pq.read_table(f"{root}/taxonomy_updates.parquet").to_pylist()
+    ment, edges = B.mentions(rows), B.edge_keys(tax)
+    before, after = B.skill_frequencies(ment, edges), B.skill_frequencies(ment, edges | B.edge_keys(later))
+    exp = set()
+    for k in before.keys() | after.keys():
+        (_, t0, j0), (_, t1, j1) = before.get(k, (0, 0, 0)), after.get(k, (0, 0, 0))
+        if (t0, j0) != (t1, j1):
+            exp.add((k, t0, t1, j0, j1))
+    assert {tuple(r) for r in load.apply_taxonomy_updates(spark, root).collect()} == exp
+
+    inputs = InputTables(spark, root)
+    lines, base = X.shred_postings(inputs.postings()), TX.taxonomy_edges(inputs.taxonomy())
+    updates = TX.taxonomy_edges(inputs.taxonomy_updates()).withColumn("edge_pos", F.col("edge_pos") + F.lit(base.count()))
+    cut = F.lit(SPLIT).cast("timestamp")
+    last, between = Warehouse(spark, f"{tmp_root}/last"), Warehouse(spark, f"{tmp_root}/between")
+    load.load_batch(last, lines, base)
+    load.load_taxonomy_into(last, updates)
+    load.load_taxonomy_into(last, updates)
+    load.load_batch(between, lines.where(F.col("received_at") < cut), base)
+    load.load_taxonomy_into(between, updates)
+    load.load_batch(between, lines.where(F.col("received_at") >= cut), base)
+    _same_tables(last, between)
+
+
+def test_two_batch_load_equals_one_load(spark, tables, tmp_root):
     root, _, _ = tables
     inputs = InputTables(spark, root)
     lines = X.shred_postings(inputs.postings())

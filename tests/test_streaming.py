@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from fixtures import GOLDEN_DOCS, GOLDEN_TAXONOMY, posting_rows, taxonomy_rows, write_tables
-from skilldemand.plans import demand, vocabulary
+from skilldemand.plans import demand, load
 from skilldemand.sources.warehouse import Warehouse
 from skilldemand.streaming import jobs as S
 
@@ -52,7 +52,7 @@ def test_stream_load_equals_batch_load(spark, landed):
     tax = spark.read.parquet(f"{landed}/batch/taxonomy.parquet")
     wh = Warehouse(spark, f"{landed}/wh2")
     got = {tuple(r) for r in S.stream_postings_load(spark, f"{landed}/landing/*", tax, wh, f"{landed}/ckpt2").collect()}
-    exp = {tuple(r) for r in vocabulary.load_postings_vocabulary(spark, f"{landed}/batch").collect()}
+    exp = {tuple(r) for r in load.load_postings(spark, f"{landed}/batch").collect()}
     assert got == exp
 
 
