@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skilldemand.operators import extract as X
 from skilldemand.operators import tables as T
 from skilldemand.plans.context import Analysis
+from skilldemand.session import scratch_dir
 from skilldemand.sources import posting_files as PF
 
 
@@ -44,8 +45,14 @@ def sfia_levels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Postings of uploaded files (first page of each), validated."""
-    return PF.read_postings(Analysis(spark, root).inputs.posting_files())
+    """Postings of uploaded files (first page of each), validated.
+
+    Files that do not parse are reported, with the reason, as JSON in a folder
+    named ``unreadable-files-…`` under the checkpoint root.
+    """
+    files = Analysis(spark, root).inputs.posting_files()
+    PF.failed_files(files).write.json(scratch_dir(spark, "unreadable-files"))
+    return PF.read_postings(files)
 
 
 def read_postings_all_pages(spark: SparkSession, root: str) -> DataFrame:

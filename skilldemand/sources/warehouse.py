@@ -48,6 +48,10 @@ TABLE_SCHEMAS = {
     "daily_demand": "day date, skill_key string, job_count bigint",
 }
 
+# Folders an appended table may have before a commit folds them into one; each
+# commit record lists them, so this also keeps the records small.
+MAX_PARTS = 64
+
 # One record per commit: the batch it applied (if any), the snapshot of the
 # last clear (batches recorded before it no longer count) and table folders.
 _COMMIT_SCHEMA = "snapshot bigint, committed_at string, batch string, since bigint, tables string"
@@ -141,11 +145,15 @@ class Warehouse:
         head = self.head()
         snap = head["snapshot"] + 1
         paths = {k: list(v) for k, v in head["tables"].items()}
-        for name, df in {**changed, **(appended or {})}.items():
+        appended = dict(appended or {})
+        for name in [n for n in appended if len(paths.get(n, [])) >= MAX_PARTS]:
+            stored = self.read(name)
+            changed = {**changed, name: stored.unionByName(appended.pop(name).select(*stored.columns))}
+        for name, df in {**changed, **appended}.items():
             path = f"{self.root}/snap-{snap:06d}/{name}"
             columns = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).columns
             df.select(*columns).write.mode("overwrite").parquet(path)
-            paths[name] = paths.get(name, []) + [path] if name in (appended or {}) else [path]
+            paths[name] = paths.get(name, []) + [path] if name in appended else [path]
         if quarantine is not None:
             quarantine.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
                 f"{self.root}/quarantine/snap-{snap:06d}"

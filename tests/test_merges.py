@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import glob
 import json
 import os
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 import bruteforce as B
 from skilldemand.operators import extract as X
-from skilldemand.plans import competencies, load, taxonomy
+from skilldemand.plans import competencies, load, postings, taxonomy
 from skilldemand.sources import taxonomy as TX
+from skilldemand.sources import warehouse
 from skilldemand.sources.tables import InputTables
 from skilldemand.sources.warehouse import Warehouse
 
@@ -164,6 +166,25 @@ def _same_tables(one, two, but=()):
         assert rows[0] == rows[1], table
 
 
+def test_appended_folders_are_folded(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PARTS", 2)
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    for n in range(4):
+        wh.commit({}, appended={"counted_jobs": spark.createDataFrame([(n,)], "job_id bigint")})
+        assert len(wh.head()["tables"]["counted_jobs"]) <= 2
+    assert sorted(r.job_id for r in wh.read("counted_jobs").collect()) == [0, 1, 2, 3]
+
+
+def test_unreadable_files_are_reported(spark, tables):
+    root, _, _ = tables
+    reports = os.path.join(spark.conf.get("spark.checkpoint.dir"), "skilldemand", "unreadable-files-*")
+    earlier = set(glob.glob(reports))
+    postings.read_postings(spark, root)
+    (report,) = set(glob.glob(reports)) - earlier
+    bad = {r["file"] for r in pq.read_table(f"{root}/posting_files.parquet").to_pylist() if B.envelope_jobs(r["body"]) is None}
+    assert {r.file for r in spark.read.schema("file string").json(report).collect()} == bad
+
+
 def test_batches_in_any_order_equal_one_load(spark, tables, tmp_root):
     root, _, _ = tables
     inputs = InputTables(spark, root)
