@@ -7,7 +7,7 @@ that stops half way leaves the previous snapshot intact. Each record also
 names the input batch it applied, so a restarted load can skip batches
 already applied.
 
-A table that only gains rows (jobs, mentions, counted job ids) can be
+A table that only gains rows (jobs, mentions, daily demand) can be
 appended: the commit writes just the new rows into its own folder and adds
 that folder to the table's list, so a long stream of small batches writes
 each row once instead of rewriting the whole table per batch.
@@ -41,7 +41,6 @@ TABLE_SCHEMAS = {
     "edges": T.EDGES_SCHEMA,
     "mentions": T.MENTIONS_SCHEMA,
     "frequencies": T.FREQUENCIES_SCHEMA,
-    "counted_jobs": "job_id bigint",
     "frequency_parts": (
         "skill_key string, direct_frequency bigint, r_total bigint, r_jobs bigint, s_jobs bigint, rolled boolean"
     ),

@@ -7,10 +7,11 @@ checkpoint folder. Micro-batches are merged into a snapshot warehouse through
 a batch replayed after a failure is skipped and a restart neither loses nor
 doubles a row.
 
-State that must outlive a batch lives in stored tables: the job ids already
-counted (each job counts once, through its first ok posting), appended one
-folder per batch so a batch writes only its new ids, and the additive parts
-of the frequency table, whose size is bounded by the skill vocabulary.
+Each job counts once, through its first ok posting. The streams that count jobs
+keep those postings in the stream's own state, so a batch looks up only the job
+ids it holds. What they add up lives in stored tables: the parts of the
+frequency table, whose size is bounded by the skill vocabulary, and each
+batch's jobs per day and skill.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from skilldemand.operators import frequency as Q
 from skilldemand.operators import graph as G
 from skilldemand.operators import tables as T
 from skilldemand.plans.load import load_batch, vocabulary
-from skilldemand.session import ensure_conf, scratch_dir
+from skilldemand.session import ensure_conf, scratch_dir, staged
 from skilldemand.sources import taxonomy as TX
 from skilldemand.sources.tables import InputTables
 from skilldemand.sources.warehouse import Warehouse
@@ -51,9 +52,21 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _new_jobs(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Counting postings of job ids not counted in an earlier batch."""
-    return T.winning_postings(lines).join(wh.read("counted_jobs"), "job_id", "left_anti")
+def _new_jobs(lines: DataFrame) -> DataFrame:
+    """The counting postings of jobs that no earlier batch of the stream has counted.
+
+    ``lines`` is a stream of posting lines; write the result in update mode. That
+    returns every job the batch holds, so a job is new if its first ok posting
+    was seen at the time of the latest batch that names it.
+    """
+    shredded = X.shred_postings(lines).withColumn("seen", F.current_timestamp())
+    posting = F.when(X.is_ok(), F.struct(*X.ORDER_COLUMNS, "posted_at", "skill_keys"))
+    jobs = shredded.groupBy("job_id").agg(
+        F.min(posting).alias("posting"),
+        F.min(F.when(X.is_ok(), F.col("seen"))).alias("counted"),
+        F.max("seen").alias("latest"),
+    )
+    return jobs.where("counted = latest").select("job_id", "posting.posted_at", "posting.skill_keys")
 
 
 # ------------------------------------------------------------------ loads
@@ -88,14 +101,15 @@ def stream_skill_frequencies(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
+        # Written before the look into the commit log: a replayed batch must update the stream's state too.
+        jobs = staged(batch, "new-jobs")
         if wh.is_finished(name):
             return
-        winners = _new_jobs(wh, X.shred_postings(batch)).checkpoint(eager=True)
-        mentions = T.mentions_of(winners)
-        parts = Q.add_parts(wh.read("frequency_parts"), Q.frequency_parts(mentions, paths))
-        wh.commit({"frequency_parts": parts}, batch=name, appended={"counted_jobs": winners.select("job_id")})
+        parts = Q.add_parts(wh.read("frequency_parts"), Q.frequency_parts(T.mentions_of(jobs), paths))
+        wh.commit({"frequency_parts": parts}, batch=name)
 
-    _run(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
+    jobs = _new_jobs(read_posting_stream(spark, source, files))
+    _run(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return Q.frequencies_from_parts(Warehouse(spark, wh.root).read("frequency_parts"))
 
 
@@ -107,26 +121,23 @@ def stream_daily_skill_demand(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
+        # Written before the look into the commit log: a replayed batch must update the stream's state too.
+        jobs = staged(batch, "new-jobs")
         if wh.is_finished(name):
             return
-        winners = _new_jobs(wh, X.shred_postings(batch)).checkpoint(eager=True)
         day = F.to_date(F.try_to_timestamp(F.col("posted_at")))
         counts = (
-            winners.select("job_id", day.alias("day"), F.explode("skill_keys").alias("skill_key"))
+            jobs.select(day.alias("day"), F.explode("skill_keys").alias("skill_key"))
             .where(F.col("day").isNotNull())
             .groupBy("day", "skill_key")
             .agg(F.count(F.lit(1)).alias("job_count"))
         )
-        merged = (
-            wh.read("daily_demand")
-            .unionByName(counts)
-            .groupBy("day", "skill_key")
-            .agg(F.sum("job_count").cast("bigint").alias("job_count"))
-        )
-        wh.commit({"daily_demand": merged}, batch=name, appended={"counted_jobs": winners.select("job_id")})
+        wh.commit({}, batch=name, appended={"daily_demand": counts})
 
-    _run(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
-    return Warehouse(spark, wh.root).read("daily_demand")
+    jobs = _new_jobs(read_posting_stream(spark, source, files))
+    _run(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    added = Warehouse(spark, wh.root).read("daily_demand")
+    return added.groupBy("day", "skill_key").agg(F.sum("job_count").cast("bigint").alias("job_count"))
 
 
 def stream_validation_counts(

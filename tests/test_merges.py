@@ -130,21 +130,21 @@ def postings_failed(spark, root):
 
 def test_warehouse_append_compact_and_rerun(spark, tmp_root):
     wh = Warehouse(spark, f"{tmp_root}/wh")
-    ids = lambda xs: spark.createDataFrame([(x,) for x in xs], "job_id bigint")
-    wh.commit({}, batch="a", appended={"counted_jobs": ids([1, 2])})
-    wh.commit({}, batch="b", appended={"counted_jobs": ids([3])})
-    assert sorted(r.job_id for r in wh.read("counted_jobs").collect()) == [1, 2, 3]
-    assert len(wh.head()["tables"]["counted_jobs"]) == 2
+    ids = lambda xs: spark.createDataFrame([(x, "java") for x in xs], "job_id bigint, skill_key string")
+    wh.commit({}, batch="a", appended={"mentions": ids([1, 2])})
+    wh.commit({}, batch="b", appended={"mentions": ids([3])})
+    assert sorted(r.job_id for r in wh.read("mentions").collect()) == [1, 2, 3]
+    assert len(wh.head()["tables"]["mentions"]) == 2
     # A commit whose data was written but whose record never landed leaves an
     # unreferenced folder; running the commit again overwrites it.
-    ids([99]).write.parquet(f"{tmp_root}/wh/snap-000003/counted_jobs")
+    ids([99]).write.parquet(f"{tmp_root}/wh/snap-000003/mentions")
     reopened = Warehouse(spark, wh.root)
-    assert sorted(r.job_id for r in reopened.read("counted_jobs").collect()) == [1, 2, 3]
-    reopened.commit({}, batch="c", appended={"counted_jobs": ids([4])})
-    assert sorted(r.job_id for r in reopened.read("counted_jobs").collect()) == [1, 2, 3, 4]
-    reopened.compact("counted_jobs")
-    assert len(reopened.head()["tables"]["counted_jobs"]) == 1
-    assert sorted(r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()) == [1, 2, 3, 4]
+    assert sorted(r.job_id for r in reopened.read("mentions").collect()) == [1, 2, 3]
+    reopened.commit({}, batch="c", appended={"mentions": ids([4])})
+    assert sorted(r.job_id for r in reopened.read("mentions").collect()) == [1, 2, 3, 4]
+    reopened.compact("mentions")
+    assert len(reopened.head()["tables"]["mentions"]) == 1
+    assert sorted(r.job_id for r in Warehouse(spark, wh.root).read("mentions").collect()) == [1, 2, 3, 4]
     assert Warehouse(spark, wh.root).finished_batches() == {"a", "b", "c"}
     assert Warehouse(spark, wh.root).is_finished("b")
     # Clearing the tables forgets the applied batches, so a reload applies them again.
@@ -152,9 +152,9 @@ def test_warehouse_append_compact_and_rerun(spark, tmp_root):
     cleared.clear()
     assert not Warehouse(spark, wh.root).is_finished("b")
     assert Warehouse(spark, wh.root).finished_batches() == set()
-    cleared.commit({}, batch="a", appended={"counted_jobs": ids([5])})
+    cleared.commit({}, batch="a", appended={"mentions": ids([5])})
     assert Warehouse(spark, wh.root).finished_batches() == {"a"}
-    assert [r.job_id for r in Warehouse(spark, wh.root).read("counted_jobs").collect()] == [5]
+    assert [r.job_id for r in Warehouse(spark, wh.root).read("mentions").collect()] == [5]
 
 
 def _same_tables(one, two, but=()):
@@ -170,9 +170,9 @@ def test_appended_folders_are_folded(spark, tmp_root, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_PARTS", 2)
     wh = Warehouse(spark, f"{tmp_root}/wh")
     for n in range(4):
-        wh.commit({}, appended={"counted_jobs": spark.createDataFrame([(n,)], "job_id bigint")})
-        assert len(wh.head()["tables"]["counted_jobs"]) <= 2
-    assert sorted(r.job_id for r in wh.read("counted_jobs").collect()) == [0, 1, 2, 3]
+        wh.commit({}, appended={"mentions": spark.createDataFrame([(n, "java")], "job_id bigint, skill_key string")})
+        assert len(wh.head()["tables"]["mentions"]) <= 2
+    assert sorted(r.job_id for r in wh.read("mentions").collect()) == [0, 1, 2, 3]
 
 
 def test_unreadable_files_are_reported(spark, tables):

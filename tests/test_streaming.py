@@ -1,5 +1,6 @@
 """Streams over several landing files, stopped and restarted. Postings are made up."""
 
+import os
 import time
 
 import pandas as pd
@@ -62,3 +63,23 @@ def test_stream_daily_and_validation(spark, landed):
     assert {(str(d), k, n) for d, k, n in daily} == {("2026-01-02", "java", 1)}
     counts = {(r.status, r.lines) for r in S.stream_validation_counts(spark, f"{landed}/landing/*", f"{landed}/out", f"{landed}/ckpt4").collect()}
     assert counts == {("ok", 6), ("no_id", 1), ("no_skills", 1), ("malformed", 1), ("not_object", 1)}
+
+
+def test_a_job_counts_once_across_batches(spark, tmp_root):
+    def doc(job, *skills):
+        return {"id": job, "attributes": {"posted_at": "2026-01-02T10:00:00Z", "competencies": [{"name": "X", "skills": list(skills)}]}}
+
+    # The second file names job 1 without skills, the third repeats it with others; job 4 gets its skills only then.
+    docs = [doc(1, "Java"), doc(2, "Java"), doc(4), doc(1), doc(2, "Go"), doc(3, "Java"), doc(1, "Go"), doc(4, "Go"), doc(5, "Java")]
+    _land(spark, f"{tmp_root}/landing", posting_rows(docs))
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    daily = S.stream_daily_skill_demand(spark, f"{tmp_root}/landing/*", wh, f"{tmp_root}/ckpt").collect()
+    assert {(r.skill_key, r.job_count) for r in daily} == {("java", 4), ("go", 1)} and len(daily) == 2
+    assert len(wh.finished_batches()) == 3
+    # A batch that was applied but not yet marked as done by the stream is replayed without counting again.
+    commits = f"{tmp_root}/ckpt/commits"
+    for name in ("2", ".2.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = S.stream_daily_skill_demand(spark, f"{tmp_root}/landing/*", Warehouse(spark, wh.root), f"{tmp_root}/ckpt").collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in daily}
