@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, capitalised words and units after a
 number become typed placeholders. Windows of five template words are joined by
 hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
-stands for one value in the document.
+stands for one value in the document. Capitals say nothing about names in a text
+without small letters; it is compared in small letters, names included.
 """
 
 from __future__ import annotations
@@ -61,6 +62,11 @@ def window_keys(template: Column) -> Column:
     return F.transform(starts, lambda first, i: F.xxhash64(first, *[word(i) for word in following]))
 
 
+def readable(text: Column) -> Column:
+    """The text, in small letters if it has none."""
+    return F.when(F.upper(text) == text, F.lower(text)).otherwise(text)
+
+
 def keys(text: Column) -> Column:
     """The keys of all windows of a text."""
     return bind(split_words(text), lambda words: bind(template_words(words), window_keys))
@@ -94,29 +100,35 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     """
     # The outer forms of explode keep Spark from computing the arrays again in a filter below them.
     text = F.col("text")
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.inline_outer(windows(text)))
-    items = items.where("key IS NOT NULL").dropDuplicates(["item_id", "key"]).select("item_id", "key", F.col("said").alias("asked"))
-    items = items.join(items.groupBy("item_id").agg(F.count("*").alias("total")), "item_id")
+    # Each item is looked for as written and in small letters.
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = items.select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
+    items = items.select("item_id", "form", F.inline_outer(windows(text)))
+    items = items.where("key IS NOT NULL").dropDuplicates(["item_id", "form", "key"])
+    items = items.select("item_id", "form", "key", F.col("said").alias("asked"))
+    items = items.join(items.groupBy("item_id", "form").agg(F.count("*").alias("total")), ["item_id", "form"])
     items, _ = bounded_broadcast(items, MAX_BROADCAST_WINDOWS)
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", readable(text).alias("text"))
 
-    met = docs.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "key", "total"), "key")
-    met = met.groupBy("doc_id", "item_id").agg((F.count_distinct("key") / F.first("total")).alias("share"))
+    met = docs.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
+    met = met.groupBy("doc_id", "item_id", "form").agg((F.count_distinct("key") / F.first("total")).alias("share"))
     met = stored(met.where(F.col("share") >= share), "template-matches")
 
     few, _ = split_likely(docs, met)
     few = few.join(met.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.inline_outer(windows(text)))
     pairs = F.arrays_zip(F.split("asked", " ").alias("asked"), F.split("said", " ").alias("said"))
     pairs = F.filter(pairs, lambda pair: pair["asked"] != pair["said"])
-    found = few.join(items, "key").groupBy("doc_id", "item_id").agg(
+    found = few.join(items, "key").groupBy("doc_id", "item_id", "form").agg(
         (F.count_distinct(F.when(F.col("asked") == F.col("said"), F.col("key"))) / F.first("total")).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
-    found = found.join(met, ["doc_id", "item_id"])
+    found = found.join(met, ["doc_id", "item_id", "form"])
     found = found.withColumn("replaced", F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["asked"]))))
     consistent = (F.size("pairs") - F.col("replaced")) * 5 <= F.col("replaced")
     found = found.where((F.col("verbatim") >= share) | consistent)
-    return found.select("doc_id", "item_id", "share", "verbatim", "replaced")
+    best = F.max(F.struct("share", "verbatim", (-F.col("replaced")).alias("kept"))).alias("best")
+    found = found.groupBy("doc_id", "item_id").agg(best)
+    return found.select("doc_id", "item_id", "best.share", "best.verbatim", (-F.col("best.kept")).alias("replaced"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
