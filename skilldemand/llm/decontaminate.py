@@ -5,11 +5,13 @@ number become typed placeholders. Windows of five template words are joined by
 hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
 stands for one value in the document. Capitals say nothing about names in a text
-without small letters; it is compared in small letters, names included.
+written mostly in capitals; it is compared in small letters, names included.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,14 @@ def window_keys(template: Column) -> Column:
 
 
 def readable(text: Column) -> Column:
-    """The text, in small letters if it has none."""
-    return F.when(F.upper(text) == text, F.lower(text)).otherwise(text)
+    """The text, in small letters if it is written mostly in capitals."""
+
+    def count(letters: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, letters, ""))
+
+    # Only texts with few small letters get their capitals counted.
+    small = count(ascii_lowercase)
+    return F.when((small * 4 < F.length(text)) & (small < count(ascii_uppercase)), F.lower(text)).otherwise(text)
 
 
 def keys(text: Column) -> Column:

@@ -192,7 +192,7 @@ def test_questions_are_found_with_other_values(spark):
     mixed = QUESTION
     for name in ("Eva", "Ida", "Leo", "Max"):
         mixed = re.sub("Anna|Tom", name.lower().title() + "x", mixed, count=1)
-    texts = [f"Some words before. {QUESTION} And after.", f"Intro: {swapped}", "Nothing of the kind is here, only other words.", QUESTION[:60], None, "", f"LOUD: {QUESTION.upper()}"]
+    texts = [f"Some words before. {QUESTION} And after.", f"Intro: {swapped}", "Nothing of the kind is here, only other words.", QUESTION[:60], None, "", f"Loud: {QUESTION.upper()}"]
     benchmark = spark.createDataFrame([(7, QUESTION), (8, "too short"), (9, None), (None, QUESTION)], "item_id long, text string")
     docs = documents(spark, texts)
     found = {(r.doc_id, r.item_id): r for r in decontaminate.leaks(docs, benchmark).collect()}
