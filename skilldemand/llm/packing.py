@@ -10,9 +10,10 @@ pieces of the same length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -25,6 +26,7 @@ from skilldemand.llm.texts import slices
 
 LENGTH = 1024
 END_ID = 0
+TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_PER_BLOCK = 100_000
 # How byte-level BPE cuts a text before merging.
@@ -32,24 +34,49 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @cache
-def encoder(ranks_path: str):
-    """The byte-level BPE tokenizer whose merge ranks are in ``ranks_path``."""
+def full_tokenizer(folder: str):
+    """The tokenizer that defines the ids, loaded only for texts that need it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
+@cache
+def encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, by the vocabulary in ``folder``.
+
+    Most texts are encoded from the merge ranks alone, which is faster and gives
+    the same ids. The full tokenizer encodes those with an added token, such as
+    an end-of-text mark, and those with runs too long for the other's pattern.
+    """
     import tiktoken
 
-    with open(ranks_path, "rb") as lines:
+    with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = [token["content"] for token in json.load(file)["added_tokens"]]
+
+    def encode(text: str) -> np.ndarray:
+        if not any(token in text for token in added):
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the pattern ran out of stack
+                pass
+        return np.array(full_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def pieces(docs: DataFrame, length: int = LENGTH, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize each text, add the end id, and cut: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)).encode_to_numpy
+        encode = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         for batch in slices(batches):
             sizes, sums = [], []
             for text in batch.column("text").to_pylist():
-                ids = np.append(encode(text or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text or ""), END_ID).astype("<u4")
                 sizes.append(len(ids))
                 sums += [zlib.crc32(ids[at : at + length]) for at in range(0, len(ids), length)]
             tokens = np.array(sizes)
@@ -105,7 +132,7 @@ def pack(docs: DataFrame, length: int = LENGTH, tokenizer_dir: str | None = None
     as little-endian 32-bit integers), ``doc_tokens`` (ids of the document, with
     the closing end id), ``sequence_id`` and ``offset`` (the piece's place in
     that sequence). A null or empty text has the end id alone.
-    ``tokenizer_dir`` holds the vocabulary file, in the environment variable
+    ``tokenizer_dir`` holds the vocabulary files, in the environment variable
     TOKENIZER_DIR unless given.
     """
     cut = stored(pieces(docs, length, tokenizer_dir), "pieces")

@@ -158,6 +158,16 @@ def test_sequences_hold_each_id_once(spark):
     assert packing.pack(documents(spark, [])).count() == 0
 
 
+def test_added_tokens_and_long_white_space_get_the_tokenizer_s_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: a control token inside a text, and a run of a million blanks.
+    texts = ["one<|endoftext|> two", f"a{' ' * 1_000_000}b"]
+    rows = packing.pack(documents(spark, texts), 1 << 21).orderBy("doc_id").collect()
+    expected = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts]
+    assert 50256 in expected[0]
+    assert [(r.doc_tokens, r.ids_crc32) for r in rows] == [(len(ids), zlib.crc32(ids.tobytes())) for ids in expected]
+
+
 # ---------------------------------------------------------------- pages
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
