@@ -2,9 +2,11 @@
 
 Documents are multisets of five-word runs. Weighted minimum hashes band them:
 two documents of similarity 0.8 meet in some band but for one pair in 40,000.
-Within a band, a document is compared with the one that meets most others, the
-likely original, so a group of n copies costs about n comparisons. Each
-comparison counts the real overlap of the two texts.
+Within a band, a document is first compared with the one that meets most others,
+the likely original, which joins most of a group of n copies in about n
+comparisons. Then members of a band that are still in different classes are
+compared with each other, so that copies which resemble only other copies are
+found too. Each comparison counts the real overlap of the two texts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ RUN = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+# Members of a band that meet in one task when classes are compared with each other.
+BLOCK = 500
 
 
 def run_counts(texts: pa.Array, length: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +55,7 @@ def run_counts(texts: pa.Array, length: int = RUN) -> tuple[np.ndarray, np.ndarr
 
 
 def banded(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``words`` (a hash of all words in order) and ``bands``, for documents with a word."""
+    """``doc_id``, ``words`` (a hash of all words in order), ``runs`` (how many) and ``bands``, for documents with a word."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -62,17 +66,22 @@ def banded(docs: DataFrame) -> DataFrame:
                 keys = mix(keys * np.uint64(3) + made[:, :, part])
             filled = np.isin(np.arange(batch.num_rows), row)
             lists = pa.FixedSizeListArray.from_arrays(signed(keys.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
-            columns = [batch.column("doc_id"), signed(whole), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "bands"]).filter(pa.array(filled))
+            total = pa.array(np.bincount(row, count, batch.num_rows).astype(np.int64))
+            columns = [batch.column("doc_id"), signed(whole), total, lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "runs", "bands"]).filter(pa.array(filled))
 
-    return docs.mapInArrow(hashed, "doc_id long, words long, bands array<long>")
+    return docs.mapInArrow(hashed, "doc_id long, words long, runs long, bands array<long>")
 
 
-def candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs (``doc``, ``hub``) to compare, from ``doc`` and ``bands``: at most one per document and band."""
-    spread = distinct.select("doc", F.explode("bands").alias("band"))
+def band_members(distinct: DataFrame) -> DataFrame:
+    """``band``, ``doc`` and ``runs`` for each band that several documents share, from ``doc``, ``runs`` and ``bands``."""
+    spread = distinct.select("doc", "runs", F.explode("bands").alias("band"))
     sizes = spread.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    met = stored(spread.join(stored(sizes, "bands"), "band"), "band-members")
+    return stored(spread.join(stored(sizes, "bands"), "band"), "band-members")
+
+
+def candidates(met: DataFrame) -> DataFrame:
+    """Pairs (``doc``, ``hub``) to compare first: at most one per document and band."""
     reach = met.groupBy("doc").agg(F.sum("size").alias("reach"))
     met = met.join(reach, "doc")
     hubs = met.groupBy("band").agg(F.max(F.struct("reach", (-F.col("doc")).alias("doc"))).alias("hub"))
@@ -80,6 +89,36 @@ def candidates(distinct: DataFrame) -> DataFrame:
     return met.join(hubs, "band").where("doc != hub").select("doc", "hub").distinct()
 
 
+def across_classes(met: DataFrame, roots: DataFrame, tested: DataFrame, least: float) -> DataFrame:
+    """All pairs (``doc``, ``hub``) that share a band but no class, but for ``tested`` ones.
+
+    Pairs whose numbers of runs alone rule out a similarity of ``least`` are left
+    out. Each pair has a member outside the largest class of its band, so only
+    those members are dealt to all blocks of the band.
+    """
+    # In a band of two, the pair has been compared.
+    met = met.where("size > 2").join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    met = met.select("band", "size", "doc", "runs", F.coalesce("root", "doc").alias("class"))
+    classes = met.groupBy("band", "class").agg(F.count("*").alias("held"))
+    mixed = classes.groupBy("band").agg(F.max(F.struct("held", "class")).alias("largest"), F.count("*").alias("classes"))
+    mixed = mixed.where("classes > 1").select("band", F.col("largest.class").alias("main"))
+    met = stored(met.join(mixed, "band").withColumn("blocks", F.ceil(F.col("size") / BLOCK)), "mixed-bands")
+    every = met.select("band", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), "doc", "runs", "class", "main")
+    other = met.where("class != main").select(
+        "band",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        *[F.col(name).alias(f"other_{name}") for name in ("doc", "runs", "class")],
+    )
+    pairs = every.join(other, ["band", "block"]).where(
+        (F.col("class") != F.col("other_class"))
+        & ((F.col("class") == F.col("main")) | (F.col("doc") < F.col("other_doc")))
+        & (F.least("runs", "other_runs") >= least * F.greatest("runs", "other_runs"))
+    )
+    pairs = pairs.select(F.least("doc", "other_doc").alias("doc"), F.greatest("doc", "other_doc").alias("hub")).distinct()
+    tested = tested.select(F.least("doc", "hub").alias("doc"), F.greatest("doc", "hub").alias("hub"))
+    return pairs.join(tested, ["doc", "hub"], "left_anti")
+
+
 def similar(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` whose texts have a weighted Jaccard similarity of at least ``least``."""
 
@@ -113,10 +152,13 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     marked = stored(banded(texts), "signatures")
-    distinct = marked.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
+    distinct = marked.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("runs").alias("runs"), F.first("bands").alias("bands"))
     distinct = stored(distinct, "distinct-texts")
-    pairs = stored(candidates(distinct), "pairs")
+    met = band_members(distinct)
+    pairs = stored(candidates(met), "pairs")
     roots = components(similar(texts, pairs, similarity))
+    rest = stored(across_classes(met, roots, pairs, similarity), "pairs-across-classes")
+    roots = components(roots.toDF("doc", "hub").unionByName(similar(texts, rest, similarity)))
     members = marked.select("doc_id", "words").join(distinct.select("words", "doc"), "words")
     members = members.join(roots, members.doc == roots.node, "left").select("doc_id", F.coalesce("root", "doc").alias("class_id"))
     moved = members.where("doc_id != class_id").distinct()

@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from skilldemand.llm import near_dedup
 from skilldemand.llm.bag_min_hash import signatures
 from skilldemand.llm.components import components
 from skilldemand.llm.line_dedup import drop_shared_lines
@@ -96,6 +98,17 @@ def test_near_copies_share_a_class(spark, texts):
     assert found[101] == found[102] == 90 and found[92] == 91 and found[93] == 93
 
 
+def test_copies_that_resemble_only_each_other(spark, monkeypatch):
+    words = [f"u{i}" for i in range(200)]
+    changed = [*words[:150], *(f"other{i}" for i in range(50))]
+    rows = [(1, words), (2, [*words, "end"]), (3, changed), (4, [*changed, "end"]), (5, [f"z{i}" for i in range(200)])]
+    # All texts meet in one band, whose hub is the first.
+    made = near_dedup.banded
+    monkeypatch.setattr(near_dedup, "banded", lambda docs: made(docs).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    found = near_copies(table(spark, [(i, " ".join(text)) for i, text in rows])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, drop_shared_lines, near_copies])
 def test_empty_table_and_missing_ids(spark, operator):
     assert operator(table(spark, [])).count() == 0
