@@ -2,8 +2,8 @@
 
 A page is read as a sequence of text blocks, each with its path of tags from the
 root. Text length and punctuation are averaged per path, smoothed over
-neighbouring blocks and fused into one score. The paths that score well lie in
-the content; everything below their common ancestor belongs to it, also short
+neighbouring blocks and fused into one score. The paths that score well beside
+the one with most of the text lie in the content; everything below their common ancestor belongs to it, also short
 blocks, but for elements that are never part of an article.
 """
 
@@ -13,6 +13,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from math import log
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -118,9 +119,12 @@ def main_text(page: str | None) -> str:
     fused = defaultdict(float)
     for (path, _), own, near in zip(blocks, ratios, smooth, strict=True):
         fused[path] += (own * near) ** 0.5 / counts[path]
-    best = max(fused.values())
-    content = [path for path, score in fused.items() if score >= _GOOD_SHARE * best]
-    top = max(content, key=lambda path: fused[path] * counts[path])
+    # The path with most of the text sets the limit, so that one long block elsewhere can't drive it out.
+    weights = defaultdict(float)
+    for path, text in blocks:
+        weights[path] += len(text) * log(2 + len(_PUNCTUATION.findall(text)))
+    top = max(weights, key=weights.get)
+    content = [path for path, score in fused.items() if score >= _GOOD_SHARE * fused[top]]
     root = tuple(commonprefix([path[:-1] for path in content]))
     for tag in ("article", "main"):
         if tag in top:

@@ -184,6 +184,14 @@ def test_article_of_a_page():
     assert main_text(plain) == "First part, of some length.\nNo\nSecond part, also long."
 
 
+def test_a_long_table_cell_does_not_drive_out_the_paragraphs():
+    paragraph = "Some words of a plain paragraph, as pages have them. " * 8
+    cell = "One, two, three and more of it. " * 47
+    rows = "".join(f"<p>{i} {paragraph}</p>" for i in range(20))
+    text = main_text(f"<body><div>{rows}<table><tr><td>{cell}</td></tr></table></div></body>")
+    assert text.split("\n") == [f"{i} {paragraph}".strip() for i in range(20)] + [cell.strip()]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no tags", "<", "<p", "<p>a < b</p>", "</p></p>", "<p>" * 5000 + "deep", "<script>never closed <p>x"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
