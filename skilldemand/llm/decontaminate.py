@@ -5,7 +5,8 @@ number become typed placeholders. Windows of five template words are joined by
 hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
 stands for one value in the document. Capitals say nothing about names in a text
-written mostly in capitals; it is compared in small letters, names included.
+written mostly in capitals; it is compared in small letters, names included. Questions shorter than a window are looked for
+word by word.
 """
 
 from __future__ import annotations
@@ -54,13 +55,13 @@ def template_words(words: Column) -> Column:
 
 def split_words(text: Column) -> Column:
     """The runs of letters and digits; a number with decimals or thousands is one of them."""
-    return F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{N}]+"), "")
 
 
-def window_keys(template: Column) -> Column:
-    """A hash of each window of template words, by its first word."""
-    starts = F.slice(template, F.lit(1), F.greatest(F.size(template) - (WINDOW - 1), F.lit(0)))
-    following = [lambda i, step=step: F.get(template, i + step) for step in range(1, WINDOW)]
+def window_keys(template: Column, width: int = WINDOW) -> Column:
+    """A hash of each window of ``width`` template words, by its first word."""
+    starts = F.slice(template, F.lit(1), F.greatest(F.size(template) - (width - 1), F.lit(0)))
+    following = [lambda i, step=step: F.get(template, i + step) for step in range(1, width)]
     return F.transform(starts, lambda first, i: F.xxhash64(first, *[word(i) for word in following]))
 
 
@@ -77,56 +78,72 @@ def readable(text: Column) -> Column:
 
 def keys(text: Column) -> Column:
     """The keys of all windows of a text."""
-    return bind(split_words(text), lambda words: bind(template_words(words), window_keys))
+    return bind(split_words(text), lambda words: bind(template_words(words), lambda template: window_keys(template)))
 
 
 def windows(text: Column) -> Column:
-    """The windows of a text with enough literal words: ``key``, and ``said``, the words themselves."""
+    """The windows of a text with enough literal words: ``key``, ``said`` (the words themselves) and ``at``, its place."""
 
     def described(words: Column, template: Column) -> Column:
         def window(key: Column, i: Column) -> Column:
             literal = F.size(F.filter(F.slice(template, i + 1, F.lit(WINDOW)), lambda word: ~word.between(NUMBER, UNIT)))
             said = F.array_join(F.slice(words, i + 1, F.lit(WINDOW)), " ")
-            return F.struct(key.alias("key"), said.alias("said"), literal.alias("literal"))
+            return F.struct(key.alias("key"), said.alias("said"), i.alias("at"), literal.alias("literal"))
 
         return F.filter(F.transform(window_keys(template), window), lambda x: x["literal"] >= MIN_LITERAL)
 
     return bind(split_words(text), lambda words: bind(template_words(words), lambda template: described(words, template)))
 
 
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs ``doc_id``, ``item_id`` of documents and the items shorter than a window whose words they hold in a row."""
+    items = benchmark.select("item_id", split_words(F.lower("text")).alias("words"))
+    items = items.where(F.size("words").between(1, WINDOW - 1))
+    sizes = sorted(row[0] for row in items.select(F.size("words")).distinct().collect())
+    if not sizes:
+        return docs.select("doc_id").join(items.select("item_id"), F.lit(False))
+    key = F.coalesce(*[F.when(F.size("words") == n, F.get(window_keys(F.col("words"), n), F.lit(0))) for n in sizes])
+    items, _ = bounded_broadcast(items.select("item_id", key.alias("key")), MAX_BROADCAST_WINDOWS)
+    phrases = bind(split_words(F.lower("text")), lambda words: F.concat(*[window_keys(words, n) for n in sizes]))
+    return docs.select("doc_id", F.explode_outer(phrases).alias("key")).join(items, "key").select("doc_id", "item_id").distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` of documents and the benchmark items they hold.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item is held by a document with at least ``share`` of its
     different windows, if these are verbatim or at most one in five of the
-    replaced values stands for several values. Also returns ``share``,
+    replaced values stands for several values. Items shorter than a window are held by documents with
+    all their words in a row, in capitals or not. Also returns ``share``,
     ``verbatim`` (the share of windows found without any replacement) and
     ``replaced`` (how many of the item's values differ in the document). Rows
-    with a null id or text, and items without a window of three literal words in
-    five, are never found.
+    with a null id or text, and longer items without a window of three literal
+    words in five, are never found.
     """
     # The outer forms of explode keep Spark from computing the arrays again in a filter below them.
     text = F.col("text")
+    benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     # Each item is looked for as written and in small letters.
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
-    items = items.select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
-    items = items.select("item_id", "form", F.inline_outer(windows(text)))
-    items = items.where("key IS NOT NULL").dropDuplicates(["item_id", "form", "key"])
-    items = items.select("item_id", "form", "key", F.col("said").alias("asked"))
-    items = items.join(items.groupBy("item_id", "form").agg(F.count("*").alias("total")), ["item_id", "form"])
+    written = docs.select("doc_id", readable(text).alias("text"))
+    items = benchmark.select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
+    items = items.select("item_id", "form", F.inline_outer(windows(text))).where("key IS NOT NULL")
+    items = items.select("item_id", "form", "key", F.col("said").alias("asked"), F.col("at").alias("asked_at"))
+    items = items.join(items.groupBy("item_id", "form").agg(F.count_distinct("key").alias("total")), ["item_id", "form"])
     items, _ = bounded_broadcast(items, MAX_BROADCAST_WINDOWS)
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", readable(text).alias("text"))
 
-    met = docs.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
+    met = written.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
     met = met.groupBy("doc_id", "item_id", "form").agg((F.count_distinct("key") / F.first("total")).alias("share"))
     met = stored(met.where(F.col("share") >= share), "template-matches")
 
-    few, _ = split_likely(docs, met)
-    few = few.join(met.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.inline_outer(windows(text)))
+    few, _ = split_likely(written, met)
+    few = few.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    few = few.select("doc_id", F.inline_outer(windows(text)))
     pairs = F.arrays_zip(F.split("asked", " ").alias("asked"), F.split("said", " ").alias("said"))
     pairs = F.filter(pairs, lambda pair: pair["asked"] != pair["said"])
-    found = few.join(items, "key").groupBy("doc_id", "item_id", "form").agg(
+    found = few.join(items, "key")
+    found = found.groupBy("doc_id", "item_id", "form").agg(
         (F.count_distinct(F.when(F.col("asked") == F.col("said"), F.col("key"))) / F.first("total")).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
@@ -136,7 +153,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     found = found.where((F.col("verbatim") >= share) | consistent)
     best = F.max(F.struct("share", "verbatim", (-F.col("replaced")).alias("kept"))).alias("best")
     found = found.groupBy("doc_id", "item_id").agg(best)
-    return found.select("doc_id", "item_id", "best.share", "best.verbatim", (-F.col("best.kept")).alias("replaced"))
+    found = found.select("doc_id", "item_id", "best.share", "best.verbatim", (-F.col("best.kept")).alias("replaced"))
+    whole = [F.lit(1.0).alias("share"), F.lit(1.0).alias("verbatim"), F.lit(0).alias("replaced")]
+    return found.unionByName(short_leaks(docs, benchmark).select("doc_id", "item_id", *whole))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

@@ -230,3 +230,10 @@ def test_inconsistent_values_are_no_leak(spark):
     same = question.replace("Anna", "Eva")
     found = decontaminate.leaks(documents(spark, [other, same]), benchmark).collect()
     assert [r.doc_id for r in found] == [1]
+
+
+def test_short_questions_inside_running_text(spark):
+    items = [(1, "What is the boiling point of water?"), (2, "Who wrote Hamlet?")]
+    texts = ["He asked: what else? What is the boiling point of water? Nobody knew.", "They said who wrote Hamlet and left.", "Who wrote it? Hamlet."]
+    found = decontaminate.leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2)}
