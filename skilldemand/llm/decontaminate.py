@@ -4,15 +4,14 @@ Texts are turned into templates: numbers, capitalised words and units after a
 number become typed placeholders. Windows of five template words are joined by
 hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
-stands for one value in the document. Capitals say nothing about names in a text
-written mostly in capitals; it is compared in small letters, names included. Questions shorter than a window are looked for
+stands for one value in the document. A passage in
+capitals or title case says nothing about names, so texts are also compared in
+small letters, names included. Questions shorter than a window are looked for
 word by word.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +64,6 @@ def window_keys(template: Column, width: int = WINDOW) -> Column:
     return F.transform(starts, lambda first, i: F.xxhash64(first, *[word(i) for word in following]))
 
 
-def readable(text: Column) -> Column:
-    """The text, in small letters if it is written mostly in capitals."""
-
-    def count(letters: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, letters, ""))
-
-    # Only texts with few small letters get their capitals counted.
-    small = count(ascii_lowercase)
-    return F.when((small * 4 < F.length(text)) & (small < count(ascii_uppercase)), F.lower(text)).otherwise(text)
-
-
 def keys(text: Column) -> Column:
     """The keys of all windows of a text."""
     return bind(split_words(text), lambda words: bind(template_words(words), lambda template: window_keys(template)))
@@ -125,21 +113,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     text = F.col("text")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    # Each item is looked for as written and in small letters.
-    written = docs.select("doc_id", readable(text).alias("text"))
+    # Items and documents are compared as written and in small letters.
     items = benchmark.select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
     items = items.select("item_id", "form", F.inline_outer(windows(text))).where("key IS NOT NULL")
     items = items.select("item_id", "form", "key", F.col("said").alias("asked"), F.col("at").alias("asked_at"))
     items = items.join(items.groupBy("item_id", "form").agg(F.count_distinct("key").alias("total")), ["item_id", "form"])
     items, _ = bounded_broadcast(items, MAX_BROADCAST_WINDOWS)
 
-    met = written.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
+    both = F.concat(keys(text), keys(F.lower(text)))
+    met = docs.select("doc_id", F.explode_outer(both).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
     met = met.groupBy("doc_id", "item_id", "form").agg((F.count_distinct("key") / F.first("total")).alias("share"))
     met = stored(met.where(F.col("share") >= share), "template-matches")
 
-    few, _ = split_likely(written, met)
+    few, _ = split_likely(docs, met)
     few = few.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
-    few = few.select("doc_id", F.inline_outer(windows(text)))
+    few = few.select("doc_id", F.explode(F.array(text, F.lower(text))).alias("text")).select("doc_id", F.inline_outer(windows(text)))
     pairs = F.arrays_zip(F.split("asked", " ").alias("asked"), F.split("said", " ").alias("said"))
     pairs = F.filter(pairs, lambda pair: pair["asked"] != pair["said"])
     found = few.join(items, "key")

@@ -237,3 +237,10 @@ def test_short_questions_inside_running_text(spark):
     texts = ["He asked: what else? What is the boiling point of water? Nobody knew.", "They said who wrote Hamlet and left.", "Who wrote it? Hamlet."]
     found = decontaminate.leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2)}
+
+
+def test_capitals_inside_an_ordinary_text(spark):
+    around = "these are only ordinary words in small letters that stand around it " * 20
+    benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    texts = [f"{around}{QUESTION.upper()} {around}", f"{around}{QUESTION.title()} {around}", around]
+    assert {r.doc_id for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()} == {0, 1}
