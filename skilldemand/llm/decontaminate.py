@@ -4,7 +4,7 @@ Texts are turned into templates: numbers, capitalised words and units after a
 number become typed placeholders. Windows of five template words are joined by
 hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
-stands for one value in the document. A passage in
+stands for one value, in the whole document or at one place of it. A passage in
 capitals or title case says nothing about names, so texts are also compared in
 small letters, names included. Questions shorter than a window are looked for
 word by word.
@@ -102,7 +102,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item is held by a document with at least ``share`` of its
     different windows, if these are verbatim or at most one in five of the
-    replaced values stands for several values. Items shorter than a window are held by documents with
+    replaced values stands for several values. This is judged over the whole
+    document and at each place by itself, so that several versions of an item
+    don't hide each other. Items shorter than a window are held by documents with
     all their words in a row, in capitals or not. Also returns ``share``,
     ``verbatim`` (the share of windows found without any replacement) and
     ``replaced`` (how many of the item's values differ in the document). Rows
@@ -130,12 +132,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     few = few.select("doc_id", F.explode(F.array(text, F.lower(text))).alias("text")).select("doc_id", F.inline_outer(windows(text)))
     pairs = F.arrays_zip(F.split("asked", " ").alias("asked"), F.split("said", " ").alias("said"))
     pairs = F.filter(pairs, lambda pair: pair["asked"] != pair["said"])
-    found = few.join(items, "key")
-    found = found.groupBy("doc_id", "item_id", "form").agg(
+    # Windows of one occurrence lie about as far apart as in the item. Places overlap by half; null is the whole document.
+    place = F.floor((F.col("at") - F.col("asked_at")) / F.greatest(F.floor(F.col("total") / 4), F.lit(1)))
+    found = few.join(items, "key").withColumn("place", F.explode(F.array(place, place + 1, F.lit(None).cast("long"))))
+    found = found.groupBy("doc_id", "item_id", "form", "place").agg(
+        (F.count_distinct("key") / F.first("total")).alias("here"),
         (F.count_distinct(F.when(F.col("asked") == F.col("said"), F.col("key"))) / F.first("total")).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
-    found = found.join(met, ["doc_id", "item_id", "form"])
+    found = found.where(F.col("here") >= share).join(met, ["doc_id", "item_id", "form"])
     found = found.withColumn("replaced", F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["asked"]))))
     consistent = (F.size("pairs") - F.col("replaced")) * 5 <= F.col("replaced")
     found = found.where((F.col("verbatim") >= share) | consistent)

@@ -232,6 +232,13 @@ def test_inconsistent_values_are_no_leak(spark):
     assert [r.doc_id for r in found] == [1]
 
 
+def test_several_versions_of_a_question_in_one_document(spark):
+    versions = [QUESTION.replace("Anna", a).replace("Tom", b).replace("12", n) for a, b, n in (("Maria", "Igor", "40"), ("Eva", "Leo", "31"))]
+    benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    found = decontaminate.leaks(documents(spark, [" ".join(versions), versions[0]]), benchmark).collect()
+    assert {r.doc_id for r in found} == {0, 1}
+
+
 def test_short_questions_inside_running_text(spark):
     items = [(1, "What is the boiling point of water?"), (2, "Who wrote Hamlet?")]
     texts = ["He asked: what else? What is the boiling point of water? Nobody knew.", "They said who wrote Hamlet and left.", "Who wrote it? Hamlet."]
