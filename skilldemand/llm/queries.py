@@ -6,20 +6,27 @@ Each query takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilldemand.llm import (
     decontaminate,
+    filter_audit,
     html_text,
     language_id,
+    language_model,
     line_dedup,
     near_dedup,
     packing,
     quality_model,
     quality_rules,
     substring_dedup,
+    vector_codes,
 )
+from skilldemand.llm.stages import stored
+from skilldemand.operators.joins import join_dimension
 from skilldemand.sources.tables import InputTables
 
 
@@ -83,3 +90,27 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     tables = InputTables(spark, root)
     return decontaminate.leaks(tables.table("documents"), tables.table("benchmark"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document's text is to a language model learnt from four fifths of them; the others are held out."""
+    docs = InputTables(spark, root).table("documents").select("doc_id", "text")
+    return language_model.score_texts(docs.withColumn("held_out", _remainder(5) == 1))
+
+
+def vector_codes_with_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as 16 bytes, with its error, that of all embeddings of its label, and a digest of the codebooks."""
+    vectors = InputTables(spark, root).table("embeddings").select("vec_id", "embedding", "label")
+    codes, books = vector_codes.compress(vectors)
+    codes = stored(codes.withColumn("label", F.to_json(F.array("label"))), "vector-codes")
+    errors = stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_dimension(codes, errors, ["label"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    tables = InputTables(spark, root)
+    return filter_audit.audit(tables.table("documents"), tables.table("labels"))
