@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilldemand.llm.byte_scan import Scan
+from skilldemand.llm.stages import stored
 from skilldemand.llm.texts import slices
 
 # A: under 200 words. B: fewer than half of the words are different. C: over 2 % capitals.
@@ -76,7 +77,7 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     all orders. Without documents there are no rows.
     """
     marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    judged = mark_copies(failures(docs)).join(marks, "doc_id", "left")
+    judged = mark_copies(stored(failures(docs), "filter-failures")).join(marks, "doc_id", "left")
     counts = judged.groupBy("part", "fails").agg(
         F.count("*").alias("docs"), F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("toxic") == 1).alias("toxic")
     )

@@ -4,9 +4,10 @@ Documents are multisets of five-word runs. Weighted minimum hashes band them:
 two documents of similarity 0.8 meet in some band but for one pair in 40,000.
 Within a band, a document is first compared with the one that meets most others,
 the likely original, which joins most of a group of n copies in about n
-comparisons. Then members of a band that are still in different classes are
-compared with each other, so that copies which resemble only other copies are
-found too. Each comparison counts the real overlap of the two texts.
+comparisons. Members of a band may then still be in different classes. Those that
+have one of their rarest word runs in common are compared with each other, so
+that copies which resemble only other copies are found too. Each comparison counts
+the real overlap of the two texts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ RUN = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
-# Members of a band that meet in one task when classes are compared with each other.
-BLOCK = 500
 
 
 def run_counts(texts: pa.Array, length: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,30 +88,63 @@ def candidates(met: DataFrame) -> DataFrame:
     return met.join(hubs, "band").where("doc != hub").select("doc", "hub").distinct()
 
 
-def across_classes(met: DataFrame, roots: DataFrame, tested: DataFrame, least: float) -> DataFrame:
-    """All pairs (``doc``, ``hub``) that share a band but no class, but for ``tested`` ones.
-
-    Pairs whose numbers of runs alone rule out a similarity of ``least`` are left
-    out. Each pair has a member outside the largest class of its band, so only
-    those members are dealt to all blocks of the band.
-    """
+def unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc`` and ``class`` of the documents that share a band with a document of another class."""
     # In a band of two, the pair has been compared.
     met = met.where("size > 2").join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-    met = met.select("band", "size", "doc", "runs", F.coalesce("root", "doc").alias("class"))
-    classes = met.groupBy("band", "class").agg(F.count("*").alias("held"))
-    mixed = classes.groupBy("band").agg(F.max(F.struct("held", "class")).alias("largest"), F.count("*").alias("classes"))
-    mixed = mixed.where("classes > 1").select("band", F.col("largest.class").alias("main"))
-    met = stored(met.join(mixed, "band").withColumn("blocks", F.ceil(F.col("size") / BLOCK)), "mixed-bands")
-    every = met.select("band", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), "doc", "runs", "class", "main")
-    other = met.where("class != main").select(
-        "band",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        *[F.col(name).alias(f"other_{name}") for name in ("doc", "runs", "class")],
+    met = stored(met.select("band", "doc", F.coalesce("root", "doc").alias("class")), "band-classes")
+    mixed = met.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return met.join(mixed.select("band"), "band", "left_semi").select("doc", "class").distinct()
+
+
+def rarest_runs(texts: DataFrame, least: float) -> DataFrame:
+    """``doc``, ``size``, ``run`` and ``place`` of the rarest word runs of each text, as many as it takes.
+
+    Runs are in one order for all texts, by how many texts hold them; ``place`` counts
+    from 1, and ``size`` counts all runs of the text. Each further use of a run in a text is a run
+    of its own, so texts are sets here. Two texts of similarity ``least`` or more
+    have one of the listed runs in common; runs that no other text holds are counted but not listed.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            row, run, count, _ = run_counts(batch.column("text"))
+            use = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            row, run = np.repeat(row, count), np.repeat(run, count)
+            size = np.bincount(row, minlength=batch.num_rows)
+            columns = [batch.column("doc").take(pa.array(row)), pa.array(size[row]), signed(mix(run + mix(use.astype(np.uint64))))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "size", "run"])
+
+    runs = stored(texts.mapInArrow(listed, "doc long, size long, run long"), "runs")
+    held = runs.groupBy("run").agg(F.count("*").alias("held")).where("held > 1")
+    lists = runs.join(held, "run").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("held", "run"))).alias("runs"))
+    alone = F.col("size") - F.size("runs")
+    needed = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    lists = lists.withColumn("alone", alone).withColumn("runs", F.slice("runs", F.lit(1), F.greatest(needed - alone, F.lit(0)).cast("int")))
+    return lists.select("doc", "size", "alone", F.posexplode("runs").alias("at", "entry")).select(
+        "doc", "size", "entry.run", (F.col("alone") + F.col("at") + 1).alias("place")
     )
-    pairs = every.join(other, ["band", "block"]).where(
+
+
+def across_classes(texts: DataFrame, classes: DataFrame, tested: DataFrame, least: float) -> DataFrame:
+    """Pairs (``doc``, ``hub``) of different classes that may have a similarity of ``least``, but for ``tested`` ones.
+
+    ``classes`` has the ``doc`` and ``class`` to look at. Of two texts that similar,
+    the shorter one has a run in common with the other among its very rarest. Where
+    that run stands in both says how much the texts can share at most; this rules out
+    nearly all pairs that only a common passage brings together.
+    """
+    needed, _ = split_likely(texts.withColumnRenamed("doc_id", "doc"), classes, "doc")
+    runs = stored(rarest_runs(needed.join(classes, "doc", "left_semi"), least).join(classes, "doc"), "rarest-runs")
+    both = 2 * least / (1 + least)
+    first = runs.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * both - 1e-9) + 1)
+    other = runs.select("run", *[F.col(name).alias(f"other_{name}") for name in ("doc", "size", "place", "class")])
+    sizes = F.col("size") + F.col("other_size")
+    pairs = first.join(other, "run").where(
         (F.col("class") != F.col("other_class"))
-        & ((F.col("class") == F.col("main")) | (F.col("doc") < F.col("other_doc")))
-        & (F.least("runs", "other_runs") >= least * F.greatest("runs", "other_runs"))
+        & ((F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("doc") < F.col("other_doc"))))
+        & (F.col("size") >= least * F.col("other_size") - 1e-9)
+        & (F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1 >= both / 2 * sizes - 1e-9)
     )
     pairs = pairs.select(F.least("doc", "other_doc").alias("doc"), F.greatest("doc", "other_doc").alias("hub")).distinct()
     tested = tested.select(F.least("doc", "hub").alias("doc"), F.greatest("doc", "hub").alias("hub"))
@@ -157,7 +189,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     met = band_members(distinct)
     pairs = stored(candidates(met), "pairs")
     roots = components(similar(texts, pairs, similarity))
-    rest = stored(across_classes(met, roots, pairs, similarity), "pairs-across-classes")
+    classes = stored(unsettled(met, roots), "unsettled")
+    rest = stored(across_classes(texts, classes, pairs, similarity), "pairs-across-classes")
     roots = components(roots.toDF("doc", "hub").unionByName(similar(texts, rest, similarity)))
     members = marked.select("doc_id", "words").join(distinct.select("words", "doc"), "words")
     members = members.join(roots, members.doc == roots.node, "left").select("doc_id", F.coalesce("root", "doc").alias("class_id"))
