@@ -111,6 +111,40 @@ def reached_from(keys: DataFrame, starts: DataFrame) -> DataFrame:
     return _materialise(met)
 
 
+def reached_since(edges: DataFrame) -> DataFrame:
+    """``skill_key, ancestor_key, since`` for each node and everything above it, itself included.
+
+    ``edges`` holds ``parent_key, child_key`` and the time ``since`` when each edge
+    exists. A node lies below another from the moment when one of the upward
+    paths between them is complete, which is the earliest, over all paths, of
+    the time of the path's latest edge. Each round climbs one edge from the pairs
+    that the last round found or found to be earlier, so cycles end.
+    """
+    edges = _materialise(edges.groupBy("parent_key", "child_key").agg(F.min("since").alias("since")))
+    steps, _ = bounded_broadcast(edges.withColumnRenamed("since", "added"))
+    nodes = edges.select(F.explode(F.array("parent_key", "child_key")).alias("skill_key"), F.lit(None).cast("timestamp").alias("since"))
+    # A null time stands for always, and greatest() skips nulls.
+    last = _materialise(nodes.distinct().select("skill_key", F.col("skill_key").alias("ancestor_key"), "since"))
+    met = last
+    while not last.isEmpty():
+        above = last.join(steps, F.col("ancestor_key") == F.col("child_key")).select(
+            "skill_key", F.col("parent_key").alias("ancestor_key"), F.greatest("since", "added").alias("since")
+        )
+        above = above.groupBy("skill_key", "ancestor_key").agg(_earliest("since").alias("since"))
+        before = met.select("skill_key", "ancestor_key", F.struct("since").alias("known"))
+        last = above.join(before, ["skill_key", "ancestor_key"], "left").where(
+            F.col("known").isNull() | (F.col("known.since").isNotNull() & (F.col("since").isNull() | (F.col("since") < F.col("known.since"))))
+        )
+        last = _materialise(last.drop("known"))
+        met = _materialise(met.union(last).groupBy("skill_key", "ancestor_key").agg(_earliest("since").alias("since")))
+    return met
+
+
+def _earliest(col: str) -> F.Column:
+    """The earliest time, where null is before all others."""
+    return F.when(F.bool_or(F.col(col).isNull()), None).otherwise(F.min(col))
+
+
 def descendant_pairs(paths: DataFrame, include_self: bool = False) -> DataFrame:
     """``skill_key, ancestor_key`` pairs from ancestor paths, optionally with each seed itself."""
     pairs = paths.select("skill_key", "ancestor_key")

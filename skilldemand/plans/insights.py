@@ -15,7 +15,8 @@ from skilldemand.plans.vocabulary import coverage
 from skilldemand.session import staged
 
 
-def _posting_month(col: str = "posted_at") -> F.Column:
+def posting_month(col: str = "posted_at") -> F.Column:
+    """First day of the month of a posting's own date; null if it can't be read."""
     return F.trunc(F.to_date(F.try_to_timestamp(F.col(col))), "month")
 
 
@@ -23,7 +24,7 @@ def monthly_skill_demand(spark: SparkSession, root: str) -> DataFrame:
     """Per posting month and skill: jobs naming it directly, and naming it or a descendant."""
     a = Analysis(spark, root)
     winners = X.first_ok_postings(a.core, "skill_keys", "posted_at").select(
-        "job_id", _posting_month().alias("month"), "skill_keys"
+        "job_id", posting_month().alias("month"), "skill_keys"
     ).where(F.col("month").isNotNull())
     mentions = winners.select("job_id", "month", F.explode("skill_keys").alias("skill_key"))
     direct = mentions.groupBy("month", "skill_key").agg(F.count(F.lit(1)).alias("direct_jobs"))
@@ -50,7 +51,7 @@ def taxonomy_gaps_by_month(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
     gaps = coverage(a.skills).where(F.col("coverage") == "job_only").select("skill_key")
     mentions = X.first_ok_postings(a.core, "skill_keys", "posted_at").select(
-        _posting_month().alias("month"), F.explode("skill_keys").alias("skill_key")
+        posting_month().alias("month"), F.explode("skill_keys").alias("skill_key")
     )
     counts = mentions.where(F.col("month").isNotNull()).groupBy("month", "skill_key").agg(F.count(F.lit(1)).alias("job_count"))
     counts = staged(counts.join(gaps, "skill_key", "left_semi"), "gap-months")
@@ -66,15 +67,28 @@ def taxonomy_gaps_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def field_members(keys: DataFrame) -> DataFrame:
+    """``field, skill_key`` for each top-level field, a parent that is no child, and every skill below it."""
+    tops = keys.select(F.col("parent_key").alias("skill_key")).join(
+        keys.select(F.col("child_key").alias("skill_key")), "skill_key", "left_anti"
+    )
+    return G.reached_from(keys, tops).withColumnRenamed("start", "field")
+
+
 def job_fields(spark: SparkSession, root: str) -> DataFrame:
     """The top-level taxonomy fields each job's skills belong to, with the number of its skills in each."""
     a = Analysis(spark, root)
-    keys = a.keys
-    tops = keys.select(F.col("parent_key").alias("skill_key")).join(
-        keys.select(F.col("child_key").alias("skill_key")), "skill_key", "left_anti"
+    return join_dimension(a.mentions, field_members(a.keys), ["skill_key"]).groupBy("job_id", "field").agg(F.count(F.lit(1)).alias("skills"))
+
+
+def asked_levels(competencies: F.Column) -> F.Column:
+    """Distinct ``skill_key, level`` pairs of a posting's named competencies that have a level from 1 to 7."""
+    levelled = F.filter(X.named_competencies(competencies), lambda c: c["sfia_level"].rlike(r"^[1-7]\z"))
+    pairs = F.transform(
+        levelled,
+        lambda c: F.transform(c["skill_keys"], lambda k: F.struct(k.alias("skill_key"), c["sfia_level"].cast("int").alias("level"))),
     )
-    members = G.reached_from(keys, tops).withColumnRenamed("start", "field")
-    return join_dimension(a.mentions, members, ["skill_key"]).groupBy("job_id", "field").agg(F.count(F.lit(1)).alias("skills"))
+    return F.array_distinct(F.flatten(pairs))
 
 
 def skill_level_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -84,15 +98,8 @@ def skill_level_demand(spark: SparkSession, root: str) -> DataFrame:
     its counting posting; repeats within the job are removed before any shuffle.
     """
     winners = X.first_ok_postings(Analysis(spark, root).shredded, "competencies")
-    levelled = F.filter(X.named_competencies(F.col("competencies")), lambda c: c["sfia_level"].rlike(r"^[1-7]\z"))
-    asked = F.flatten(
-        F.transform(
-            levelled,
-            lambda c: F.transform(c["skill_keys"], lambda k: F.struct(k.alias("skill_key"), c["sfia_level"].cast("int").alias("level"))),
-        )
-    )
     return (
-        winners.select(F.explode(F.array_distinct(asked)).alias("s"))
+        winners.select(F.explode(asked_levels(F.col("competencies"))).alias("s"))
         .groupBy("s.skill_key", "s.level")
         .agg(F.count(F.lit(1)).alias("jobs"))
     )

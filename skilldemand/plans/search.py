@@ -114,3 +114,43 @@ def subtree(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
     return subtree_rows(a.keys, a.skills, roots, a.frequencies, max_depth).select(
         F.col("root_id").alias("search_id"), "level", "skill_key", "name", "direct_frequency", "total_frequency", "job_count"
     )
+
+
+def bursts(searches: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Runs of searches that follow each other by at most ``gap``: first and last time, searches and unanswered ones.
+
+    ``searches`` has ``asked_at`` and ``answered``. Each day is cut into runs on its own. Only the
+    runs that begin or end within ``gap`` of midnight, at most two a day, are then
+    put in one order and joined across it.
+    """
+    session = F.session_window("asked_at", gap)  # takes in a search exactly that far from the one before
+    gap = F.expr(f"INTERVAL {gap}")
+    runs = searches.groupBy(F.to_date("asked_at").alias("day"), session).agg(
+        F.min("asked_at").alias("started_at"),
+        F.max("asked_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(~F.col("answered")).alias("unanswered"),
+    )
+    columns = ["started_at", "ended_at", "searches", "unanswered"]
+    runs = staged(runs.select("day", *columns), "search-runs")
+    midnight = F.col("day").cast("timestamp")
+    at_edge = (F.col("started_at") <= midnight + gap) | (F.col("ended_at") + gap >= midnight + F.expr("INTERVAL 1 day"))
+    in_order = Window.orderBy("started_at")
+    begins = F.coalesce(F.col("started_at") > F.lag("ended_at").over(in_order) + gap, F.lit(True))
+    edges = runs.where(at_edge).withColumn("begins", begins.cast("int"))
+    edges = edges.withColumn("burst", F.sum("begins").over(in_order)).groupBy("burst").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("searches").alias("searches"),
+        F.sum("unanswered").alias("unanswered"),
+    )
+    return runs.where(~at_edge).select(columns).unionByName(edges.select(columns))
+
+
+def search_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of skill searches in quick succession, with how many found nothing, to see when users look in vain."""
+    a = Analysis(spark, root)
+    found = match_terms(_requests(a, "skill"), a.skills.select(F.col("skill_key").alias("key"), "name")).select("search_id").distinct()
+    asked = a.inputs.searches().where(F.col("kind") == "skill").select("search_id", "asked_at")
+    asked = asked.join(found.withColumn("found", F.lit(True)), "search_id", "left")
+    return bursts(asked.select("asked_at", F.col("found").isNotNull().alias("answered")))

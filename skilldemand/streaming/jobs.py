@@ -45,14 +45,14 @@ def read_posting_stream(
     )
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_stream(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _new_jobs(lines: DataFrame) -> DataFrame:
+def new_jobs(lines: DataFrame) -> DataFrame:
     """The counting postings of jobs that no earlier batch of the stream has counted.
 
     ``lines`` is a stream of posting lines; write the result in update mode. That
@@ -66,7 +66,7 @@ def _new_jobs(lines: DataFrame) -> DataFrame:
         F.min(F.when(X.is_ok(), F.col("seen"))).alias("counted"),
         F.max("seen").alias("latest"),
     )
-    return jobs.where("counted = latest").select("job_id", "posting.posted_at", "posting.skill_keys")
+    return jobs.where("counted = latest").select("job_id", "posting.received_at", "posting.posted_at", "posting.skill_keys")
 
 
 # ------------------------------------------------------------------ loads
@@ -82,7 +82,7 @@ def stream_postings_load(
     def merge(batch: DataFrame, batch_id: int) -> None:
         load_batch(wh, X.shred_postings(batch), None, batch=f"stream-{batch_id}")
 
-    _run(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
+    run_stream(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
     return vocabulary(Warehouse(spark, wh.root))
 
 
@@ -108,8 +108,8 @@ def stream_skill_frequencies(
         parts = Q.add_parts(wh.read("frequency_parts"), Q.frequency_parts(T.mentions_of(jobs), paths))
         wh.commit({"frequency_parts": parts}, batch=name)
 
-    jobs = _new_jobs(read_posting_stream(spark, source, files))
-    _run(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    jobs = new_jobs(read_posting_stream(spark, source, files))
+    run_stream(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return Q.frequencies_from_parts(Warehouse(spark, wh.root).read("frequency_parts"))
 
 
@@ -134,8 +134,8 @@ def stream_daily_skill_demand(
         )
         wh.commit({}, batch=name, appended={"daily_demand": counts})
 
-    jobs = _new_jobs(read_posting_stream(spark, source, files))
-    _run(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    jobs = new_jobs(read_posting_stream(spark, source, files))
+    run_stream(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     added = Warehouse(spark, wh.root).read("daily_demand")
     return added.groupBy("day", "skill_key").agg(F.sum("job_count").cast("bigint").alias("job_count"))
 
@@ -160,7 +160,7 @@ def stream_validation_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch-{batch_id:08d}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     latest = sorted(r["name"] for r in _list_batches(spark, out))
     return spark.read.parquet(f"{out}/{latest[-1]}") if latest else spark.createDataFrame([], "file string, status string, lines bigint")
 
