@@ -12,6 +12,7 @@ load that stopped part way is resumed by running it again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,21 +84,6 @@ def load_batch(
         changed["competency_links"] = T.upsert_competencies(cur["competency_links"], batch_links, competency_mode)
 
     line_status = lines.select("file", "pos", "job_id", "status").distinct()
-    counts = line_status.agg(
-        F.count(F.lit(1)).alias("postings_total"),
-        F.count_if(F.col("status") == "ok").alias("postings_succeeded"),
-        F.count_if(F.col("status").isin(FAILED)).alias("postings_failed"),
-    ).first()
-    metrics = {
-        "postings_total": counts["postings_total"],
-        "postings_succeeded": counts["postings_succeeded"],
-        "postings_failed": counts["postings_failed"],
-        "competencies_written": batch_links.select("competency").distinct().count(),
-        "taxonomy_skills_created": nodes.count(),
-        "edges_added": fresh_edges.count(),
-        "job_skills_tagged": batch_skills.count(),
-    }
-    metrics["edges_skipped"] = tax.count() - metrics["edges_added"]
     quarantine = line_status.where(F.col("status") != "ok")
     if failed_files is not None:
         failed = failed_files.select(
@@ -106,15 +92,45 @@ def load_batch(
             F.lit(None).cast("bigint").alias("job_id"),
             F.concat(F.col("reason"), F.lit("_file")).alias("status"),
         )
-        metrics["files_failed"] = failed.count()
         quarantine = quarantine.unionByName(failed)
-    audit = spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
-        "batch", F.lit(batch)
-    )
+    metrics = {}
+
+    def audit() -> DataFrame:
+        counts = line_status.agg(
+            F.count(F.lit(1)).alias("postings_total"),
+            F.count_if(F.col("status") == "ok").alias("postings_succeeded"),
+            F.count_if(F.col("status").isin(FAILED)).alias("postings_failed"),
+        )
+        metrics.update(counts.first().asDict())
+        metrics.update(
+            row_counts(
+                competencies_written=batch_links.select("competency").distinct(),
+                taxonomy_skills_created=nodes,
+                edges_added=fresh_edges,
+                edges_skipped=tax,
+                job_skills_tagged=batch_skills,
+                **({} if failed_files is None else {"files_failed": failed_files}),
+            )
+        )
+        metrics["edges_skipped"] -= metrics["edges_added"]
+        return audit_rows(spark, metrics, batch)
+
     wh.commit(changed, batch=batch, quarantine=quarantine, audit=audit, appended=appended)
     return metrics
 
 
+def audit_rows(spark: SparkSession, metrics: dict[str, int], batch: str | None) -> DataFrame:
+    """``metric, value, batch`` as the audit log keeps them."""
+    return spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn("batch", F.lit(batch))
+
+
+def row_counts(**tables: DataFrame) -> dict[str, int]:
+    """How many rows each table has, in one job."""
+    named = [df.select(F.lit(name).alias("name")) for name, df in tables.items()]
+    counts = reduce(DataFrame.union, named).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    return dict.fromkeys(tables, 0) | {row["name"]: row["rows"] for row in counts.collect()}
+
+
 def job_tables(winners: DataFrame) -> dict[str, DataFrame]:
     """The rows that jobs' counting postings give to each table kept per job."""
     return {
@@ -150,12 +166,10 @@ def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | No
         "edges_skipped": taxonomy_edges.count() - added,
         "taxonomy_skills_created": nodes.count(),
     }
-    audit = wh.spark.createDataFrame(sorted(metrics.items()), "metric string, value bigint").withColumn(
-        "batch", F.lit(batch)
-    )
     known = TX.end_keys(cur["edges"].unionByName(fresh))
     skills = cur["skills"].unionByName(nodes)
     skills = T.tag_skill_provenance(skills, skills.where("in_job_data"), known)
+    audit = partial(audit_rows, wh.spark, metrics, batch)
     wh.commit({"skills": skills}, batch=batch, audit=audit, appended={"edges": fresh})
     return metrics
 

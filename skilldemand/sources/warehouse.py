@@ -26,7 +26,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +59,10 @@ MAX_PARTS = 64
 _COMMIT_SCHEMA = "snapshot bigint, committed_at string, batch string, since bigint, tables string"
 
 
+def _overwrite(rows: DataFrame | Callable[[], DataFrame], path: str) -> None:
+    (rows() if callable(rows) else rows).write.mode("overwrite").parquet(path)
+
+
 class Warehouse:
     """The stored tables under one root folder."""
 
@@ -129,7 +136,7 @@ class Warehouse:
         changed: dict[str, DataFrame],
         batch: str | None = None,
         quarantine: DataFrame | None = None,
-        audit: DataFrame | None = None,
+        audit: Callable[[], DataFrame] | None = None,
         appended: dict[str, DataFrame] | None = None,
         reset: bool = False,
     ) -> int:
@@ -139,7 +146,8 @@ class Warehouse:
         appended last; until then readers keep seeing the old snapshot. Folders
         of a commit that never published are unreferenced, so a rerun of the
         same commit overwrites them. ``reset`` marks a clear: batches applied
-        before it no longer count as finished.
+        before it no longer count as finished. ``audit`` is called while the tables
+        are written, so that counting its metrics takes no time of its own.
         """
         head = self.head()
         snap = head["snapshot"] + 1
@@ -148,19 +156,20 @@ class Warehouse:
         for name in [n for n in appended if len(paths.get(n, [])) >= MAX_PARTS]:
             stored = self.read(name)
             changed = {**changed, name: stored.unionByName(appended.pop(name).select(*stored.columns))}
+        writes = []
         for name, df in {**changed, **appended}.items():
             path = f"{self.root}/snap-{snap:06d}/{name}"
             columns = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).columns
-            df.select(*columns).write.mode("overwrite").parquet(path)
+            writes.append((df.select(*columns), path))
             paths[name] = paths.get(name, []) + [path] if name in appended else [path]
         if quarantine is not None:
-            quarantine.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
-                f"{self.root}/quarantine/snap-{snap:06d}"
-            )
+            writes.append((quarantine.withColumn("snapshot", F.lit(snap)), f"{self.root}/quarantine/snap-{snap:06d}"))
         if audit is not None:
-            audit.withColumn("snapshot", F.lit(snap)).write.mode("overwrite").parquet(
-                f"{self.root}/audit/snap-{snap:06d}"
-            )
+            writes.insert(0, (lambda: audit().withColumn("snapshot", F.lit(snap)), f"{self.root}/audit/snap-{snap:06d}"))
+        # The tables don't depend on each other, so small ones are written while a large one is.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in [pool.submit(inheritable_thread_target(self.spark)(_overwrite), *write) for write in writes]:
+                done.result()
         record = {
             "snapshot": snap,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),

@@ -13,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as B
+from skilldemand.operators import extract as X
 from skilldemand.operators.spelling import meant_keys
-from skilldemand.plans import adverts, bundles, search, trends
+from skilldemand.plans import adverts, bundles, history, search, trends
 from skilldemand.streaming import weekly
 
 LINES = "file string, pos bigint, received_at timestamp, doc string"
@@ -281,3 +282,50 @@ def test_weekly_demand_is_final_and_late_jobs_stay_apart(spark, data_dir, tmp_ro
     assert {tuple(r) for r in tables.late_jobs().collect()} == late and late
     # The same lines in one batch give the same weeks.
     assert {tuple(r) for r in weekly.stream_weekly_demand_job(spark, root).collect()} == exp
+
+
+def versions_by_hand(rows):
+    current, found = {}, []
+    for row in sorted(B.distinct_lines(rows), key=lambda r: (r["received_at"], r["file"], r["pos"])):
+        status, job = B.validate(row["doc"])
+        if status != "ok":
+            continue
+        skills = sorted(set(B.skill_keys(json.loads(row["doc"]))), key=str.encode)
+        last = current.get(job)
+        if last is None or last[4] != skills:
+            before = set(skills if last is None else last[4])
+            new = [job, 1 if last is None else last[1] + 1, row["received_at"], None, skills, len(set(skills) - before), len(before - set(skills))]
+            if last is not None:
+                last[3] = row["received_at"]
+            current[job] = new
+            found.append(new)
+    return sorted(found, key=lambda v: v[:2])
+
+
+def test_job_versions(spark, tables):
+    root, read, *_ = tables
+    exp = versions_by_hand(read["postings"])
+    assert sorted(map(list, history.job_versions(spark, root).collect()), key=lambda v: v[:2]) == exp
+    postings = history.posted_sets(X.shred_postings(spark.read.parquet(f"{root}/postings.parquet"))).persist()
+    stored = history.changes(postings.where("received_at < '2026-02-01'")).persist()
+    for batch in ("< '2026-02-01'", "BETWEEN '2026-02-01' AND '2026-05-01'", "> '2026-05-01'", "> '2026-05-01'"):
+        stored = history.merge_changes(stored, postings.where(f"received_at {batch}")).persist()
+    assert sorted(map(list, history.versions(stored).collect()), key=lambda v: v[:2]) == exp
+
+
+def test_board_value(spark, tables):
+    root, read, _, winners = tables
+    counts, boards = collections.defaultdict(lambda: [0, 0, 0, 0, 0]), collections.defaultdict(set)
+    board_of = lambda row: (row["file"].split("/") + [""])[1]
+    for row in B.distinct_lines(read["postings"]):
+        status, job = B.validate(row["doc"])
+        counts[board_of(row)][0] += 1
+        counts[board_of(row)][1] += status != "ok"
+        if status == "ok":
+            boards[job].add(board_of(row))
+    for job, names in boards.items():
+        for name in names:
+            counts[name][2] += 1
+        counts[board_of(winners[job])][3] += 1
+        counts[board_of(winners[job])][4] += len(names) == 1
+    assert {tuple(r) for r in history.board_value(spark, root).collect()} == {(k, *v) for k, v in counts.items()}
