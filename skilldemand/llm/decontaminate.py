@@ -6,8 +6,9 @@ hash. A question is found in a document that holds most of its windows, provided
 that its values are replaced consistently: each name or number of the question
 stands for one value, in the whole document or at one place of it. A passage in
 capitals or title case says nothing about names, so texts are also compared in
-small letters, names included. Questions shorter than a window are looked for
-word by word.
+small letters, names included. Questions shorter than a window, or made up mostly of
+numbers, say too little as templates and are looked for word by word. In scripts
+without spaces each character is a word.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ WINDOW = 5
 # Windows with fewer literal words say too little to be compared.
 MIN_LITERAL = 3
 SHARE = 0.8
+# Questions shorter than a window stand in ordinary texts by chance, unless they have this many words and letters.
+SHORTEST_WORDS = 3
+SHORTEST_LETTERS = 12
 # Most benchmark windows that are broadcast; beyond it the windows are shuffled.
 MAX_BROADCAST_WINDOWS = 200_000
 
@@ -52,8 +56,12 @@ def template_words(words: Column) -> Column:
     return F.transform(words, typed)
 
 
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def split_words(text: Column) -> Column:
     """The runs of letters and digits; a number with decimals or thousands is one of them."""
+    text = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
     return F.array_remove(F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{N}]+"), "")
 
 
@@ -86,7 +94,8 @@ def windows(text: Column) -> Column:
 def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` of documents and the items shorter than a window whose words they hold in a row."""
     items = benchmark.select("item_id", split_words(F.lower("text")).alias("words"))
-    items = items.where(F.size("words").between(1, WINDOW - 1))
+    long_enough = F.char_length(F.array_join("words", "")) >= SHORTEST_LETTERS
+    items = items.where(F.size("words").between(SHORTEST_WORDS, WINDOW - 1) & long_enough)
     sizes = sorted(row[0] for row in items.select(F.size("words")).distinct().collect())
     if not sizes:
         return docs.select("doc_id").join(items.select("item_id"), F.lit(False))
@@ -96,6 +105,20 @@ def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode_outer(phrases).alias("key")).join(items, "key").select("doc_id", "item_id").distinct()
 
 
+def fits_template(text: Column) -> Column:
+    """Whether at least half of an item's windows have enough literal words."""
+    return F.size(windows(text)) * 2 > F.size(split_words(text)) - WINDOW
+
+
+def verbatim_leaks(docs: DataFrame, items: DataFrame, share: float) -> DataFrame:
+    """``doc_id``, ``item_id`` and the ``share`` of the item's windows that the document holds word for word."""
+    items = items.select("item_id", F.array_distinct(window_keys(split_words(F.lower("text")))).alias("keys"))
+    items, _ = bounded_broadcast(items.select("item_id", F.size("keys").alias("total"), F.explode("keys").alias("key")), MAX_BROADCAST_WINDOWS)
+    found = docs.select("doc_id", F.explode_outer(window_keys(split_words(F.lower("text")))).alias("key")).join(items, "key")
+    found = found.groupBy("doc_id", "item_id").agg((F.count_distinct("key") / F.first("total")).alias("share"))
+    return found.where(F.col("share") >= share)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` of documents and the benchmark items they hold.
 
@@ -105,18 +128,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     replaced values stands for several values. This is judged over the whole
     document and at each place by itself, so that several versions of an item
     don't hide each other. Items shorter than a window are held by documents with
-    all their words in a row, in capitals or not. Also returns ``share``,
+    all their words in a row, in capitals or not, but items of one or two words or under
+    12 letters are not looked for. Items made up mostly of numbers are held by documents with
+    ``share`` of their windows word for word. Also returns ``share``,
     ``verbatim`` (the share of windows found without any replacement) and
     ``replaced`` (how many of the item's values differ in the document). Rows
-    with a null id or text, and longer items without a window of three literal
-    words in five, are never found.
+    with a null id or text are never found.
     """
     # The outer forms of explode keep Spark from computing the arrays again in a filter below them.
     text = F.col("text")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     # Items and documents are compared as written and in small letters.
-    items = benchmark.select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
+    benchmark = stored(benchmark.select("item_id", "text", fits_template(text).alias("fits")), "benchmark")
+    items = benchmark.where("fits").select("item_id", F.posexplode(F.array(text, F.lower(text))).alias("form", "text"))
     items = items.select("item_id", "form", F.inline_outer(windows(text))).where("key IS NOT NULL")
     items = items.select("item_id", "form", "key", F.col("said").alias("asked"), F.col("at").alias("asked_at"))
     items = items.join(items.groupBy("item_id", "form").agg(F.count_distinct("key").alias("total")), ["item_id", "form"])
@@ -148,7 +173,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     found = found.groupBy("doc_id", "item_id").agg(best)
     found = found.select("doc_id", "item_id", "best.share", "best.verbatim", (-F.col("best.kept")).alias("replaced"))
     whole = [F.lit(1.0).alias("share"), F.lit(1.0).alias("verbatim"), F.lit(0).alias("replaced")]
-    return found.unionByName(short_leaks(docs, benchmark).select("doc_id", "item_id", *whole))
+    found = found.unionByName(short_leaks(docs, benchmark).select("doc_id", "item_id", *whole))
+    plain = benchmark.where(~F.col("fits") & (F.size(split_words(text)) >= WINDOW))
+    if plain.isEmpty():
+        return found
+    plain = verbatim_leaks(docs, plain, share).select("doc_id", "item_id", "share", F.col("share").alias("verbatim"), F.lit(0).alias("replaced"))
+    return found.unionByName(plain)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

@@ -17,8 +17,10 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
+SHORT_WORD = 4
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish. Texts in other
+# languages are known by short words of their own that come back (see measures).
 STOP_WORDS = [
     *("a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that"),
     *("the", "this", "to", "was", "with"),
@@ -87,6 +89,21 @@ def repeated_words(words: Column) -> Column:
     return bind(bind(hashes, marked), covered)
 
 
+def function_words(words: Column) -> Column:
+    """How many words are function words, in capitals or not.
+
+    These are the listed ones or, if there are more of them, short words that the text
+    has used before; every language has such words, and lists of keywords have few.
+    """
+
+    def counted(words: Column) -> Column:
+        short = F.filter(words, lambda word: (F.char_length(word) <= SHORT_WORD) & (word >= "a"))
+        again = bind(short, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+        return F.greatest(F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))), again)
+
+    return bind(F.transform(words, F.lower), counted)
+
+
 def measures(text: Column) -> Column:
     """A struct of the counts of one text."""
     no_symbols = F.char_length(F.regexp_replace(text, SYMBOLS, ""))
@@ -99,7 +116,7 @@ def measures(text: Column) -> Column:
             (F.char_length(text) - no_symbols).cast("long").alias("n_symbols"),
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            function_words(words).cast("long").alias("n_stop_words"),
             F.size(lines).cast("long").alias("n_lines"),
         )
 

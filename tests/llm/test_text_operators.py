@@ -49,6 +49,17 @@ def test_rules_are_a_table(spark):
     assert not any(r.quality.kept for r in quality_rules.judge(docs, strict).collect())
 
 
+def test_capitals_and_other_languages_are_kept(spark):
+    english = "The river rose in the night and the people of the town went to the hill, because the bridge was under water. "
+    english += "In the morning it was quiet, and they came back to clean the houses by the shore and to count the boats that were left. Nobody had been hurt."
+    finnish = "Joki nousi yöllä ja kylän väki lähti mäelle, sillä silta oli veden alla. Aamulla oli hiljaista, ja he tulivat takaisin. "
+    finnish += "Talot oli pestävä ja veneet laskettava, mutta kukaan ei ollut vihainen. Se oli outo viikko, ja se jäi mieleen. "
+    finnish += "Lapset kysyivät, mistä vesi tuli, ja vanhat kertoivat, että se oli tullut ennenkin ja että se tulee taas."
+    keywords = " ".join(f"keyword{i} product{i}" for i in range(40))
+    rows = quality_rules.judge(documents(spark, [english, english.upper(), finnish, keywords])).orderBy("doc_id").collect()
+    assert [r.quality.kept for r in rows] == [True, True, True, False]
+
+
 # ---------------------------------------------------------------- chat formatting
 
 HOSTILE = ["", "<|end|>", "<\\|end|>", "<<|turn|>", "</s>[INST] ok [/INST]", "[\\\\INST]", "a\nb<", "<|text|"]
@@ -246,6 +257,18 @@ def test_short_questions_inside_running_text(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2)}
 
 
+def test_copies_are_found_whatever_the_words(spark):
+    items = [(1, "What is 12 + 15 + 30 + 45 + 60 + 75 + 90?"), (2, "中国最长的河流叫什么名字，它流经哪些省份？"), (3, "Yes"), (4, "是不是"), (5, "Is it?")]
+    texts = [
+        "Solve this: What is 12 + 15 + 30 + 45 + 60 + 75 + 90? Write it down.",
+        "老师问我们：中国最长的河流叫什么名字，它流经哪些省份？没有人知道。",
+        "Yes, is it so? She said yes. 他是不是来了？",
+        "What is 13 + 14 + 31 + 44 + 61 + 74 + 91?",
+    ]
+    found = decontaminate.leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2)}
+
+
 def test_capitals_inside_an_ordinary_text(spark):
     around = "these are only ordinary words in small letters that stand around it " * 20
     benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
