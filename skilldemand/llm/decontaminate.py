@@ -56,12 +56,14 @@ def template_words(words: Column) -> Column:
     return F.transform(words, typed)
 
 
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese. The range around them is looked for first, since it is read faster.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF])"
+_AROUND = r"[\u0E00-\uFAFF]"
 
 
 def split_words(text: Column) -> Column:
     """The runs of letters and digits; a number with decimals or thousands is one of them."""
-    text = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
+    text = F.when(text.rlike(_AROUND), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
     return F.array_remove(F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{N}]+"), "")
 
 
