@@ -62,9 +62,9 @@ _AROUND = r"[\u0E00-\uFAFF]"
 
 
 def split_words(text: Column) -> Column:
-    """The runs of letters and digits; a number with decimals or thousands is one of them."""
+    """The runs of letters, their marks and digits; a number with decimals or thousands is one of them."""
     text = F.when(text.rlike(_AROUND), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
-    return F.array_remove(F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1"), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def window_keys(template: Column, width: int = WINDOW) -> Column:
@@ -75,8 +75,13 @@ def window_keys(template: Column, width: int = WINDOW) -> Column:
 
 
 def keys(text: Column) -> Column:
-    """The keys of all windows of a text."""
-    return bind(split_words(text), lambda words: bind(template_words(words), lambda template: window_keys(template)))
+    """The keys of all windows of a text, as written and in small letters."""
+
+    def both(words: Column) -> Column:
+        forms = (words, F.transform(words, F.lower))
+        return F.concat(*[bind(template_words(form), lambda template: window_keys(template)) for form in forms])
+
+    return bind(split_words(text), both)
 
 
 def windows(text: Column) -> Column:
@@ -149,8 +154,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     items = items.join(items.groupBy("item_id", "form").agg(F.count_distinct("key").alias("total")), ["item_id", "form"])
     items, _ = bounded_broadcast(items, MAX_BROADCAST_WINDOWS)
 
-    both = F.concat(keys(text), keys(F.lower(text)))
-    met = docs.select("doc_id", F.explode_outer(both).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
+    met = docs.select("doc_id", F.explode_outer(keys(text)).alias("key")).join(items.select("item_id", "form", "key", "total"), "key")
     met = met.groupBy("doc_id", "item_id", "form").agg((F.count_distinct("key") / F.first("total")).alias("share"))
     met = stored(met.where(F.col("share") >= share), "template-matches")
 
