@@ -24,8 +24,11 @@ from skilldemand.llm.texts import slices
 
 # Elements whose content is not text of the page.
 _HIDDEN = r"script|style|noscript|template|textarea|iframe|svg|title"
+# The rest of a tag; a > inside a quoted value doesn't end it. Where the > is missing, the next tag ends
+# it, so that no part of a page is read again for each tag before it.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))|<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:{_ATTRIBUTES}(?<=/)>|{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z))|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})(?:>|(?=<)|\Z)|<[!?][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -79,8 +82,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         tag = (token[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in _VOID and tag in _INLINE:
-            continue
+        if not tag or tag in _VOID and tag in _INLINE or page[at - 1] != ">":
+            continue  # a tag without its end opens nothing
         if tag not in _INLINE:
             close()
         if token[2]:

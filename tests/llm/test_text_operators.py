@@ -203,6 +203,11 @@ def test_a_long_table_cell_does_not_drive_out_the_paragraphs():
     assert text.split("\n") == [f"{i} {paragraph}".strip() for i in range(20)] + [cell.strip()]
 
 
+def test_quoted_values_do_not_end_a_tag():
+    page = """<article><p>One <img alt="a > b" src=x>two <a title='x > y' href = "/?a=b">three</a>.</p><p class=it's>Four "5 > 4".</p></article>"""
+    assert main_text(page) == 'One two three.\nFour "5 > 4".'
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no tags", "<", "<p", "<p>a < b</p>", "</p></p>", "<p>" * 5000 + "deep", "<script>never closed <p>x"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
