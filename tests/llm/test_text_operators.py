@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -208,6 +210,74 @@ def test_quoted_values_do_not_end_a_tag():
     assert main_text(page) == 'One two three.\nFour "5 > 4".'
 
 
+def test_names_of_elements_and_the_header_of_an_article():
+    text = "A paragraph with some words in it, as articles have them, and then some more. " * 3
+    page = f"""<body><header><p>Site</p></header><article><header class="post-header"><h1>Title</h1><p>By me</p></header>
+    <p>{text}</p><p class="related-work">Others did this too.</p><ul><li><a href="/1">Sports</a></li><li><a href="/2">News</a></li></ul>
+    <div class="related-posts"><p>{text}</p></div><div id="userComments"><p>{text}</p></div><div class="google-ad">Buy.</div></article></body>"""
+    assert main_text(page) == f"Title\n{text.strip()}\nOthers did this too."
+
+
+def test_the_path_with_most_of_the_text_decides_against_an_article_element():
+    text = "A paragraph with some words in it, as articles have them, and then some more. " * 3
+    teaser = "<article><p>A short teaser.</p></article>"
+    page = f"<body><div>{teaser}</div><div><h1>Title</h1><div><p>{text}</p><p>{text}</p></div></div></body>"
+    assert main_text(page) == f"Title\n{text.strip()}\n{text.strip()}"
+
+
+class _ArticleText(HTMLParser):
+    """The text of the article by the standard library's parser; enough for pages whose elements are all closed."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks, self.inside, self.hidden = [""], False, 0
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        self.inside |= tag == "article"
+        self.hidden += tag in ("script", "form", "aside")
+        self.blocks += [""] if tag in ("p", "h2", "li", "td", "blockquote", "div") else []
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        self.hidden -= tag in ("script", "form", "aside")
+        self.blocks += [""] if tag in ("p", "h2", "li", "td", "blockquote", "div") else []
+
+    def handle_data(self, data):
+        if self.inside and not self.hidden:
+            self.blocks[-1] += data
+
+
+def test_random_articles_equal_a_plain_parser():
+    rng = random.Random(5)
+    words = ["plain", "words,", "&amp;", "caf&eacute;", "&#8211;", "<b>bold</b>", "<i title='a > b'>it</i>", "x\n y", "end.", "&lt;p&gt;", "<!-- no -->"]
+
+    def piece(depth):
+        text = " ".join(rng.choices(words, k=rng.randint(1, 40)))
+        kind = rng.choice(["p", "p", "h2", "blockquote", "div", "list", "table", "script", "form", "aside"])
+        if kind == "list":
+            return f"<ul>{''.join(f'<li>{text} {i}</li>' for i in range(3))}</ul>"
+        if kind == "table":
+            return f"<table><tr><td>{text}</td><td>{text}</td></tr></table>"
+        if kind == "script":
+            return "<script>if (a < b) c('</p>')</script>"
+        inner = piece(depth + 1) if kind in ("div", "blockquote") and depth < 5 else ""
+        return f"<{kind}>{text}{inner}</{kind}>"
+
+    for _ in range(300):
+        article = "".join(piece(0) for _ in range(rng.randint(1, 12)))
+        page = f"<html><body><nav><a href='/'>Home</a></nav><article><p>One first, long paragraph.</p>{article}</article><footer>us</footer></body></html>"
+        blocks = [" ".join(block.split()) for block in _ArticleText(page).blocks]
+        assert main_text(page) == "\n".join(block for block in blocks if block)
+
+
+def test_broken_pages_take_time_in_proportion():
+    for part in ("<a ", "<script ", "<div>x", "<p>x", "<span>", "<", '<a b="'):
+        started = time.monotonic()
+        main_text(part * (1_000_000 // len(part)))
+        assert time.monotonic() - started < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no tags", "<", "<p", "<p>a < b</p>", "</p></p>", "<p>" * 5000 + "deep", "<script>never closed <p>x"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
