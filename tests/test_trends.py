@@ -14,6 +14,7 @@ import pytest
 
 import bruteforce as B
 from skilldemand.operators import extract as X
+from skilldemand.operators.resemblance import near_copies
 from skilldemand.operators.spelling import meant_keys
 from skilldemand.plans import adverts, bundles, history, search, trends
 from skilldemand.streaming import weekly
@@ -329,3 +330,74 @@ def test_board_value(spark, tables):
         counts[board_of(winners[job])][3] += 1
         counts[board_of(winners[job])][4] += len(names) == 1
     assert {tuple(r) for r in history.board_value(spark, root).collect()} == {(k, *v) for k, v in counts.items()}
+
+
+@pytest.fixture(scope="module")
+def resemblances(tables):
+    """Pairs of adverts (smaller id first) with the share of word runs they have in common, from 0.6."""
+    runs, holders = {}, collections.defaultdict(set)
+    for advert in sorted(tables[1]["adverts"], key=lambda a: a["text"] or ""):
+        words = (advert["text"] or "").lower().split()
+        runs[advert["advert_id"]] = {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, 1))} if words else set()
+    for advert, own in runs.items():
+        for run in own:
+            holders[run].add(advert)
+    pairs = {}
+    for advert, own in runs.items():
+        shared = collections.Counter(other for run in own for other in holders[run] if other > advert)
+        for other, both in shared.items():
+            if (share := both / (len(own) + len(runs[other]) - both)) >= 0.6:
+                pairs[advert, other] = share
+    return runs, pairs
+
+
+def joined(nodes, pairs):
+    """The smallest node that each one is connected to."""
+    root = {node: node for node in nodes}
+
+    def find(node):
+        while root[node] != node:
+            node = root[node]
+        return node
+
+    for a, b in pairs:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    return {node: find(node) for node in nodes}
+
+
+def test_near_copies_and_vacancies(spark, tables, resemblances):
+    root, read, _, _ = tables
+    runs, pairs = resemblances
+    found = [tuple(r) for r in adverts.near_copy_groups(spark, root).collect()]
+    groups = dict(found)
+    assert len(found) == len(groups) and set(groups) == set(runs) - {None}
+    widest = joined(runs, pairs)
+    assert all(widest[advert] == widest[group] and group <= advert for advert, group in groups.items())
+    close = {pair for pair, share in pairs.items() if share >= 0.8}
+    assert len(close) > 10
+    lost = {advert for pair in close if groups[pair[0]] != groups[pair[1]] for advert in pair}
+    assert len(lost) <= 0.01 * len({advert for pair in close for advert in pair})
+
+    meant = {r.tag: r.skill_key for r in adverts.skill_spellings(spark, root).collect()}
+    tagged = collections.defaultdict(set)
+    for advert in read["adverts"]:
+        for tag in {B.strip(t).lower() for t in advert["tags"] or [] if t is not None} - {""}:
+            tagged[meant.get(tag, tag)].add(advert["advert_id"])
+    exp = {(skill, len(ids), len({groups[i] for i in ids})) for skill, ids in tagged.items()}
+    assert {tuple(r) for r in adverts.vacancy_demand(spark, root).collect()} == exp
+
+
+def test_copies_of_copies_share_a_group(spark):
+    """Each text changes some words of the one before; unrelated ones share only their ending. All made up."""
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for step in range(30):
+        words[step * 6] = f"new{step}"
+        texts.append(" ".join(words))
+    texts += [" ".join([*(f"t{i}x{j}" for j in range(60)), *(f"end{j}" for j in range(40))]) for i in range(40)]
+    texts += [None, " ", None, "two words", "Two\n WORDS", "one"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, text string")
+    groups = {r.id: r.group_id for r in near_copies(rows).collect()}
+    assert groups == {i: 0 if i < 30 else 73 if i == 74 else i for i in range(76)}
+    assert near_copies(rows.limit(0)).count() == 0
