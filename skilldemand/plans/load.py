@@ -53,7 +53,7 @@ def load_batch(
     if batch is not None and wh.is_finished(batch):
         return None
     spark = wh.spark
-    lines = staged(shredded, "lines")
+    lines = staged(shredded.drop("doc_hash"), "lines")
     cur = wh.tables()
 
     # Edges and union-merged links only gain rows, and so do jobs, groups and

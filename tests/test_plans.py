@@ -35,3 +35,9 @@ def test_batch_split_reaches_the_scan(spark, data_dir):
     first, second = competencies.split_batches(Analysis(spark, root))
     assert "LessThan(received_at" in _plan(first)
     assert "GreaterThanOrEqual(received_at" in _plan(second)
+
+
+def test_lists_are_read_without_working_out_their_type(spark, data_dir):
+    """The type of a list or object covers everything in it, which took most of the time of a parse."""
+    plan = _plan(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded.select("skill_keys"))
+    assert "ARRAY<" not in plan and "OBJECT<" not in plan
