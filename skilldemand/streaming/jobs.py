@@ -1,7 +1,7 @@
 """Streams over posting lines as they land.
 
 Each stream reads the landing folder with ``readStream`` (files in arrival
-order, one file per trigger by default) and keeps its progress in a
+order, one file for each micro-batch by default) and keeps its progress in a
 checkpoint folder. Micro-batches are merged into a snapshot warehouse through
 ``foreachBatch``; the batch id is recorded in the same commit as the data, so
 a batch replayed after a failure is skipped and a restart neither loses nor
@@ -32,14 +32,22 @@ from skilldemand.sources.warehouse import Warehouse
 
 POSTINGS_SCHEMA = "file string, pos bigint, received_at timestamp, doc string"
 
+# What a micro-batch of a folder that has landed already reads. Each batch costs some
+# seconds of its own, so one for every file would take longer than the postings do.
+BATCH_BYTES = 512 << 20
+
 
 def read_posting_stream(
-    spark: SparkSession, folder: str, files: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, files: str = "*.parquet", batch_bytes: int | None = None
 ) -> DataFrame:
-    """Posting lines as a stream of the Parquet files in ``folder`` matching ``files``."""
+    """Posting lines as a stream of the Parquet files in ``folder`` matching ``files``.
+
+    A micro-batch reads one file, or with ``batch_bytes`` as many as fit that size.
+    """
+    limit = ("maxFilesPerTrigger", 1) if batch_bytes is None else ("maxBytesPerTrigger", batch_bytes)
     return (
         spark.readStream.schema(POSTINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("pathGlobFilter", files)
         .parquet(folder)
     )
@@ -73,7 +81,13 @@ def new_jobs(lines: DataFrame) -> DataFrame:
 
 
 def stream_postings_load(
-    spark: SparkSession, source: str, taxonomy: DataFrame, wh: Warehouse, checkpoint: str, files: str = "*.parquet"
+    spark: SparkSession,
+    source: str,
+    taxonomy: DataFrame,
+    wh: Warehouse,
+    checkpoint: str,
+    files: str = "*.parquet",
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Merge every micro-batch of posting lines into the stored tables; returns the vocabulary."""
     ensure_conf(spark)
@@ -82,7 +96,7 @@ def stream_postings_load(
     def merge(batch: DataFrame, batch_id: int) -> None:
         load_batch(wh, X.shred_postings(batch), None, batch=f"stream-{batch_id}")
 
-    run_stream(read_posting_stream(spark, source, files).writeStream.foreachBatch(merge), checkpoint)
+    run_stream(read_posting_stream(spark, source, files, batch_bytes).writeStream.foreachBatch(merge), checkpoint)
     return vocabulary(Warehouse(spark, wh.root))
 
 
@@ -94,6 +108,7 @@ def stream_skill_frequencies(
     checkpoint: str,
     files: str = "*.parquet",
     max_paths: int = G.MAX_PATHS,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep frequency parts current per micro-batch; returns the frequency table."""
     ensure_conf(spark)
@@ -108,13 +123,13 @@ def stream_skill_frequencies(
         parts = Q.add_parts(wh.read("frequency_parts"), Q.frequency_parts(T.mentions_of(jobs), paths))
         wh.commit({"frequency_parts": parts}, batch=name)
 
-    jobs = new_jobs(read_posting_stream(spark, source, files))
+    jobs = new_jobs(read_posting_stream(spark, source, files, batch_bytes))
     run_stream(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return Q.frequencies_from_parts(Warehouse(spark, wh.root).read("frequency_parts"))
 
 
 def stream_daily_skill_demand(
-    spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, files: str = "*.parquet"
+    spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, files: str = "*.parquet", batch_bytes: int | None = None
 ) -> DataFrame:
     """Jobs per posting day and skill, late lines included; returns the table."""
     ensure_conf(spark)
@@ -134,14 +149,14 @@ def stream_daily_skill_demand(
         )
         wh.commit({}, batch=name, appended={"daily_demand": counts})
 
-    jobs = new_jobs(read_posting_stream(spark, source, files))
+    jobs = new_jobs(read_posting_stream(spark, source, files, batch_bytes))
     run_stream(jobs.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     added = Warehouse(spark, wh.root).read("daily_demand")
     return added.groupBy("day", "skill_key").agg(F.sum("job_count").cast("bigint").alias("job_count"))
 
 
 def stream_validation_counts(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files: str = "*.parquet"
+    spark: SparkSession, source: str, out: str, checkpoint: str, files: str = "*.parquet", batch_bytes: int | None = None
 ) -> DataFrame:
     """Lines per landing file and validation status, repeated reads counted once.
 
@@ -150,7 +165,7 @@ def stream_validation_counts(
     written per batch to its own folder.
     """
     ensure_conf(spark)
-    lines = read_posting_stream(spark, source, files).dropDuplicates(["file", "pos"])
+    lines = read_posting_stream(spark, source, files, batch_bytes).dropDuplicates(["file", "pos"])
     counts = (
         X.shred_postings(lines)
         .groupBy("file", "status")
@@ -206,7 +221,7 @@ def stream_skill_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_skill_demand_job(spark: SparkSession, root: str) -> DataFrame:
     """Jobs per posting day and skill as the posting lines stream in."""
     _, source, wh, ckpt = _setup(spark, root, "stream-daily")
-    return stream_daily_skill_demand(spark, source, wh, ckpt)
+    return stream_daily_skill_demand(spark, source, wh, ckpt, batch_bytes=BATCH_BYTES)
 
 
 def stream_validation_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -83,3 +83,13 @@ def test_a_job_counts_once_across_batches(spark, tmp_root):
             os.remove(f"{commits}/{name}")
     again = S.stream_daily_skill_demand(spark, f"{tmp_root}/landing/*", Warehouse(spark, wh.root), f"{tmp_root}/ckpt").collect()
     assert {tuple(r) for r in again} == {tuple(r) for r in daily}
+
+
+def test_small_files_share_a_batch(spark, landed):
+    """The result is that of one file for each batch, but the cost of a batch is paid once."""
+    single, shared = Warehouse(spark, f"{landed}/single"), Warehouse(spark, f"{landed}/shared")
+    source = f"{landed}/landing/*"
+    exp = S.stream_daily_skill_demand(spark, source, single, f"{landed}/ckpt-single").collect()
+    got = S.stream_daily_skill_demand(spark, source, shared, f"{landed}/ckpt-shared", batch_bytes=S.BATCH_BYTES).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in exp}
+    assert (len(single.finished_batches()), len(shared.finished_batches())) == (3, 1)
