@@ -209,7 +209,7 @@ def _setup(spark: SparkSession, root: str, purpose: str) -> tuple[InputTables, s
 def stream_postings_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the posting lines as a stream into stored tables; returns the skill vocabulary."""
     inputs, source, wh, ckpt = _setup(spark, root, "stream-load")
-    return stream_postings_load(spark, source, inputs.taxonomy(), wh, ckpt)
+    return stream_postings_load(spark, source, inputs.taxonomy(), wh, ckpt, batch_bytes=BATCH_BYTES)
 
 
 def stream_skill_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
