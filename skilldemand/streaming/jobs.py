@@ -215,7 +215,7 @@ def stream_postings_load_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_skill_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
     """Keep skill frequencies current while the posting lines stream in."""
     inputs, source, wh, ckpt = _setup(spark, root, "stream-freq")
-    return stream_skill_frequencies(spark, source, inputs.taxonomy(), wh, ckpt)
+    return stream_skill_frequencies(spark, source, inputs.taxonomy(), wh, ckpt, batch_bytes=BATCH_BYTES)
 
 
 def stream_daily_skill_demand_job(spark: SparkSession, root: str) -> DataFrame:
