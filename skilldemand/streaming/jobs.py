@@ -227,4 +227,4 @@ def stream_daily_skill_demand_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_validation_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Posting lines per landing file and validation status as they stream in."""
     _, source, wh, ckpt = _setup(spark, root, "stream-status")
-    return stream_validation_counts(spark, source, f"{wh.root}/validation_counts", ckpt)
+    return stream_validation_counts(spark, source, f"{wh.root}/validation_counts", ckpt, batch_bytes=BATCH_BYTES)
