@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skilldemand.session import ensure_conf, scratch_dir
 from skilldemand.sources.tables import InputTables
-from skilldemand.streaming.jobs import POSTINGS_PATTERN, new_jobs, read_posting_stream, run_stream
+from skilldemand.streaming.jobs import BATCH_BYTES, POSTINGS_PATTERN, new_jobs, read_posting_stream, run_stream
 
 OPEN_DAYS = 14
 
@@ -75,7 +75,13 @@ class WeeklyDemand:
 
 
 def stream_weekly_demand(
-    spark: SparkSession, source: str, tables: WeeklyDemand, checkpoint: str, files: str = "*.parquet", ended: bool = True
+    spark: SparkSession,
+    source: str,
+    tables: WeeklyDemand,
+    checkpoint: str,
+    files: str = "*.parquet",
+    ended: bool = True,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Read the posting lines that have landed and return the published weeks.
 
@@ -83,7 +89,7 @@ def stream_weekly_demand(
     With ``ended``, no more lines are expected, and weeks still open are published too.
     """
     ensure_conf(spark)
-    jobs = new_jobs(read_posting_stream(spark, source, files))
+    jobs = new_jobs(read_posting_stream(spark, source, files, batch_bytes))
     run_stream(jobs.writeStream.outputMode("update").foreachBatch(tables.add), checkpoint)
     if ended:
         tables.publish()
@@ -93,4 +99,5 @@ def stream_weekly_demand(
 def stream_weekly_demand_job(spark: SparkSession, root: str) -> DataFrame:
     """Final weekly skill demand from the posting lines of a folder, read as a stream."""
     inputs, base = InputTables(spark, root), scratch_dir(spark, "stream-weekly")
-    return stream_weekly_demand(spark, f"{inputs.root}/{POSTINGS_PATTERN}", WeeklyDemand(spark, f"{base}/tables"), f"{base}/stream")
+    source, tables = f"{inputs.root}/{POSTINGS_PATTERN}", WeeklyDemand(spark, f"{base}/tables")
+    return stream_weekly_demand(spark, source, tables, f"{base}/stream", batch_bytes=BATCH_BYTES)
