@@ -1,6 +1,7 @@
 """Physical-plan checks: JVM-side expressions only, no nested-loop joins on mentions."""
 
 import os
+import re
 
 from skilldemand.operators import extract as X
 from skilldemand.plans import competencies, demand, postings
@@ -30,6 +31,12 @@ def test_parse_happens_once(spark, data_dir):
     assert plan.count("parseJson") == 1
 
 
+def test_competencies_are_listed_after_one_parse(spark, data_dir):
+    """A filter on a parsed value would parse each document again."""
+    plan = _plan(X.posting_competencies(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded))
+    assert plan.count("parseJson") == 1 and not re.search(r"\bFilter\b", plan)
+
+
 def test_batch_split_reaches_the_scan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     first, second = competencies.split_batches(Analysis(spark, root))
