@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skilldemand.operators import extract as X
-from skilldemand.operators.joins import join_dimension
 from skilldemand.plans.context import Analysis
 from skilldemand.session import staged
 
 
 def posted_sets(lines: DataFrame) -> DataFrame:
     """``job_id, received_at, file, pos, skills`` of every ok posting line, once each, the skills in binary order."""
-    posting = F.when(X.is_ok(), F.struct("job_id", *X.ORDER_COLUMNS, F.array_sort("skill_keys").alias("skills")))
-    return lines.select(posting.alias("p")).where(F.col("p").isNotNull()).select("p.*").dropDuplicates(["job_id", "file", "pos"])
+    posting = F.struct("job_id", *X.ORDER_COLUMNS, F.array_sort("skill_keys").alias("skills"))
+    return lines.select(F.inline(X.only_when(X.is_ok(), F.array(posting)))).dropDuplicates(["job_id", "file", "pos"])
 
 
 def changes(postings: DataFrame) -> DataFrame:
@@ -31,9 +30,9 @@ def merge_changes(stored: DataFrame, postings: DataFrame) -> DataFrame:
     batch names are looked at again. A batch that was merged before changes nothing.
     """
     named = staged(postings.select("job_id").distinct(), "jobs-of-batch")
-    again = join_dimension(stored, named, ["job_id"], "left_semi").drop("version")
+    again = stored.join(named, "job_id", "left_semi").drop("version")
     again = again.unionByName(postings).dropDuplicates(["job_id", "file", "pos"])
-    return join_dimension(stored, named, ["job_id"], "left_anti").unionByName(changes(again))
+    return stored.join(named, "job_id", "left_anti").unionByName(changes(again))
 
 
 def versions(changed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 import re
 
 from skilldemand.operators import extract as X
-from skilldemand.plans import competencies, demand, postings
+from skilldemand.plans import competencies, demand, history, postings
 from skilldemand.plans.context import Analysis
 
 
@@ -37,6 +37,15 @@ def test_competencies_are_listed_after_one_parse(spark, data_dir):
     assert plan.count("parseJson") == 1 and not re.search(r"\bFilter\b", plan)
 
 
+def test_job_versions_parse_once_and_meet_jobs_once(spark, data_dir):
+    """No filter on parsed values, and no copies of a batch's job ids, of which there may be millions."""
+    postings = history.posted_sets(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded)
+    plan = _plan(postings)
+    assert plan.count("parseJson") == 1 and not re.search(r"\bFilter\b", plan)
+    merged = history.merge_changes(history.changes(postings), postings)
+    assert "ResolvedHint" not in merged._jdf.queryExecution().analyzed().toString()
+
+
 def test_batch_split_reaches_the_scan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     first, second = competencies.split_batches(Analysis(spark, root))
