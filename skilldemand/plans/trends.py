@@ -17,6 +17,10 @@ from skilldemand.sources import taxonomy as TX
 # ------------------------------------------------------------------ taxonomy versions
 
 
+# Jobs that one task extends by all that lies above their skills, some 100 bytes for each.
+JOBS_PER_TASK = 25_000
+
+
 def demand_by_version(jobs: DataFrame, reached: DataFrame) -> DataFrame:
     """Jobs per skill under the taxonomy at each job's arrival (``jobs_then``) and under today's (``jobs_now``).
 
@@ -24,7 +28,10 @@ def demand_by_version(jobs: DataFrame, reached: DataFrame) -> DataFrame:
     :func:`skilldemand.operators.graph.reached_since`. Edges are only ever added, so
     one start time for each pair of skill and ancestor says for every job whether the
     pair counted at its arrival; no version of the taxonomy is walked on its own.
+    The number of tasks grows with the jobs, so that the memory of one doesn't.
     """
+    jobs = staged(jobs.select("job_id", "received_at", "skill_keys"), "job-skills")
+    jobs = jobs.repartition(jobs.count() // JOBS_PER_TASK + 1, "job_id")
     named = jobs.select("job_id", "received_at", F.explode("skill_keys").alias("skill_key"))
     above = reached.where("skill_key != ancestor_key")
     covered = join_dimension(named, above, ["skill_key"]).select(
@@ -48,7 +55,7 @@ def demand_by_taxonomy_version(spark: SparkSession, root: str) -> DataFrame:
         F.lower("parent").alias("parent_key"), F.lower("c.child").alias("child_key"), F.col("arrived_at").alias("since")
     )
     edges = later.join(always.drop("since"), ["parent_key", "child_key"], "left_anti").unionByName(always)
-    return demand_by_version(X.first_ok_postings(a.core, "skill_keys"), G.reached_since(edges))
+    return demand_by_version(X.first_ok_postings(a.shredded, "skill_keys"), G.reached_since(edges))
 
 
 # ------------------------------------------------------------------ cube

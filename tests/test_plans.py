@@ -1,10 +1,14 @@
 """Physical-plan checks: JVM-side expressions only, no nested-loop joins on mentions."""
 
+import datetime as dt
 import os
 import re
 
+import pytest
+
 from skilldemand.operators import extract as X
-from skilldemand.plans import competencies, demand, history, postings
+from skilldemand.operators import resemblance
+from skilldemand.plans import competencies, demand, history, load, postings, trends
 from skilldemand.plans.context import Analysis
 
 
@@ -57,3 +61,12 @@ def test_lists_are_read_without_working_out_their_type(spark, data_dir):
     """The type of a list or object covers everything in it, which took most of the time of a parse."""
     plan = _plan(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded.select("skill_keys"))
     assert "ARRAY<" not in plan and "OBJECT<" not in plan
+
+
+def test_tasks_of_versioned_demand_grow_with_the_jobs(spark, monkeypatch):
+    monkeypatch.setattr(trends, "JOBS_PER_TASK", 2, raising=False)
+    jobs = spark.createDataFrame([(n, dt.datetime(2026, 1, 1), ["a"]) for n in range(9)], "job_id long, received_at timestamp, skill_keys array<string>")
+    reached = spark.createDataFrame([("a", "b", None)], "skill_key string, ancestor_key string, since timestamp")
+    demand = trends.demand_by_version(jobs, reached)
+    assert sorted(map(tuple, demand.collect())) == [("a", 9, 9), ("b", 9, 9)]
+    assert re.search(r"hashpartitioning\(job_id#\w+, 5\)", _plan(demand))
