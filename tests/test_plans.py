@@ -70,3 +70,18 @@ def test_tasks_of_versioned_demand_grow_with_the_jobs(spark, monkeypatch):
     demand = trends.demand_by_version(jobs, reached)
     assert sorted(map(tuple, demand.collect())) == [("a", 9, 9), ("b", 9, 9)]
     assert re.search(r"hashpartitioning\(job_id#\w+, 5\)", _plan(demand))
+
+
+def test_near_copies_drop_keys_that_are_done(spark, monkeypatch):
+    """Of texts that were grouped, only keys shared with another group are looked at again."""
+    links, sizes = resemblance._links, []
+
+    def counted(members, *args):
+        sizes.append(members.count())
+        return links(members, *args)
+
+    monkeypatch.setattr(resemblance, "_links", counted)
+    texts = [(n, " ".join(f"w{n // 2}x{i}" for i in range(30 + n % 2))) for n in range(8)]
+    groups = resemblance.near_copies(spark.createDataFrame(texts, "id long, text string"))
+    assert sorted(map(tuple, groups.collect())) == [(n, n - n % 2) for n in range(8)]
+    assert len(sizes) > 1 and sizes[1] < sizes[0]
