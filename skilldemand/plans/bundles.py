@@ -19,7 +19,7 @@ def skill_bundles(spark: SparkSession, root: str, share: int = 100, least: int =
     A basis for course and role profiles. Every frequent set has its own row, also
     inside a larger one.
     """
-    jobs = staged(X.first_ok_postings(Analysis(spark, root).core, "skill_keys").select("skill_keys"), "job-skills")
+    jobs = staged(X.first_ok_postings(Analysis(spark, root).shredded, "skill_keys").select("skill_keys"), "job-skills")
     total = jobs.count()
     needed = max(least, -(-total // share))
     # Half a job below the limit, so that rounding the share can't move it.
