@@ -21,7 +21,6 @@ from skilldemand.operators import extract as X
 from skilldemand.operators import frequency as Q
 from skilldemand.operators import graph as G
 from skilldemand.operators import tables as T
-from skilldemand.operators.joins import join_dimension
 from skilldemand.plans.context import fresh_skills
 from skilldemand.session import scratch_dir, staged
 from skilldemand.sources import posting_files as PF
@@ -33,6 +32,16 @@ FAILED = ["no_id", "no_skills", "malformed"]
 TABLE_ORDER = ["jobs", "skill_groups", "skills", "edges", "competencies", "frequencies"]
 
 
+def stored_lines(shredded: DataFrame) -> DataFrame:
+    """Shredded postings, parsed and stored once for all steps that read them.
+
+    The names of competencies are not stored a second time beside the competencies.
+    """
+    lines = staged(shredded.drop("doc_hash", "competency_names"), "lines")
+    names = F.transform("competencies", lambda c: F.struct(*[c[field].alias(field) for field in ("comp_pos", "is_object", "name")]))
+    return lines.withColumn("competency_names", names)
+
+
 def load_batch(
     wh: Warehouse,
     shredded: DataFrame,
@@ -40,6 +49,7 @@ def load_batch(
     batch: str | None = None,
     competency_mode: str = "union",
     failed_files: DataFrame | None = None,
+    is_stored: bool = False,
 ) -> dict[str, int] | None:
     """Merge one batch of shredded postings (and a taxonomy) into the stored tables.
 
@@ -48,12 +58,12 @@ def load_batch(
     :func:`skilldemand.sources.taxonomy.taxonomy_edges`, or None.
     ``failed_files`` (``file, received_at, reason``) lists uploaded files that
     did not parse; they are quarantined with a NULL ``pos`` and counted in
-    the audit.
+    the audit. ``is_stored`` says that ``shredded`` are rows of :func:`stored_lines`.
     """
     if batch is not None and wh.is_finished(batch):
         return None
     spark = wh.spark
-    lines = staged(shredded.drop("doc_hash"), "lines")
+    lines = shredded if is_stored else stored_lines(shredded)
     cur = wh.tables()
 
     # Edges and union-merged links only gain rows, and so do jobs, groups and
@@ -143,7 +153,7 @@ def job_tables(winners: DataFrame) -> dict[str, DataFrame]:
 def without_jobs(table: DataFrame, job_ids: DataFrame) -> DataFrame:
     """``table`` without the rows of ``job_ids``; a job's group has the job's id."""
     key = "job_id" if "job_id" in table.columns else "group_id"
-    return join_dimension(table, job_ids.select(F.col("job_id").alias(key)), [key], "left_anti")
+    return table.join(job_ids.select(F.col("job_id").alias(key)), key, "left_anti")
 
 
 def load_taxonomy_into(wh: Warehouse, taxonomy_edges: DataFrame, batch: str | None = None) -> dict[str, int] | None:
@@ -203,17 +213,17 @@ def withdraw_lines(
 
     Only jobs that a withdrawn posting names are rebuilt, from their remaining
     postings; other jobs keep their rows. All tables, frequencies included,
-    are published as one snapshot.
+    are published as one snapshot. Both are read several times, so they should be
+    rows of :func:`stored_lines`.
     """
     touched = staged(withdrawn.where(X.is_ok()).select("job_id").distinct(), "touched-jobs")
-    lines = staged(remaining, "remaining-lines")
     cur = wh.tables()
-    rebuilt = staged(join_dimension(lines, touched, ["job_id"], "left_semi"), "rebuilt-lines")
+    rebuilt = staged(remaining.join(touched, "job_id", "left_semi"), "rebuilt-lines")
     winners = staged(T.winning_postings(rebuilt), "winners")
     fresh = {**job_tables(winners), "competency_links": T.competency_links(rebuilt)}
     changed = {name: without_jobs(cur[name], touched).unionByName(rows.select(*cur[name].columns)) for name, rows in fresh.items()}
     changed["mentions"] = staged(changed["mentions"], "mentions")
-    changed["skills"] = fresh_skills(lines, taxonomy_edges)
+    changed["skills"] = fresh_skills(remaining, taxonomy_edges)
     changed["frequencies"] = frequency_rows(changed["mentions"], cur["edges"], changed["skills"], as_of)
     wh.commit(changed)
 
@@ -276,10 +286,13 @@ def load_posting_files(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary(wh)
 
 
-def _full_load(spark: SparkSession, root: str, wh: Warehouse) -> Warehouse:
+def _full_load(spark: SparkSession, root: str, wh: Warehouse, lines: DataFrame | None = None) -> Warehouse:
+    """Clear the tables, load everything and refresh; ``lines`` are the :func:`stored_lines`, if there are any yet."""
     inputs = InputTables(spark, root)
     wh.clear()
-    load_batch(wh, X.shred_postings(inputs.postings()), TX.taxonomy_edges(inputs.taxonomy()))
+    if lines is None:
+        lines = stored_lines(X.shred_postings(inputs.postings()))
+    load_batch(wh, lines, TX.taxonomy_edges(inputs.taxonomy()), is_stored=True)
     refresh_frequencies_in(wh, _now())
     return wh
 
@@ -333,9 +346,9 @@ def reload_from_scratch(spark: SparkSession, root: str) -> DataFrame:
     wh = new_warehouse(spark, "reload")
     inputs = InputTables(spark, root)
     # Some earlier state: one month of postings and no taxonomy.
-    early = X.shred_postings(inputs.postings()).where(F.col("received_at") < F.lit("2026-02-01").cast("timestamp"))
-    load_batch(wh, early, None)
-    _full_load(spark, root, wh)
+    lines = stored_lines(X.shred_postings(inputs.postings()))
+    load_batch(wh, lines.where(F.col("received_at") < F.lit("2026-02-01").cast("timestamp")), None, is_stored=True)
+    _full_load(spark, root, wh, lines)
     return table_counts_of(wh)
 
 
@@ -348,12 +361,12 @@ def month_batches(lines: DataFrame) -> list[tuple[str, DataFrame]]:
 def load_postings_incremental(spark: SparkSession, root: str, split_at: str = "2026-04-01 00:00:00") -> DataFrame:
     """Load postings in two batches onto existing tables; returns table counts after a refresh."""
     inputs = InputTables(spark, root)
-    lines = X.shred_postings(inputs.postings())
+    lines = stored_lines(X.shred_postings(inputs.postings()))
     tax = TX.taxonomy_edges(inputs.taxonomy())
     cut = F.lit(split_at).cast("timestamp")
     wh = new_warehouse(spark, "incremental")
-    load_batch(wh, lines.where(F.col("received_at") < cut), tax, batch="before")
-    load_batch(wh, lines.where(F.col("received_at") >= cut), tax, batch="after")
+    load_batch(wh, lines.where(F.col("received_at") < cut), tax, batch="before", is_stored=True)
+    load_batch(wh, lines.where(F.col("received_at") >= cut), tax, batch="after", is_stored=True)
     refresh_frequencies_in(wh, _now())
     return table_counts_of(wh)
 
@@ -366,17 +379,17 @@ def resume_after_stop(spark: SparkSession, root: str, stop_after: int = 2) -> Da
     batch is a no-op.
     """
     inputs = InputTables(spark, root)
-    lines = X.shred_postings(inputs.postings())
+    lines = stored_lines(X.shred_postings(inputs.postings()))
     tax = TX.taxonomy_edges(inputs.taxonomy())
     wh = new_warehouse(spark, "resume")
     batches = month_batches(lines)
     for name, batch in batches[:stop_after]:
-        load_batch(wh, batch, tax, batch=name)
+        load_batch(wh, batch, tax, batch=name, is_stored=True)
     restarted = Warehouse(spark, wh.root)
     for name, batch in batches:
-        load_batch(restarted, batch, tax, batch=name)
+        load_batch(restarted, batch, tax, batch=name, is_stored=True)
     if batches:
-        load_batch(restarted, batches[0][1], tax, batch=batches[0][0])
+        load_batch(restarted, batches[0][1], tax, batch=batches[0][0], is_stored=True)
     refresh_frequencies_in(restarted, _now())
     return table_counts_of(restarted)
 
@@ -387,11 +400,10 @@ def withdraw_board(spark: SparkSession, root: str, board: str = "board07") -> Da
     A board's postings are those whose file lies under ``landing/<board>/``.
     """
     inputs = InputTables(spark, root)
-    wh = _full_load(spark, root, new_warehouse(spark, "withdraw"))
-    postings = inputs.postings()
+    lines = stored_lines(X.shred_postings(inputs.postings()))
+    wh = _full_load(spark, root, new_warehouse(spark, "withdraw"), lines)
     of_board = F.coalesce(F.col("file").startswith(f"landing/{board}/"), F.lit(False))
-    withdrawn, remaining = X.shred_postings(postings.where(of_board)), X.shred_postings(postings.where(~of_board))
-    withdraw_lines(wh, withdrawn, remaining, TX.taxonomy_edges(inputs.taxonomy()), _now())
+    withdraw_lines(wh, lines.where(of_board), lines.where(~of_board), TX.taxonomy_edges(inputs.taxonomy()), _now())
     counts = ["direct_frequency", "total_frequency", "job_count"]
     return wh.read("skills").join(wh.read("frequencies").select("skill_key", *counts), "skill_key", "left").select(
         "skill_key", "name", "origin", "first_job_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]

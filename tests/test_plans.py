@@ -63,6 +63,22 @@ def test_lists_are_read_without_working_out_their_type(spark, data_dir):
     assert "ARRAY<" not in plan and "OBJECT<" not in plan
 
 
+@pytest.mark.parametrize("job", [load.withdraw_board, load.resume_after_stop, load.reload_from_scratch, load.load_postings_incremental])
+def test_loads_in_parts_parse_once(spark, data_dir, monkeypatch, job):
+    """The parts of a load are taken from stored lines, not parsed for each part."""
+
+    class Reached(Exception):
+        pass
+
+    def part(wh, lines, *args, **kwargs):
+        raise Reached(_plan(lines))
+
+    monkeypatch.setattr(load, "load_batch", part)
+    with pytest.raises(Reached) as reached:
+        job(spark, os.path.join(data_dir, "sf0.001"))
+    assert "parseJson" not in str(reached.value)
+
+
 def test_tasks_of_versioned_demand_grow_with_the_jobs(spark, monkeypatch):
     monkeypatch.setattr(trends, "JOBS_PER_TASK", 2, raising=False)
     jobs = spark.createDataFrame([(n, dt.datetime(2026, 1, 1), ["a"]) for n in range(9)], "job_id long, received_at timestamp, skill_keys array<string>")
