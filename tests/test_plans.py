@@ -63,6 +63,12 @@ def test_lists_are_read_without_working_out_their_type(spark, data_dir):
     assert "ARRAY<" not in plan and "OBJECT<" not in plan
 
 
+def test_skills_are_read_as_typed_lists(spark, data_dir):
+    """A look at the type of each single value took most of the time of a load."""
+    plan = _plan(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded.select("skill_keys"))
+    assert "parseJson" in plan and "schemaOfVariant" not in plan
+
+
 @pytest.mark.parametrize("job", [load.withdraw_board, load.resume_after_stop, load.reload_from_scratch, load.load_postings_incremental])
 def test_loads_in_parts_parse_once(spark, data_dir, monkeypatch, job):
     """The parts of a load are taken from stored lines, not parsed for each part."""

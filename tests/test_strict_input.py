@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_DOCS, GOLDEN_TAXONOMY, posting_rows, taxonomy_rows, write_tables
 from skilldemand.functions import variant as V
+from skilldemand.operators import extract as X
 from skilldemand.operators.joins import join_dimension
 from skilldemand.plans import postings, reports
 from skilldemand.sources.posting_files import failed_files
@@ -38,6 +39,21 @@ def test_junk_and_ids_with_a_line_end_are_rejected(spark, tmp_root):
     assert [r.file for r in failed_files(files.withColumn("received_at", F.current_timestamp())).collect()] == ["b"]
 
 
+def test_values_of_competencies_by_type(spark):
+    """Strings count as skills and numbers don't, levels keep their JSON notation; the posting is made up."""
+    skills = ["Java", "5", 5, True, None, {"name": "Ada"}, {"name": 7}, ["C"], " java "]
+    levels = ["0", 0, 0.0, "", False, [], {}, "false", 2.5, None, float("inf")]
+    items = [7, {"name": "A", "skills": skills}, *[{"name": 3, "skills": "Go", "sfia_level": level} for level in levels]]
+    doc = json.dumps({"id": 5, "attributes": {"posted_at": 1, "competencies": items}}).replace("Infinity", "1e999")
+    row = X.shred_postings(spark.createDataFrame([("f", 0, None, doc)], LINES)).first()
+    first, *others = row.competencies
+    assert (row.status, row.skill_keys, row.posted_at) == ("ok", ["java", "5"], None)
+    assert (first.comp_pos, first.name, first.skill_keys, first.skills) == (1, "A", ["java", "5"], ["Java", "5", "Ada", " java "])
+    assert [c.sfia_level for c in others] == ["0", "0", "0", "", "false", "[]", "{}", "false", "2.5", None, '"Infinity"']
+    assert [c.level_truthy for c in others] == [True, False, False, False, False, False, False, True, True, False, True]
+    assert all(c.name is None and c.skills == [] for c in others)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_streams_read_a_file_and_a_folder(spark, tmp_root, parts):
     rows = pd.DataFrame(posting_rows(GOLDEN_DOCS))
