@@ -35,11 +35,12 @@ TABLE_ORDER = ["jobs", "skill_groups", "skills", "edges", "competencies", "frequ
 def stored_lines(shredded: DataFrame) -> DataFrame:
     """Shredded postings, parsed and stored once for all steps that read them.
 
-    The names of competencies are not stored a second time beside the competencies.
+    Competencies are stored without the keys of their skills, and their names are not stored
+    a second time; steps that need just the names read no other field.
     """
-    lines = staged(shredded.drop("doc_hash", "competency_names"), "lines")
-    names = F.transform("competencies", lambda c: F.struct(*[c[field].alias(field) for field in ("comp_pos", "is_object", "name")]))
-    return lines.withColumn("competency_names", names)
+    kept = shredded.drop("doc_hash", "competency_names", "competencies")
+    lines = staged(kept.withColumnRenamed("competency_texts", "competencies"), "lines")
+    return lines.withColumn("competency_names", F.arrays_zip(F.col("competencies")["name"].alias("name")))
 
 
 def load_batch(
@@ -77,7 +78,7 @@ def load_batch(
     if not replaced.isEmpty():
         changed = {name: without_jobs(cur[name], replaced).unionByName(appended.pop(name)) for name in list(appended)}
 
-    batch_skills = T.job_skills(lines)
+    batch_skills = staged(T.job_skills(lines), "batch-skills")
     skills = T.upsert_skills(cur["skills"], batch_skills)
     tax = taxonomy_edges if taxonomy_edges is not None else spark.createDataFrame([], "edge_pos bigint, source string, parent string, child string, weight double")
     fresh_edges = T.new_edges(cur["edges"], tax)
@@ -114,7 +115,7 @@ def load_batch(
         metrics.update(counts.first().asDict())
         metrics.update(
             row_counts(
-                competencies_written=batch_links.select("competency").distinct(),
+                competencies_written=T.stated_links(lines).select("competency").distinct(),
                 taxonomy_skills_created=nodes,
                 edges_added=fresh_edges,
                 edges_skipped=tax,

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from skilldemand.operators import extract as X
-from skilldemand.operators import resemblance
+from skilldemand.operators import resemblance, tables
 from skilldemand.plans import competencies, demand, history, load, postings, trends
 from skilldemand.plans.context import Analysis
 
@@ -85,6 +85,26 @@ def test_loads_in_parts_parse_once(spark, data_dir, monkeypatch, job):
     assert "parseJson" not in str(reached.value)
 
 
+def test_steps_of_a_load_read_only_what_they_need(spark, data_dir):
+    """The texts of competencies are most of what a load stores, and only the jobs table needs them."""
+    lines = load.stored_lines(Analysis(spark, os.path.join(data_dir, "sf0.001")).shredded)
+    assert "skill_keys" not in lines.schema["competencies"].dataType.elementType.names
+    for rows in (tables.competency_links(lines), tables.build_skill_groups(lines)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "name:string" in plan and "summary:string" not in plan
+
+
+def test_of_a_repeated_competency_the_last_counts(spark):
+    def kept(*names):
+        items = [(at, name) for at, name in enumerate(names)]
+        rows = spark.createDataFrame([(items,)], "comps array<struct<comp_pos:int,name:string>>")
+        return [tuple(c) for c in rows.select(X.named_competencies(rows["comps"])).first()[0]]
+
+    assert kept("A", "B") == [(0, "A"), (1, "B")]
+    assert kept("A", None, "B", "", "A") == [(2, "B"), (4, "A")]
+    assert kept() == []
+
+
 def test_tasks_of_versioned_demand_grow_with_the_jobs(spark, monkeypatch):
     monkeypatch.setattr(trends, "JOBS_PER_TASK", 2, raising=False)
     jobs = spark.createDataFrame([(n, dt.datetime(2026, 1, 1), ["a"]) for n in range(9)], "job_id long, received_at timestamp, skill_keys array<string>")
